@@ -127,3 +127,57 @@ key_truth AS (SELECT k.date, k.universe, k.symbol, b.adj_close AS close, b.adj_c
   JOIN clean_bars b ON b.date = k.date AND b.symbol = k.symbol
   JOIN clean_bars q ON q.date = c.prev_date AND q.symbol = k.symbol
   WHERE b.adj_close > 0 AND q.adj_close > 0)"""
+
+
+def risk(lookback: int = 252, step: int = 21, limit: int = 5, coverage: float = 0.9, min_symbols: int = 20,
+         since: str = HISTORY_START) -> str:
+    """CTEs of the rolling-window chain computed naively, one copy of every
+    session per window: windows, wx (grid rows per window), stats, dropped,
+    eligible, cov (pairs a <= b with cov and corr)."""
+    return f""",
+gcal AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS gi FROM sessions),
+rcal AS (SELECT date, row_number() OVER (ORDER BY date) - 1 AS r FROM sessions WHERE date >= {since}),
+nwin AS (SELECT CASE WHEN max(r) >= {lookback} THEN (max(r) - {lookback}) // {step} + 1 ELSE 0 END AS k FROM rcal),
+win AS (SELECT CAST(k AS INTEGER) AS window_id, k * {step} + 1 AS sr, k * {step} + {lookback} AS er FROM range(0, (SELECT k FROM nwin)) t(k)),
+windows AS (SELECT w.window_id, s.date AS window_start, e.date AS window_end, {lookback} AS n_sessions, w.sr, w.er
+  FROM win w JOIN rcal s ON s.r = w.sr JOIN rcal e ON e.r = w.er),
+gsyms AS (SELECT DISTINCT symbol FROM clean_bars),
+ggrid AS (SELECT c.date, c.gi, s.symbol, b.adj_close AS close FROM gsyms s CROSS JOIN gcal c
+  LEFT JOIN clean_bars b ON b.symbol = s.symbol AND b.date = c.date),
+gff AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY gi ROWS BETWEEN {limit} PRECEDING AND CURRENT ROW) AS cf FROM ggrid),
+gpx AS (SELECT *, lag(cf) OVER (PARTITION BY symbol ORDER BY gi) AS pcf FROM gff),
+gx AS (SELECT *, CASE WHEN pcf > 0 AND cf > 0 THEN ln(cf / pcf) END AS x FROM gpx),
+wx AS (SELECT w.window_id, w.window_end, rc.r, g.symbol, g.close, g.cf, g.x
+  FROM gx g JOIN rcal rc USING (date) JOIN windows w ON rc.r BETWEEN w.sr AND w.er),
+stats AS (SELECT window_id, symbol, count(close) AS n_obs, count(*) FILTER (WHERE cf IS NULL) AS n_null_filled FROM wx GROUP BY window_id, symbol),
+dropped AS (SELECT window_id, symbol, CAST(n_null_filled AS INTEGER) AS null_sessions FROM stats WHERE n_obs >= 1 AND n_null_filled > 0),
+tl_end AS (SELECT DISTINCT w.window_id, w.window_end, iv.universe, iv.symbol FROM iv JOIN windows w
+  ON iv.start_date <= w.window_end AND (iv.end_date IS NULL OR w.window_end < iv.end_date)),
+elig0 AS (SELECT t.universe, t.window_id, t.window_end, t.symbol FROM tl_end t JOIN stats s USING (window_id, symbol)
+  WHERE s.n_obs >= {coverage} * {lookback} AND s.n_null_filled = 0),
+eligible AS (SELECT * FROM elig0 WHERE (universe, window_id) IN
+  (SELECT universe, window_id FROM elig0 GROUP BY universe, window_id HAVING count(*) >= {min_symbols})),
+ex AS (SELECT e.universe, e.window_id, e.symbol, wx.r, coalesce(wx.x, 0.0) AS x FROM eligible e JOIN wx USING (window_id, symbol)),
+pc AS (SELECT p.universe, p.window_id, p.symbol AS a, q.symbol AS b, covar_pop(p.x, q.x) AS cov
+  FROM ex p JOIN ex q ON p.universe = q.universe AND p.window_id = q.window_id AND p.r = q.r AND p.symbol <= q.symbol
+  GROUP BY p.universe, p.window_id, p.symbol, q.symbol),
+vars AS (SELECT universe, window_id, a AS symbol, cov AS v FROM pc WHERE a = b),
+cov AS (SELECT pc.universe, pc.window_id, pc.a, pc.b, pc.cov,
+    CASE WHEN va.v > 1e-18 AND vb.v > 1e-18 THEN CASE WHEN pc.a = pc.b THEN 1.0 ELSE greatest(-1.0, least(1.0, pc.cov / sqrt(va.v * vb.v))) END END AS corr
+  FROM pc JOIN vars va ON va.universe = pc.universe AND va.window_id = pc.window_id AND va.symbol = pc.a
+  JOIN vars vb ON vb.universe = pc.universe AND vb.window_id = pc.window_id AND vb.symbol = pc.b)"""
+
+
+LEDOIT_WOLF = """,
+lw_g AS (SELECT universe, window_id, count(*) FILTER (WHERE a = b) AS n, sum(cov) FILTER (WHERE a = b) AS tr,
+    sum(CASE WHEN a = b THEN cov * cov ELSE 2 * cov * cov END) AS f FROM cov GROUP BY universe, window_id),
+lw_m AS (SELECT universe, window_id, symbol, avg(x) AS m FROM ex GROUP BY universe, window_id, symbol),
+lw_q AS (SELECT universe, window_id, sum(s * s) AS q FROM (
+    SELECT ex.universe, ex.window_id, ex.r, sum((ex.x - lw_m.m) ^ 2) AS s FROM ex JOIN lw_m USING (universe, window_id, symbol)
+    GROUP BY ex.universe, ex.window_id, ex.r) GROUP BY universe, window_id),
+lw_p AS (SELECT g.universe, g.window_id, g.tr / g.n AS mu, g.f / g.n - (g.tr / g.n) ^ 2 AS d,
+    (q.q - {lookback} * g.f) / ({lookback} * {lookback} * g.n) AS b FROM lw_g g JOIN lw_q q USING (universe, window_id)),
+lw_s AS (SELECT universe, window_id, mu, CASE WHEN d > 0 THEN least(b, d) / d ELSE 0.0 END AS shrinkage FROM lw_p),
+shrunk AS (SELECT c.universe, c.window_id, c.a, c.b,
+    (1 - s.shrinkage) * c.cov + CASE WHEN c.a = c.b THEN s.shrinkage * s.mu ELSE 0 END AS cov, s.shrinkage
+  FROM cov c JOIN lw_s s USING (universe, window_id))"""
