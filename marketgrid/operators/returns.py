@@ -22,7 +22,9 @@ from .calendar import Calendar, index_dates, session_grid
 
 RETURN_COLS = ("date", "symbol", "close", "arith_ret", "log_ret")
 
-_BY_SYMBOL = Window.partitionBy("symbol").orderBy("idx")
+
+def _by_symbol() -> Window:
+    return Window.partitionBy("symbol").orderBy("idx")
 
 
 def _positive(c: Column) -> Column:
@@ -39,8 +41,8 @@ def priced_sessions(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> Da
 def returns_strict(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> DataFrame:
     """Returns where the previous session is priced too; both prices positive."""
     p = priced_sessions(bars, cal, adjusted)
-    prev = F.lag("price").over(_BY_SYMBOL)
-    prev_idx = F.lag("idx").over(_BY_SYMBOL)
+    prev = F.lag("price").over(_by_symbol())
+    prev_idx = F.lag("idx").over(_by_symbol())
     r = p.select("date", "symbol", "idx", "price", prev.alias("prev"), prev_idx.alias("prev_idx"))
     r = r.where((F.col("prev_idx") == F.col("idx") - 1) & _positive(F.col("price")) & _positive(F.col("prev")))
     return r.select(
@@ -52,7 +54,7 @@ def returns_strict(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> Dat
 def returns_bridged(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> DataFrame:
     """Returns between consecutive priced rows of each symbol; the first row gives none."""
     p = priced_sessions(bars, cal, adjusted)
-    r = p.select("date", "symbol", "price", F.lag("price").over(_BY_SYMBOL).alias("prev"))
+    r = p.select("date", "symbol", "price", F.lag("price").over(_by_symbol()).alias("prev"))
     r = r.where(F.col("prev").isNotNull() & _positive(F.col("price")) & _positive(F.col("prev")))
     return r.select(
         "date", "symbol", F.col("price").alias("close"), arith_ratio(F.col("price"), F.col("prev")).alias("arith_ret"),
@@ -84,9 +86,9 @@ def priced_symbols(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> Dat
 
 def padded_frame(grid: DataFrame) -> DataFrame:
     """Padded returns over a grid with columns symbol, date, idx and price."""
-    f = F.last("price", ignorenulls=True).over(_BY_SYMBOL.rowsBetween(Window.unboundedPreceding, 0))
-    g = F.last("price", ignorenulls=True).over(_BY_SYMBOL.rowsBetween(Window.unboundedPreceding, -1))
-    prev = F.lag("price").over(_BY_SYMBOL)
+    f = F.last("price", ignorenulls=True).over(_by_symbol().rowsBetween(Window.unboundedPreceding, 0))
+    g = F.last("price", ignorenulls=True).over(_by_symbol().rowsBetween(Window.unboundedPreceding, -1))
+    prev = F.lag("price").over(_by_symbol())
     return grid.select(
         "date", "symbol", "idx", F.col("price").alias("close"), arith_ratio(f, g).alias("arith_ret"),
         log_ratio(F.col("price"), prev).alias("log_ret"),
@@ -112,6 +114,6 @@ def ffill_bounded(bars: DataFrame, cal: Calendar, adjusted: bool = True, limit:
     """
     p = price_col(adjusted)
     grid = aligned_grid(bars.select("symbol", "date", F.col(p).alias("close")), cal, cols=("close",))
-    filled = F.last("close", ignorenulls=True).over(_BY_SYMBOL.rowsBetween(-limit, 0))
+    filled = F.last("close", ignorenulls=True).over(_by_symbol().rowsBetween(-limit, 0))
     out = grid.select("date", "symbol", "idx", "close", filled.alias("close_filled"))
     return out.withColumn("filled", F.col("close").isNull() & F.col("close_filled").isNotNull())

@@ -85,29 +85,25 @@ def _as_of_seen(clean: DataFrame, cal: Calendar):
     return min(end, last + dt.timedelta(days=1))
 
 
-def stream_price_deliveries(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Clean bars kept current from the delivery stream, read back at the end."""
-    cal = common.calendar(spark, root)
-    wh = sinks.Warehouse.fresh(spark, "stream-bars")
+def run_price_stream(spark: SparkSession, folder: str, pattern: str, cal: Calendar, wh: sinks.Warehouse,
+                     files_per_batch: int | None = None) -> None:
+    """Merge every delivery file not yet seen by the checkpoint into clean bars."""
 
     def merge(batch: DataFrame, epoch: int) -> None:
         price_jobs.ingest(spark, batch, cal, wh)
 
-    run_stream(delivery_stream(spark, root, "price_bars.parquet", files_per_batch), merge, wh.table("_checkpoints/bars"))
-    return sinks.read_stored(spark, wh.table("clean_bars"), tables.CLEAN_BARS)
+    run_stream(delivery_stream(spark, folder, pattern, files_per_batch), merge, wh.table("_checkpoints/bars"))
 
 
-def stream_truth_refresh(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Truth kept equal to the full backfill of the deliveries seen so far.
+def run_truth_stream(spark: SparkSession, folder: str, pattern: str, cal: Calendar, intervals: DataFrame,
+                     wh: sinks.Warehouse, files_per_batch: int | None = None) -> None:
+    """Merge new delivery files into clean bars, then upsert truth where it changed.
 
-    After each micro-batch the clean bars are merged, the backfill is computed
-    for sessions up to the latest delivered date, and truth is upserted where it
-    changed: late bars and restatements change the rows they affect, including
-    the next session's returns.
+    After each micro-batch truth equals the full backfill of the deliveries
+    seen so far, for sessions up to the latest delivered date: late bars and
+    restatements change the rows they affect, including the next session's
+    returns.
     """
-    cal = common.calendar(spark, root)
-    intervals = tables.membership_intervals(spark, root)
-    wh = sinks.Warehouse.fresh(spark, "stream-truth")
 
     def refresh(batch: DataFrame, epoch: int) -> None:
         price_jobs.ingest(spark, batch, cal, wh)
@@ -117,7 +113,21 @@ def stream_truth_refresh(spark: SparkSession, root: str, files_per_batch: int |
             return
         upsert_truth(spark, tr.backfill_truth(clean, cal, intervals, common.HISTORY_START, as_of), wh)
 
-    run_stream(delivery_stream(spark, root, "price_bars.parquet", files_per_batch), refresh, wh.table("_checkpoints/truth"))
+    run_stream(delivery_stream(spark, folder, pattern, files_per_batch), refresh, wh.table("_checkpoints/truth"))
+
+
+def stream_price_deliveries(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Clean bars kept current from the delivery stream, read back at the end."""
+    wh = sinks.Warehouse.fresh(spark, "stream-bars")
+    run_price_stream(spark, root, "price_bars.parquet", common.calendar(spark, root), wh, files_per_batch)
+    return sinks.read_stored(spark, wh.table("clean_bars"), tables.CLEAN_BARS)
+
+
+def stream_truth_refresh(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Truth kept equal to the full backfill of the deliveries seen so far, read back at the end."""
+    wh = sinks.Warehouse.fresh(spark, "stream-truth")
+    cal = common.calendar(spark, root)
+    run_truth_stream(spark, root, "price_bars.parquet", cal, tables.membership_intervals(spark, root), wh, files_per_batch)
     return sinks.read_stored(spark, wh.table("truth"), tables.TRUTH)
 
 
