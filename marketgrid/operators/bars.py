@@ -38,13 +38,16 @@ def off_calendar(price_bars: DataFrame, cal: Calendar) -> DataFrame:
 def latest_delivery(rows: DataFrame) -> DataFrame:
     """Per (symbol, date) the row with the latest fetched_at, then the larger batch_id.
 
-    Rows equal in (batch_id, date, symbol) are copies, so the struct maximum
-    below picks one well-defined row.
+    Rows equal in (batch_id, date, symbol) are copies, so every column taken
+    with ``max_by`` on the same (fetched_at, batch_id) order comes from one
+    well-defined row. One aggregate per column lets the optimizer drop the
+    columns a job does not read, down to the Parquet scan.
     """
-    winner = F.max(F.struct("fetched_at", "batch_id", *BAR_COLS)).alias("w")
-    return rows.groupBy("symbol", "date").agg(winner).select(
-        "date", "symbol", *[F.col(f"w.{c}").alias(c) for c in BAR_COLS], F.col("w.fetched_at").alias("fetched_at"),
-        F.col("w.batch_id").alias("batch_id"),
+    order = F.struct("fetched_at", "batch_id")
+    winner = F.max(order).alias("w")
+    values = [F.max_by(c, order).alias(c) for c in BAR_COLS]
+    return rows.groupBy("symbol", "date").agg(*values, winner).select(
+        "date", "symbol", *BAR_COLS, F.col("w.fetched_at").alias("fetched_at"), F.col("w.batch_id").alias("batch_id"),
     )
 
 

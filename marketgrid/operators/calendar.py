@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
+
 # A calendar larger than this is joined by shuffle instead of broadcast.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -67,6 +69,10 @@ def build_calendar(trading_sessions: DataFrame, start: dt.date | None = None, en
     s = s.distinct()
     w = Window.orderBy("date")
     s = s.select("date", (F.row_number().over(w) - 1).cast("int").alias("idx"), F.lag("date").over(w).alias("prev_date"))
+    # one small materialisation: every later use reads these rows instead of
+    # planning the numbering again
+    shared_dir(trading_sessions.sparkSession)
+    s = s.checkpoint(eager=True)
     stats = s.agg(F.count("*").alias("n"), F.min("date").alias("first"), F.max("date").alias("last")).first()
     return Calendar(sessions=s, n=int(stats["n"]), first=stats["first"], last=stats["last"])
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ..functions import arith_ratio, log_ratio
 from .bars import BAR_COLS, price_col
-from .calendar import Calendar, index_dates, session_grid
+from .calendar import Calendar, index_dates
 
 RETURN_COLS = ("date", "symbol", "close", "arith_ret", "log_ret")
 
@@ -62,17 +62,40 @@ def returns_bridged(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> Da
     )
 
 
-def aligned_grid(bars: DataFrame, cal: Calendar, cols=BAR_COLS, symbols: DataFrame | None = None) -> DataFrame:
+def aligned_grid(bars: DataFrame, cal: Calendar, cols=BAR_COLS, symbols: DataFrame | None = None,
+                 require: str | None = None) -> DataFrame:
     """Every symbol on every session of ``cal``, with its bar values or nulls.
 
-    ``symbols`` defaults to those with at least one bar row on a session of ``cal``.
+    The grid is filled inside one window per symbol: each bar row emits itself
+    and the empty sessions up to the symbol's next bar (the first bar also the
+    sessions before it), so no join between a symbol list and the bars, and no
+    second shuffle, is needed; later windows by symbol reuse this partitioning.
+    Symbols are those with a bar row on a session of ``cal`` (only rows with a
+    non-null ``require`` column count when given), optionally among ``symbols``.
     Columns: symbol, date, idx and ``cols``.
     """
-    in_range = index_dates(bars.select("symbol", "date", *cols), cal)
-    if symbols is None:
-        symbols = in_range.select("symbol").distinct()
-    grid = session_grid(symbols, cal)
-    return grid.join(in_range.drop("date"), ["symbol", "idx"], "left").select("symbol", "date", "idx", *cols)
+    rows = index_dates(bars.select("symbol", "date", *cols), cal).drop("date")
+    if require is not None:
+        rows = rows.where(F.col(require).isNotNull())
+    if symbols is not None:
+        rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
+    if cal.n == 0:
+        return rows.select("symbol", F.lit(None).cast("date").alias("date"), "idx", *cols).limit(0)
+    w = _by_symbol()
+    nxt = F.coalesce(F.lead("idx").over(w), F.lit(cal.n))
+    first = F.lag("idx").over(w).isNull()
+    before = F.when(first & (F.col("idx") > 0), F.sequence(F.lit(0), F.col("idx") - 1)).otherwise(F.array().cast("array<int>"))
+    after = F.when(F.col("_next") > F.col("idx") + 1, F.sequence(F.col("idx") + 1, F.col("_next") - 1)).otherwise(
+        F.array().cast("array<int>")
+    )
+    marked = rows.select("symbol", "idx", *cols, nxt.alias("_next"), before.alias("_before"))
+    filled = marked.select(
+        "symbol", "idx", *cols, F.explode(F.concat("_before", F.array("idx"), after)).alias("_g")
+    )
+    grid = filled.select(
+        "symbol", F.col("_g").alias("idx"), *[F.when(F.col("_g") == F.col("idx"), F.col(c)).alias(c) for c in cols]
+    )
+    return grid.join(cal.broadcast().select("idx", "date"), "idx").select("symbol", "date", "idx", *cols)
 
 
 def align_to_calendar(bars: DataFrame, cal: Calendar) -> DataFrame:
@@ -100,10 +123,8 @@ def returns_padded(bars: DataFrame, cal: Calendar, adjusted: bool = True, symbol
     among them), on every session of ``cal``. Columns: date, symbol, idx, close,
     arith_ret, log_ret."""
     p = price_col(adjusted)
-    priced = priced_symbols(bars, cal, adjusted)
-    if symbols is not None:
-        priced = priced.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
-    grid = aligned_grid(bars.select("symbol", "date", F.col(p).alias("price")), cal, cols=("price",), symbols=priced)
+    grid = aligned_grid(bars.select("symbol", "date", F.col(p).alias("price")), cal, cols=("price",), symbols=symbols,
+                        require="price")
     return padded_frame(grid)
 
 

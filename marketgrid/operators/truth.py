@@ -103,8 +103,8 @@ def adjusted_export_rows(bars: DataFrame, cal: Calendar, members: DataFrame) ->
     open, high and low are scaled by adj_close / close (NULL when undefined);
     volume stays raw.
     """
-    priced = ret.priced_symbols(bars, cal, adjusted=True).join(members.select("symbol").distinct(), "symbol", "left_semi")
-    grid = ret.aligned_grid(bars, cal, cols=("open", "high", "low", "close", "adj_close", "volume"), symbols=priced)
+    grid = ret.aligned_grid(bars, cal, cols=("open", "high", "low", "close", "adj_close", "volume"), symbols=members,
+                            require="adj_close")
     ratio = F.try_divide(F.col("adj_close"), F.col("close"))
     grid = grid.select(
         "symbol", "date", "idx", (F.col("open") * ratio).alias("open"), (F.col("high") * ratio).alias("high"),

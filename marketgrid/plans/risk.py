@@ -55,14 +55,16 @@ class RiskInputs:
 
     @property
     def gx(self) -> DataFrame:
+        """Filled grid with session returns; read by the window sums, the pair
+        sums and the shrinkage, so it is materialised once."""
         if self._gx is None:
-            self._gx = risk.session_log_returns(self.ffill())
+            self._gx = risk.session_log_returns(self.ffill()).checkpoint(eager=True)
         return self._gx
 
     @property
     def stats(self) -> DataFrame:
         if self._stats is None:
-            self._stats = risk.window_stats(self.gx, self.rw)
+            self._stats = risk.window_stats(self.gx, self.rw).checkpoint(eager=True)
         return self._stats
 
     def timeline(self) -> DataFrame:
@@ -72,21 +74,23 @@ class RiskInputs:
     def eligible(self) -> DataFrame:
         if self._eligible is None:
             members = risk.members_at_window_end(self.timeline(), self.rw)
-            self._eligible = risk.window_coverage(self.stats, members, self.rw, self.params.coverage, self.params.min_symbols)
+            self._eligible = risk.window_coverage(
+                self.stats, members, self.rw, self.params.coverage, self.params.min_symbols
+            ).checkpoint(eager=True)
         return self._eligible
 
     @property
     def cov(self) -> DataFrame:
         if self._cov is None:
-            self._cov = risk.window_covariance(self.gx, self.eligible, self.stats, self.rw)
+            self._cov = risk.window_covariance(self.gx, self.eligible, self.stats, self.rw).checkpoint(eager=True)
         return self._cov
 
     def shrunk(self) -> DataFrame:
         return risk.ledoit_wolf(self.cov, self.gx, self.eligible, self.stats, self.rw)
 
     def materialize(self) -> None:
-        """Checkpoint the covariance rows so later stages do not recompute them."""
-        self._cov = self.cov.checkpoint(eager=True)
+        """Compute the covariance rows now (they are checkpointed when first built)."""
+        self.cov
 
 
 def rolling_windows(spark: SparkSession, root: str, since=common.HISTORY_START, lookback: int = 252, step: int = 21) -> DataFrame:
