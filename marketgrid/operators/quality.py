@@ -42,13 +42,14 @@ def data_quality_report(price_bars: DataFrame, clean: DataFrame, cal: Calendar)
         .agg(F.count("*").alias("restated_keys"))
     )
     idx = cal.broadcast().select("date", "idx")
-    closes = clean.where(F.col("close").isNotNull()).join(idx, "date")
-    span = closes.groupBy("symbol").agg(
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("n_closes"),
-        (F.max("idx") - F.min("idx") + 1 - F.count("*")).alias("missing_sessions"),
+    has = F.col("close").isNotNull()
+    span = clean.join(idx, "date").groupBy("symbol").agg(
+        F.min(F.when(has, F.col("date"))).alias("first_date"), F.max(F.when(has, F.col("date"))).alias("last_date"),
+        F.count("close").alias("n_closes"),
+        (F.max(F.when(has, F.col("idx"))) - F.min(F.when(has, F.col("idx"))) + 1 - F.count("close")).alias("missing_sessions"),
+        F.count(F.when(F.col("close") == 0, 1)).alias("zero_closes"),
     )
-    zeros = clean.groupBy("symbol").agg(F.count(F.when(F.col("close") == 0, 1)).alias("zero_closes"))
-    out = raw.join(span, "symbol", "left").join(zeros, "symbol", "left").join(restated, "symbol", "left")
+    out = raw.join(span, "symbol", "left").join(restated, "symbol", "left")
     zero = F.lit(0).cast("long")
     return out.select(
         "symbol", F.col("raw_rows").cast("long"), F.col("repeated_rows").cast("long"),

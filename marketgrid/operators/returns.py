@@ -76,7 +76,8 @@ def aligned_grid(bars: DataFrame, cal: Calendar, cols=BAR_COLS, symbols: DataFra
     """
     rows = index_dates(bars.select("symbol", "date", *cols), cal).drop("date")
     if require is not None:
-        rows = rows.where(F.col(require).isNotNull())
+        has = F.max(F.col(require).isNotNull().cast("int")).over(Window.partitionBy("symbol"))
+        rows = rows.withColumn("_has", has).where(F.col("_has") == 1).drop("_has")
     if symbols is not None:
         rows = rows.join(symbols.select("symbol").distinct(), "symbol", "left_semi")
     if cal.n == 0:

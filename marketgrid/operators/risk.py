@@ -24,6 +24,10 @@ from .windows import RollingWindows, block_of, return_sessions, roll_blocks, win
 # the raw-moment formula on a constant series).
 ZERO_VARIANCE = 1e-12
 
+# Target number of symbols per side of one pair-generating task; larger blocks
+# are split into buckets so no task forms more than about this many squared pairs.
+PAIR_BUCKET_SYMBOLS = 256
+
 
 def session_log_returns(ffilled: DataFrame) -> DataFrame:
     """x = ln(close_filled_t / close_filled_t-1) on the grid, NULL where undefined."""
@@ -80,17 +84,36 @@ def _block_vectors(gx: DataFrame, eligible: DataFrame, rw: RollingWindows) -> Da
     return vec.select("symbol", "block", F.transform("v", lambda e: e["x"]).alias("v"))
 
 
-def window_covariance(gx: DataFrame, eligible: DataFrame, stats: DataFrame, rw: RollingWindows) -> DataFrame:
+def pair_buckets(vec: DataFrame) -> int:
+    """Buckets per side so that one task pairs at most ~PAIR_BUCKET_SYMBOLS symbols per side."""
+    largest = vec.groupBy("block").count().agg(F.max("count").alias("m")).first()["m"] or 0
+    return max(1, -(-int(largest) // PAIR_BUCKET_SYMBOLS))
+
+
+def block_pairs(vec: DataFrame, buckets: int) -> DataFrame:
+    """(a, b, block, sxy) for a <= b, sxy the dot product of the two block vectors.
+
+    Each side is hashed into ``buckets`` and copied once per bucket of the other
+    side; the join key (block, bucket of a, bucket of b) meets every pair of a
+    block exactly once, spread over buckets^2 tasks per block.
+    """
+    keyed = vec.withColumn("bkt", F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"))
+    all_buckets = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+    left = keyed.select(F.col("symbol").alias("a"), "block", F.col("v").alias("va"), F.col("bkt").alias("ba"), all_buckets.alias("bb"))
+    right = keyed.select(F.col("symbol").alias("b"), "block", F.col("v").alias("vb"), F.col("bkt").alias("bb"), all_buckets.alias("ba"))
+    dot = F.aggregate(F.zip_with("va", "vb", lambda p, q: p * q), F.lit(0.0), lambda acc, y: acc + y)
+    return left.join(right, ["block", "ba", "bb"]).where(F.col("a") <= F.col("b")).select("a", "b", "block", dot.alias("sxy"))
+
+
+def window_covariance(gx: DataFrame, eligible: DataFrame, stats: DataFrame, rw: RollingWindows,
+                      buckets: int | None = None) -> DataFrame:
     """Population covariance and correlation for every pair a <= b of eligible symbols.
 
     Columns: universe, window_id, a, b, cov, corr.
     """
     t = float(rw.lookback)
     vec = _block_vectors(gx, eligible, rw)
-    left = vec.select(F.col("symbol").alias("a"), "block", F.col("v").alias("va"))
-    right = vec.select(F.col("symbol").alias("b"), "block", F.col("v").alias("vb"))
-    dot = F.aggregate(F.zip_with("va", "vb", lambda p, q: p * q), F.lit(0.0), lambda acc, y: acc + y)
-    pairs = left.join(right, "block").where(F.col("a") <= F.col("b")).select("a", "b", "block", dot.alias("sxy"))
+    pairs = block_pairs(vec, buckets or pair_buckets(vec))
     sxy = roll_blocks(pairs, ["a", "b"], ["sxy"], rw)
 
     e1 = eligible.select("universe", "window_id", F.col("symbol").alias("a"))

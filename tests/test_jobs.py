@@ -193,3 +193,16 @@ def test_bridged_log_returns_telescope(spark, sf001, adjusted):
     for sym, g in p.groupby("symbol"):
         if len(g) > 1 and (g["price"] > 0).all():
             assert math.isclose(r[sym], math.log(g["price"].iloc[-1] / g["price"].iloc[0]), rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_bucketed_pairs_equal_unbucketed(spark, sf001):
+    from marketgrid.operators import risk as risk_ops
+    from marketgrid.plans import risk as risk_jobs
+
+    ri = risk_jobs.RiskInputs(spark, sf001)
+    one = risk_ops.window_covariance(ri.gx, ri.eligible, ri.stats, ri.rw, buckets=1)
+    many = risk_ops.window_covariance(ri.gx, ri.eligible, ri.stats, ri.rw, buckets=3)
+    a = one.select("universe", "window_id", "a", "b", F.round("cov", 12).alias("c"))
+    b = many.select("universe", "window_id", "a", "b", F.round("cov", 12).alias("c"))
+    assert a.count() > 0
+    same_rows(a, b)
