@@ -63,7 +63,7 @@ def returns_bridged(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> Da
 
 
 def aligned_grid(bars: DataFrame, cal: Calendar, cols=BAR_COLS, symbols: DataFrame | None = None,
-                 require: str | None = None) -> DataFrame:
+                 require: str | None = None, fill_before: bool = True) -> DataFrame:
     """Every symbol on every session of ``cal``, with its bar values or nulls.
 
     The grid is filled inside one window per symbol: each bar row emits itself
@@ -72,9 +72,13 @@ def aligned_grid(bars: DataFrame, cal: Calendar, cols=BAR_COLS, symbols: DataFra
     second shuffle, is needed; later windows by symbol reuse this partitioning.
     Symbols are those with a bar row on a session of ``cal`` (only rows with a
     non-null ``require`` column count when given), optionally among ``symbols``.
+    With ``fill_before`` false a symbol's grid starts at its first bar row; a
+    boolean column ``fill_before`` on ``bars`` decides per symbol.
     Columns: symbol, date, idx and ``cols``.
     """
-    rows = index_dates(bars.select("symbol", "date", *cols), cal).drop("date")
+    per_symbol = "fill_before" in bars.columns
+    extra = ["fill_before"] if per_symbol else []
+    rows = index_dates(bars.select("symbol", "date", *cols, *extra), cal).drop("date")
     if require is not None:
         has = F.max(F.col(require).isNotNull().cast("int")).over(Window.partitionBy("symbol"))
         rows = rows.withColumn("_has", has).where(F.col("_has") == 1).drop("_has")
@@ -85,6 +89,10 @@ def aligned_grid(bars: DataFrame, cal: Calendar, cols=BAR_COLS, symbols: DataFra
     w = _by_symbol()
     nxt = F.coalesce(F.lead("idx").over(w), F.lit(cal.n))
     first = F.lag("idx").over(w).isNull()
+    if per_symbol:
+        first = first & F.col("fill_before")
+    elif not fill_before:
+        first = F.lit(False)
     before = F.when(first & (F.col("idx") > 0), F.sequence(F.lit(0), F.col("idx") - 1)).otherwise(F.array().cast("array<int>"))
     after = F.when(F.col("_next") > F.col("idx") + 1, F.sequence(F.col("idx") + 1, F.col("_next") - 1)).otherwise(
         F.array().cast("array<int>")

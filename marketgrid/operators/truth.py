@@ -44,6 +44,50 @@ def backfill_truth(bars: DataFrame, full: Calendar, intervals: DataFrame, start:
     return padded_truth(bars, full.restrict(start, as_of), members)
 
 
+def truth_from(bars: DataFrame, full: Calendar, members: DataFrame, start: dt.date, as_of: dt.date,
+               restart: DataFrame) -> DataFrame:
+    """Backfill rows of ``members`` on sessions from each symbol's restart date on.
+
+    ``restart`` (symbol, from_date) gives the first session to recompute; a
+    symbol missing from it, or with a NULL date, gets its whole history. Only
+    prices from the symbol's anchor on enter the window: the anchor is its last
+    non-null adjusted close before the restart date, so the forward fill and
+    the previous-session price of every recomputed row are those of a full run.
+    """
+    anchors = (
+        bars.where(F.col("adj_close").isNotNull())
+        .join(restart.where(F.col("from_date").isNotNull()), "symbol")
+        .where(F.col("date") < F.col("from_date"))
+        .groupBy("symbol")
+        .agg(F.max("date").alias("anchor"))
+    )
+    r = restart.join(anchors, "symbol", "left")
+    priced = bars.join(r, "symbol", "left").where(
+        F.col("from_date").isNull() | F.col("anchor").isNull() | (F.col("date") >= F.col("anchor"))
+    )
+    priced = priced.withColumn("fill_before", F.col("from_date").isNull() | F.col("anchor").isNull())
+    cal = full.restrict(start, as_of)
+    grid = ret.aligned_grid(priced.select("symbol", "date", F.col("adj_close").alias("price"), "fill_before"), cal,
+                            cols=("price",), symbols=members, require="price")
+    rows = ret.padded_frame(grid).join(r.select("symbol", "from_date"), "symbol", "left")
+    rows = rows.where(F.col("from_date").isNull() | (F.col("date") >= F.col("from_date")))
+    return rows.join(members.select("universe", "symbol"), "symbol").select(*TRUTH_COLS)
+
+
+def refreshed_truth(bars: DataFrame, full: Calendar, intervals: DataFrame, start: dt.date, as_of: dt.date,
+                    stored: DataFrame) -> DataFrame:
+    """Backfill rows at ``as_of`` dated after each (universe, symbol)'s last stored date.
+
+    A daily refresh thus reads a few sessions per symbol, not its history.
+    """
+    members = current_members(intervals, full, as_of)
+    last = stored.groupBy("universe", "symbol").agg(F.max("date").alias("last_date"))
+    restart = last.groupBy("symbol").agg(F.date_add(F.min("last_date"), 1).alias("from_date"))
+    rows = truth_from(bars, full, members, start, as_of, restart)
+    rows = rows.join(last, ["universe", "symbol"], "left").where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
+    return rows.select(*TRUTH_COLS)
+
+
 def membership_of(truth: DataFrame) -> DataFrame:
     return truth.select("date", "universe", "symbol").distinct()
 

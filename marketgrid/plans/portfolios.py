@@ -179,11 +179,12 @@ def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: Ris
         return df if done is None else df.join(done, ["universe", "window_id"], "left_anti")
 
     d, t = run_stamps(ri, run_date, run_timestamp)
-    shrunk = ri.shrunk()
+    shrunk = ri.shrunk().checkpoint(eager=True)
     hrp = al.hrp_weights(shrunk)
+    rb = al.risk_budget_weights(shrunk)
     weights = cp.select("universe", "window_id", "portfolio", "symbol", "weight").unionByName(
         hrp.select("universe", "window_id", F.lit("hrp").alias("portfolio"), "symbol", "weight")
-    )
+    ).unionByName(rb.select("universe", "window_id", F.lit("risk_budget").alias("portfolio"), "symbol", "weight"))
     metrics = nw.summary_metrics(ri.eligible, ri.cov, edges, cent, windows, d, t).unionByName(
         al.portfolio_diagnostics(weights, shrunk, windows, d, t)
     )

@@ -138,18 +138,15 @@ def backfill_recent(spark: SparkSession, root: str, since=dt.date(2025, 10, 1),
 def refresh(spark: SparkSession, root: str, wh: sinks.Warehouse, as_of=None, start=common.HISTORY_START) -> None:
     """Extend stored truth with the sessions after each (universe, symbol)'s last stored date.
 
-    Rows are those of a full backfill at ``as_of``; stored rows are never
-    rewritten, and keys already stored are skipped, so a rerun changes nothing.
+    Only prices from each symbol's last stored price on are read into the
+    window, so a daily refresh costs a few sessions per symbol, not its history.
+    Stored rows are never rewritten and stored keys are skipped, so a rerun
+    changes nothing.
     """
     full, b, iv = _inputs(spark, root)
     end = common.as_date(as_of) or default_as_of(full)
-    fresh = tr.backfill_truth(b, full, iv, common.as_date(start), end)
     stored = read_truth(spark, wh)
-    last = stored.groupBy("universe", "symbol").agg(F.max("date").alias("last_date"))
-    new = fresh.join(last, ["universe", "symbol"], "left").where(
-        F.col("last_date").isNull() | (F.col("date") > F.col("last_date"))
-    ).drop("last_date")
-    write_truth(spark, new, wh)
+    write_truth(spark, tr.refreshed_truth(b, full, iv, common.as_date(start), end, stored), wh)
 
 
 def refresh_incremental(spark: SparkSession, root: str, cut=None, as_of=None) -> DataFrame:
@@ -195,8 +192,9 @@ def truth_for_predictions(spark: SparkSession, root: str, lookback_days: int = 1
     b = common.bars(spark, root, full)
     files = tables.prediction_files(spark, root)
     run_date, run_ts = pred_ops.run_stamps(files)
-    keys = pred_ops.key_index(pf.parsed_lines(files, run_ts))
-    rows = tr.truth_at_keys(keys, b, full, lookback_days)
+    # the key set is read three times (bounds, truth rows, snapshot): parse the files once
+    keys = pred_ops.key_index(pf.parsed_lines(files, run_ts)).checkpoint(eager=True)
+    rows = tr.truth_at_keys(keys, b, full, lookback_days).checkpoint(eager=True)
     wh = sinks.Warehouse.fresh(spark, "truth-for-predictions")
     write_truth(spark, rows, wh, membership=False)
     sinks.write_latest_csv(rows, wh.table("latest_truth"), ["date", "universe", "symbol", "log_ret", "arith_ret", "close"])

@@ -55,7 +55,16 @@ def insert_missing(spark: SparkSession, df: DataFrame, path: str, schema: T.Stru
     with_year(new, date_col).write.mode("append").partitionBy("year").parquet(path)
 
 
+def with_defaults(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Fill a run_timestamp column the rows do not carry with the current time,
+    as the table definitions default it."""
+    if "run_timestamp" in schema.fieldNames() and "run_timestamp" not in df.columns:
+        df = df.withColumn("run_timestamp", F.current_timestamp())
+    return df
+
+
 def append(df: DataFrame, path: str, schema: T.StructType, date_col: str) -> None:
+    df = with_defaults(df, schema)
     with_year(df.select(*schema.fieldNames()), date_col).write.mode("append").partitionBy("year").parquet(path)
 
 
@@ -93,3 +102,34 @@ class Warehouse:
         from .session import fresh_dir
 
         return cls(fresh_dir(spark, name))
+
+
+# Partition column of each warehouse table (a year derived from its date).
+TABLE_DATES = {"clean_bars": "date", "truth": "date", "universe_membership": "date", "predictions": "date",
+               "metrics_history": "run_date"}
+
+
+def create_tables(spark: SparkSession, wh: Warehouse, database: str | None = None) -> list[str]:
+    """Register the warehouse tables in the catalog if absent, Parquet, partitioned by year.
+
+    ``run_timestamp`` columns default to the insert time, so SQL inserts may omit
+    them. Returns the table names.
+    """
+    from .sources.tables import WAREHOUSE
+
+    names = []
+    for name, schema in WAREHOUSE.items():
+        cols = []
+        for f in schema.fields:
+            col = f"`{f.name}` {f.dataType.simpleString()}"
+            if f.name == "run_timestamp":
+                col += " DEFAULT current_timestamp()"
+            cols.append(col)
+        cols.append("`year` int")
+        qualified = f"{database}.{name}" if database else name
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({', '.join(cols)}) USING parquet PARTITIONED BY (year) "
+            f"LOCATION '{wh.table(name)}'"
+        )
+        names.append(qualified)
+    return names

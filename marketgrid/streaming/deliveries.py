@@ -95,14 +95,57 @@ def run_price_stream(spark: SparkSession, folder: str, pattern: str, cal: Calend
     run_stream(delivery_stream(spark, folder, pattern, files_per_batch), merge, wh.table("_checkpoints/bars"))
 
 
+def restart_dates(batch: DataFrame, cal: Calendar, members: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per symbol, the first session whose truth a micro-batch can change.
+
+    That is the earliest session the batch delivers for the symbol (late bars
+    and restatements also change the following returns), else the first
+    session after the stored truth. A symbol with a (universe, symbol) pair
+    new to truth gets NULL: its whole history is computed.
+    """
+    last = stored.agg(F.max("date").alias("d")).first()["d"]
+    delivered = batch.join(cal.dates(), "date", "left_semi").groupBy("symbol").agg(F.min("date").alias("from_date"))
+    fresh_sessions = members.select("symbol").distinct().withColumn("from_date", F.lit(last + dt.timedelta(days=1)))
+    added = members.join(stored.select("universe", "symbol").distinct(), ["universe", "symbol"], "left_anti")
+    whole = added.select("symbol").distinct().withColumn("from_date", F.lit(None).cast("date"))
+    cand = delivered.unionByName(fresh_sessions).unionByName(whole)
+    return cand.groupBy("symbol").agg(
+        F.when(F.count(F.when(F.col("from_date").isNull(), 1)) > 0, F.lit(None).cast("date")).otherwise(F.min("from_date")).alias("from_date")
+    )
+
+
+def upsert_changed(spark: SparkSession, rows: DataFrame, members: DataFrame, wh: sinks.Warehouse) -> None:
+    """Replace the recomputed keys in truth and drop pairs no longer members.
+
+    Only the year partitions holding recomputed or dropped rows are rewritten:
+    stored rows of those years minus the replaced keys and dropped pairs, plus
+    the recomputed rows, materialised before the partitions are replaced.
+    """
+    path = wh.table("truth")
+    stored = sinks.read_stored(spark, path, tables.TRUTH)
+    dropped = stored.select("universe", "symbol").distinct().join(members, ["universe", "symbol"], "left_anti")
+    touched = rows.select(F.year("date").alias("y")).unionByName(
+        stored.join(dropped, ["universe", "symbol"], "left_semi").select(F.year("date").alias("y"))
+    ).distinct()
+    keep = stored.join(touched, F.year(stored["date"]) == touched["y"], "left_semi")
+    keep = keep.join(rows.select(*TRUTH_KEY), TRUTH_KEY, "left_anti").join(dropped, ["universe", "symbol"], "left_anti")
+    merged = keep.unionByName(rows.select(*tables.TRUTH.fieldNames())).checkpoint(eager=True)
+    if merged.isEmpty():
+        return
+    sinks.overwrite_partitions(merged, path, tables.TRUTH)
+    sinks.overwrite_partitions(tr.membership_of(merged), wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP)
+
+
 def run_truth_stream(spark: SparkSession, folder: str, pattern: str, cal: Calendar, intervals: DataFrame,
                      wh: sinks.Warehouse, files_per_batch: int | None = None) -> None:
-    """Merge new delivery files into clean bars, then upsert truth where it changed.
+    """Merge new delivery files into clean bars, then upsert the truth rows they change.
 
     After each micro-batch truth equals the full backfill of the deliveries
-    seen so far, for sessions up to the latest delivered date: late bars and
-    restatements change the rows they affect, including the next session's
-    returns.
+    seen so far, for sessions up to the latest delivered date. Each symbol is
+    recomputed only from its restart date (see ``restart_dates``) and from its
+    last price before it, so a daily batch touches a few sessions per symbol;
+    late bars and restatements change the rows they affect, including the
+    next session's returns.
     """
 
     def refresh(batch: DataFrame, epoch: int) -> None:
@@ -111,7 +154,14 @@ def run_truth_stream(spark: SparkSession, folder: str, pattern: str, cal: Calend
         as_of = _as_of_seen(clean, cal)
         if as_of is None:
             return
-        upsert_truth(spark, tr.backfill_truth(clean, cal, intervals, common.HISTORY_START, as_of), wh)
+        members = tr.current_members(intervals, cal, as_of)
+        if not sinks.stored_exists(spark, wh.table("truth")):
+            upsert_truth(spark, tr.backfill_truth(clean, cal, intervals, common.HISTORY_START, as_of), wh)
+            return
+        stored = sinks.read_stored(spark, wh.table("truth"), tables.TRUTH)
+        restart = restart_dates(batch, cal, members, stored).checkpoint(eager=True)
+        rows = tr.truth_from(clean, cal, members, common.HISTORY_START, as_of, restart)
+        upsert_changed(spark, rows, members, wh)
 
     run_stream(delivery_stream(spark, folder, pattern, files_per_batch), refresh, wh.table("_checkpoints/truth"))
 

@@ -59,7 +59,7 @@ def test_price_stream_resumes_and_equals_batch(spark, sf001, tmp_path):
 def test_truth_stream_equals_full_backfill(spark, sf001, tmp_path):
     landed = tmp_path / "landed"
     landed.mkdir()
-    split_deliveries(sf001, str(landed), 3)
+    split_deliveries(sf001, str(landed), 5)
     cal = common.calendar(spark, sf001)
     wh = sinks.Warehouse(str(tmp_path / "wh"))
     sd.run_truth_stream(spark, str(landed), "deliveries-*.parquet", cal, tables.membership_intervals(spark, sf001), wh, files_per_batch=1)
@@ -206,3 +206,24 @@ def test_bucketed_pairs_equal_unbucketed(spark, sf001):
     b = many.select("universe", "window_id", "a", "b", F.round("cov", 12).alias("c"))
     assert a.count() > 0
     same_rows(a, b)
+
+
+def test_append_fills_a_missing_run_timestamp(spark, tmp_path):
+    import datetime as dt
+
+    df = spark.createDataFrame([(dt.date(2025, 1, 2), "SP500", "pred_count", 1.0, "all")],
+                               "run_date date, universe string, metric string, value double, window string")
+    path = str(tmp_path / "metrics")
+    sinks.append(df, path, tables.METRICS_HISTORY, "run_date")
+    assert sinks.read_stored(spark, path, tables.METRICS_HISTORY).first()["run_timestamp"] is not None
+
+
+def test_create_tables_registers_partitioned_tables(spark, tmp_path):
+    wh = sinks.Warehouse(str(tmp_path / "wh"))
+    names = sinks.create_tables(spark, wh)
+    assert "truth" in names and "metrics_history" in names
+    sinks.create_tables(spark, wh)  # a second call is a no-op
+    spark.sql("INSERT INTO metrics_history (run_date, universe, metric, value, window, year) "
+              "VALUES (DATE'2025-01-02', 'SP500', 'pred_count', 2.0, 'all', 2025)")
+    row = spark.table("metrics_history").first()
+    assert row["run_timestamp"] is not None and row["value"] == 2.0
