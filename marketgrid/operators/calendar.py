@@ -41,8 +41,24 @@ class Calendar:
         return bounded_broadcast(self.sessions.select("date"), self.n)
 
     def restrict(self, start: dt.date | None = None, end: dt.date | None = None) -> Calendar:
-        """The sub-calendar of sessions in ``[start, end)``, renumbered from 0."""
-        return build_calendar(self.sessions.select(F.col("date").alias("session_date")), start, end)
+        """The sub-calendar of sessions in ``[start, end)``, renumbered from 0.
+
+        Sessions in a date range are contiguous in number, so this is a filter
+        and a shift; the first session of the range has no previous session.
+        """
+        s = self.sessions
+        if start is not None:
+            s = s.where(F.col("date") >= F.lit(start))
+        if end is not None:
+            s = s.where(F.col("date") < F.lit(end))
+        stats = s.agg(F.count("*").alias("n"), F.min("idx").alias("lo"), F.min("date").alias("first"),
+                      F.max("date").alias("last")).first()
+        lo = stats["lo"] or 0
+        s = s.select(
+            "date", (F.col("idx") - F.lit(lo)).cast("int").alias("idx"),
+            F.when(F.col("idx") > F.lit(lo), F.col("prev_date")).alias("prev_date"),
+        )
+        return Calendar(sessions=s, n=int(stats["n"]), first=stats["first"], last=stats["last"])
 
     def day_lookup(self, spark: SparkSession) -> DataFrame:
         """Every calendar day from the first to the last session with ``sessions_before``,
