@@ -45,19 +45,29 @@ def monitor_summary(counts: DataFrame, batches: DataFrame, symbols: DataFrame) -
     )
 
 
-def stream_delivery_monitor(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Feed statistics per UTC fetch day over the whole delivery stream."""
-    wh = sinks.Warehouse.fresh(spark, "stream-monitor")
+def run_monitor_stream(spark: SparkSession, folder: str, pattern: str, wh: sinks.Warehouse,
+                       files_per_batch: int | None = None) -> None:
+    """Record the partials of every delivery file not yet seen by the checkpoint."""
 
     def record(batch: DataFrame, epoch: int) -> None:
         for name, part in zip(("counts", "batches", "symbols"), _partials(batch)):
             part.write.mode("overwrite").parquet(wh.table(f"monitor_{name}/epoch={epoch}"))
 
-    run_stream(delivery_stream(spark, root, "price_bars.parquet", files_per_batch), record, wh.table("_checkpoints/monitor"))
+    run_stream(delivery_stream(spark, folder, pattern, files_per_batch), record, wh.table("_checkpoints/monitor"))
+
+
+def read_monitor(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
     parts = [spark.read.parquet(wh.table(f"monitor_{n}")) for n in ("counts", "batches", "symbols")]
     return monitor_summary(*parts)
 
 
+def stream_delivery_monitor(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Feed statistics per UTC fetch day over the whole delivery stream."""
+    wh = sinks.Warehouse.fresh(spark, "stream-monitor")
+    run_monitor_stream(spark, root, "price_bars.parquet", wh, files_per_batch)
+    return read_monitor(spark, wh)
+
+
 STREAM_DELIVERY_MONITOR_SQL = """
 WITH r AS (SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, batch_id, symbol, date,
     CASE WHEN isnan(close) THEN NULL ELSE close END AS close FROM price_bars)

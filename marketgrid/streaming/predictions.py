@@ -23,13 +23,13 @@ from ..plans import reference_sql as rs
 from .deliveries import delivery_stream
 
 
-def stream_prediction_counts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Running prediction counts per universe after the whole stream, read back."""
-    wh = sinks.Warehouse.fresh(spark, "stream-predictions")
-    files = delivery_stream(spark, root, "prediction_files.parquet", files_per_batch)
+def run_prediction_stream(spark: SparkSession, folder: str, pattern: str, wh: sinks.Warehouse,
+                          files_per_batch: int | None = None) -> None:
+    """Ingest every landed file not yet seen by the checkpoints and update the counts."""
+    files = delivery_stream(spark, folder, pattern, files_per_batch)
     lines = pf.parsed_lines(files, F.col("landed_at"))
     kept = ops.kept_predictions(lines)
-    sinks_started = [
+    queries = [
         kept.writeStream.format("parquet").option("checkpointLocation", wh.table("_checkpoints/rows"))
         .trigger(availableNow=True).start(wh.table("predictions")),
         ops.quarantined_lines(lines).writeStream.format("parquet")
@@ -41,13 +41,23 @@ def stream_prediction_counts(spark: SparkSession, root: str, files_per_batch: in
     def publish(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(wh.table("prediction_counts"))
 
-    sinks_started.append(
+    queries.append(
         counts.writeStream.outputMode("complete").foreachBatch(publish)
         .option("checkpointLocation", wh.table("_checkpoints/counts")).trigger(availableNow=True).start()
     )
-    for q in sinks_started:
+    for q in queries:
         q.awaitTermination()
+
+
+def read_counts(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
     return spark.read.schema("universe string, pred_count long").parquet(wh.table("prediction_counts"))
 
 
+def stream_prediction_counts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
+    """Running prediction counts per universe after the whole stream, read back."""
+    wh = sinks.Warehouse.fresh(spark, "stream-predictions")
+    run_prediction_stream(spark, root, "prediction_files.parquet", wh, files_per_batch)
+    return read_counts(spark, wh)
+
+
 STREAM_PREDICTION_COUNTS_SQL = rs.BASE + rs.PREDICTION_LINES + "\nSELECT universe, count(*) AS pred_count FROM preds GROUP BY universe"

@@ -227,3 +227,47 @@ def test_create_tables_registers_partitioned_tables(spark, tmp_path):
               "VALUES (DATE'2025-01-02', 'SP500', 'pred_count', 2.0, 'all', 2025)")
     row = spark.table("metrics_history").first()
     assert row["run_timestamp"] is not None and row["value"] == 2.0
+
+
+def split_files(root, folder, parts):
+    """Landed prediction files as ``parts`` Parquet files in landing order."""
+    t = pq.read_table(os.path.join(root, "prediction_files.parquet")).sort_by([("landed_at", "ascending")])
+    size = math.ceil(t.num_rows / parts)
+    names = []
+    for k in range(parts):
+        name = os.path.join(folder, f"files-{k:03d}.parquet")
+        pq.write_table(t.slice(k * size, size), name)
+        names.append(name)
+    return names
+
+
+def test_prediction_stream_counts_survive_split_and_restart(spark, sf001, tmp_path):
+    from marketgrid.streaming import predictions as sp
+
+    staged, landed = tmp_path / "staged", tmp_path / "landed"
+    staged.mkdir()
+    landed.mkdir()
+    names = split_files(sf001, str(staged), 4)
+    wh = sinks.Warehouse(str(tmp_path / "wh"))
+    for n in names[:2]:
+        os.link(n, landed / os.path.basename(n))
+    sp.run_prediction_stream(spark, str(landed), "files-*.parquet", wh, files_per_batch=1)
+    sp.run_prediction_stream(spark, str(landed), "files-*.parquet", wh, files_per_batch=1)  # restart, nothing new
+    for n in names[2:]:
+        os.link(n, landed / os.path.basename(n))
+    sp.run_prediction_stream(spark, str(landed), "files-*.parquet", wh, files_per_batch=1)
+    got = sp.read_counts(spark, wh)
+    want = pred_jobs.predictions(spark, sf001).groupBy("universe").agg(F.count("*").alias("pred_count"))
+    same_rows(got, want)
+    assert spark.read.parquet(wh.table("predictions")).count() == pred_jobs.predictions(spark, sf001).count()
+
+
+def test_monitor_stream_equals_one_batch(spark, sf001, tmp_path):
+    from marketgrid.streaming import monitor as sm
+
+    landed = tmp_path / "landed"
+    landed.mkdir()
+    split_deliveries(sf001, str(landed), 4)
+    wh = sinks.Warehouse(str(tmp_path / "wh"))
+    sm.run_monitor_stream(spark, str(landed), "deliveries-*.parquet", wh, files_per_batch=1)
+    same_rows(sm.read_monitor(spark, wh), sm.stream_delivery_monitor(spark, sf001))
