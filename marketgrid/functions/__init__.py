@@ -35,11 +35,6 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def safe_ratio(a: Column, b: Column) -> Column:
-    """a / b, NULL when b is zero or either side is NULL."""
-    return F.try_divide(a, b)
-
-
 def log_ratio(a: Column, b: Column) -> Column:
     """ln(a / b), NULL unless the ratio is positive and finite."""
     r = F.try_divide(a, b)

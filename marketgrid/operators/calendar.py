@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import shared_dir
@@ -62,13 +62,16 @@ class Calendar:
 
     def day_lookup(self, spark: SparkSession) -> DataFrame:
         """Every calendar day from the first to the last session with ``sessions_before``,
-        the number of sessions strictly before that day. A fixed-size table."""
+        the number of sessions strictly before that day. A fixed-size table.
+
+        Each session emits the days since the previous session, all of which have
+        exactly ``idx`` sessions before them.
+        """
         if self.n == 0:
             return spark.createDataFrame([], "day date, sessions_before int")
-        days = spark.range(1).select(F.explode(F.sequence(F.lit(self.first), F.lit(self.last))).alias("day"))
-        marked = days.join(self.broadcast().select(F.col("date").alias("day"), F.lit(1).alias("is_session")), "day", "left")
-        w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-        return marked.select("day", F.coalesce(F.sum("is_session").over(w), F.lit(0)).cast("int").alias("sessions_before"))
+        first_day = F.coalesce(F.date_add(F.col("prev_date"), 1), F.col("date"))
+        return self.sessions.select(F.explode(F.sequence(first_day, F.col("date"))).alias("day"),
+                                    F.col("idx").alias("sessions_before"))
 
 
 def build_calendar(trading_sessions: DataFrame, start: dt.date | None = None, end: dt.date | None = None) -> Calendar:
@@ -99,21 +102,6 @@ def index_dates(df: DataFrame, cal: Calendar, date_col: str = "date") -> DataFra
     return df.join(sessions, date_col, "inner")
 
 
-def session_grid(symbols: DataFrame, cal: Calendar, start_idx: Column | None = None) -> DataFrame:
-    """One row per (symbol, session) of ``cal``: symbols times sessions.
-
-    Each symbol row generates its own session numbers, and dates come from an
-    equi-join with the broadcast calendar, so no cartesian product is planned.
-    ``start_idx`` optionally starts a symbol's grid at a later session.
-    """
-    if cal.n == 0:
-        return symbols.select("symbol", F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("idx")).limit(0)
-    lo = start_idx if start_idx is not None else F.lit(0)
-    hi = F.lit(cal.n - 1)
-    # sequence() counts down when lo > hi, so such symbols get no sessions at all
-    grid = symbols.select("symbol", F.explode(F.when(lo <= hi, F.sequence(lo, hi))).alias("idx"))
-    return grid.join(cal.broadcast().select("idx", "date"), "idx", "inner").select("symbol", "date", "idx")
-
 
 def default_as_of(cal: Calendar) -> dt.date | None:
     """The day after the last session: the exclusive end used when none is given."""

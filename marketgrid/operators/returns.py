@@ -112,9 +112,6 @@ def align_to_calendar(bars: DataFrame, cal: Calendar) -> DataFrame:
     return aligned_grid(bars, cal).select("date", "symbol", *BAR_COLS)
 
 
-def priced_symbols(bars: DataFrame, cal: Calendar, adjusted: bool = True) -> DataFrame:
-    return priced_sessions(bars, cal, adjusted).select("symbol").distinct()
-
 
 def padded_frame(grid: DataFrame) -> DataFrame:
     """Padded returns over a grid with columns symbol, date, idx and price."""

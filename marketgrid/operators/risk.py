@@ -56,9 +56,23 @@ def drop_long_gaps(stats: DataFrame) -> DataFrame:
     return d.select("window_id", "symbol", F.col("n_null_filled").cast("int").alias("null_sessions"))
 
 
-def members_at_window_end(timeline: DataFrame, rw: RollingWindows) -> DataFrame:
-    ends = rw.broadcast().select(F.col("window_end").alias("date"), "window_id", "window_end")
-    return timeline.join(ends, "date").select("universe", "window_id", "window_end", "symbol")
+def members_at_window_end(islands: DataFrame, rw: RollingWindows, offset: int) -> DataFrame:
+    """(universe, window_id, window_end, symbol) for members on each window's last session.
+
+    ``islands`` are merged membership ranges [lo, hi) in session numbers of the
+    full calendar, and ``offset`` is the full number of the first session on or
+    after ``since``. Window k ends at session offset + k*step + T, so each
+    island explodes straight to the window ids it covers; no daily timeline is
+    built.
+    """
+    base = offset + rw.lookback
+    k_lo = F.greatest(F.lit(0), F.ceil((F.col("lo") - base) / F.lit(rw.step))).cast("int")
+    k_hi = F.least(F.lit(rw.n_windows - 1), F.floor((F.col("hi") - 1 - base) / F.lit(rw.step))).cast("int")
+    ids = F.explode(F.when(k_lo <= k_hi, F.sequence(k_lo, k_hi)).otherwise(F.array().cast("array<int>")))
+    m = islands.select("universe", "symbol", ids.alias("window_id"))
+    return m.join(rw.broadcast().select("window_id", "window_end"), "window_id").select(
+        "universe", "window_id", "window_end", "symbol"
+    )
 
 
 def window_coverage(stats: DataFrame, members: DataFrame, rw: RollingWindows, coverage: float = 0.9,
@@ -75,7 +89,7 @@ def window_coverage(stats: DataFrame, members: DataFrame, rw: RollingWindows, co
 
 def _block_vectors(gx: DataFrame, eligible: DataFrame, rw: RollingWindows) -> DataFrame:
     """Per (symbol, block) used by some eligible window: the block's returns as an array."""
-    cand = eligible.select("symbol", F.explode(window_blocks(rw, F.col("window_id"))).alias("block")).distinct()
+    cand = block_candidates(eligible, rw)
     rows = return_sessions(gx, rw).where(F.col("r") >= 1).withColumn("block", block_of(F.col("r"), rw))
     rows = rows.join(cand, ["symbol", "block"], "left_semi")
     vec = rows.groupBy("symbol", "block").agg(
@@ -84,9 +98,14 @@ def _block_vectors(gx: DataFrame, eligible: DataFrame, rw: RollingWindows) -> Da
     return vec.select("symbol", "block", F.transform("v", lambda e: e["x"]).alias("v"))
 
 
-def pair_buckets(vec: DataFrame) -> int:
+def block_candidates(eligible: DataFrame, rw: RollingWindows) -> DataFrame:
+    """Distinct (symbol, block) pairs used by some eligible (universe, window)."""
+    return eligible.select("symbol", F.explode(window_blocks(rw, F.col("window_id"))).alias("block")).distinct()
+
+
+def pair_buckets(eligible: DataFrame, rw: RollingWindows) -> int:
     """Buckets per side so that one task pairs at most ~PAIR_BUCKET_SYMBOLS symbols per side."""
-    largest = vec.groupBy("block").count().agg(F.max("count").alias("m")).first()["m"] or 0
+    largest = block_candidates(eligible, rw).groupBy("block").count().agg(F.max("count").alias("m")).first()["m"] or 0
     return max(1, -(-int(largest) // PAIR_BUCKET_SYMBOLS))
 
 
@@ -113,7 +132,7 @@ def window_covariance(gx: DataFrame, eligible: DataFrame, stats: DataFrame, rw:
     """
     t = float(rw.lookback)
     vec = _block_vectors(gx, eligible, rw)
-    pairs = block_pairs(vec, buckets or pair_buckets(vec))
+    pairs = block_pairs(vec, buckets or pair_buckets(eligible, rw))
     sxy = roll_blocks(pairs, ["a", "b"], ["sxy"], rw)
 
     e1 = eligible.select("universe", "window_id", F.col("symbol").alias("a"))

@@ -67,13 +67,15 @@ class RiskInputs:
             self._stats = risk.window_stats(self.gx, self.rw).checkpoint(eager=True)
         return self._stats
 
-    def timeline(self) -> DataFrame:
-        return uni.universe_timeline(self.spark, tables.membership_intervals(self.spark, self.root), self.full)
+    def members_at_window_end(self) -> DataFrame:
+        intervals = tables.membership_intervals(self.spark, self.root)
+        islands = uni.membership_islands(self.spark, intervals, self.full)
+        return risk.members_at_window_end(islands, self.rw, self.full.n - self.rw.cal.n)
 
     @property
     def eligible(self) -> DataFrame:
         if self._eligible is None:
-            members = risk.members_at_window_end(self.timeline(), self.rw)
+            members = self.members_at_window_end()
             self._eligible = risk.window_coverage(
                 self.stats, members, self.rw, self.params.coverage, self.params.min_symbols
             ).checkpoint(eager=True)

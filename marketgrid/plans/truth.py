@@ -79,6 +79,8 @@ EXPORT_SCHEMA = T.StructType(
 def write_yearly_csv(rows: DataFrame, path: str) -> None:
     """One gzip CSV with a header per (universe, year), rows sorted by symbol then date.
 
+    A rerun replaces only the (universe, year) folders it writes.
+
     A (universe, year) holds one year of sessions for one index's members, so a
     single task per file is bounded by the calendar and the index size.
     """
@@ -87,6 +89,7 @@ def write_yearly_csv(rows: DataFrame, path: str) -> None:
         .sortWithinPartitions("universe", "year", "symbol", "date")
         .select(*EXPORT_COLUMNS, "universe", "year")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("universe", "year")
         .option("header", True)
         .option("compression", "gzip")

@@ -105,7 +105,8 @@ def restart_dates(batch: DataFrame, cal: Calendar, members: DataFrame, stored: D
     """
     last = stored.agg(F.max("date").alias("d")).first()["d"]
     delivered = batch.join(cal.dates(), "date", "left_semi").groupBy("symbol").agg(F.min("date").alias("from_date"))
-    fresh_sessions = members.select("symbol").distinct().withColumn("from_date", F.lit(last + dt.timedelta(days=1)))
+    after_stored = F.lit(last + dt.timedelta(days=1)) if last is not None else F.lit(None).cast("date")
+    fresh_sessions = members.select("symbol").distinct().withColumn("from_date", after_stored)
     added = members.join(stored.select("universe", "symbol").distinct(), ["universe", "symbol"], "left_anti")
     whole = added.select("symbol").distinct().withColumn("from_date", F.lit(None).cast("date"))
     cand = delivered.unionByName(fresh_sessions).unionByName(whole)

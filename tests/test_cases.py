@@ -175,3 +175,28 @@ def test_membership_islands_merge_overlaps_and_touching_rows(spark):
     assert tl.where(F.col("symbol") == "ABC").count() == 5
     assert tl.where(F.col("symbol") == "XYZ").count() == 10
     assert tl.count() == tl.distinct().count()
+
+
+def test_empty_inputs_give_empty_frames_with_schemas(spark):
+    empty_files = spark.createDataFrame([], "file_id bigint, path string, landed_at timestamp, body string")
+    lines = pf.parsed_lines(empty_files, RUN)
+    kept = pred_ops.kept_predictions(lines)
+    assert kept.count() == 0 and kept.columns == list(pred_ops.PREDICTION_COLS)
+    metrics = pred_ops.count_metrics(kept, RUN.date(), RUN)
+    assert metrics.count() == 0 and pred_ops.total_predictions(metrics) == 0
+
+    from marketgrid.operators import truth as tr
+
+    s, days = sessions(spark, 5)
+    cal = build_calendar(s)
+    no_members = spark.createDataFrame([], "universe string, symbol string, start_date date, end_date date")
+    out = tr.backfill_truth(bars(spark, "X", days, [1.0] * 5), cal, no_members, D0, days[-1] + dt.timedelta(days=1))
+    assert out.count() == 0 and out.columns == list(tr.TRUTH_COLS)
+
+
+def test_single_ticker_panel_keeps_its_name(spark):
+    from marketgrid.operators.panels import unpivot_close_panel
+
+    panel = spark.createDataFrame([(dt.datetime(2024, 1, 2), 10.0), (dt.datetime(2024, 1, 3), float("nan"))], "Date timestamp, `BRK-B` double")
+    rows = unpivot_close_panel(panel).orderBy("date").collect()
+    assert [(r["symbol"], r["close"]) for r in rows] == [("BRK-B", 10.0), ("BRK-B", None)]
