@@ -4,7 +4,8 @@ Everything here is joins, grouping and window functions over long rows:
 
 * per (symbol, window) counts and sums come from block sums (see ``windows``);
 * pair sums are dot products of per-(symbol, block) arrays of the block's
-  returns, one self-join per block, then rolled up to windows per pair;
+  returns, from a self-join keyed on (block, bucket of a, bucket of b), then
+  rolled up to windows per pair;
 * shrinkage needs only group sums of the covariance rows and one per-session
   sum of squared demeaned returns.
 
