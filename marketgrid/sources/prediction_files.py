@@ -13,6 +13,7 @@ put tickers into the date column; resolving names per file avoids that.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,3 +99,30 @@ def parsed_lines(files: DataFrame, run_timestamp: dt.datetime | Column) -> DataF
         model.alias("model_name"), version.alias("version"), stamp.alias("run_timestamp"),
         F.col("header"),
     )
+
+
+def landed_files(spark, folder: str) -> DataFrame:
+    """A folder tree of prediction CSV files as rows of (file_id, path, landed_at, body).
+
+    Each file is read whole with the text source; ``path`` starts at the file's
+    ``predictions/`` directory (or is relative to ``folder`` when there is
+    none), ``landed_at`` is its modification time and ``file_id`` a hash of the
+    full path. Spark's file listing skips names starting with ``_`` or ``.``, so
+    such files must be renamed or landed as table rows to be read.
+    """
+    raw = (
+        spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+        .text(folder, wholetext=True)
+        .select("value", "_metadata.file_path", "_metadata.file_modification_time")
+    )
+    # file paths are percent-encoded; a literal '+' must survive the decoding
+    full = F.url_decode(F.regexp_replace(F.col("file_path"), r"\+", "%2B"))
+    bare = F.regexp_replace(full, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "")
+    root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "", folder).rstrip("/") + "/"
+    under_predictions = F.regexp_extract(bare, r"(?:^|/)(predictions/.*)$", 1)
+    under_root = F.regexp_extract(bare, "^/?" + re.escape(root.lstrip("/")) + "(.*)$", 1)
+    path = F.when(under_predictions != "", under_predictions).otherwise(under_root)
+    return raw.select(
+        F.xxhash64(full).alias("file_id"), path.alias("path"), F.col("file_modification_time").alias("landed_at"),
+        F.col("value").alias("body"),
+    )

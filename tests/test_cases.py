@@ -200,3 +200,24 @@ def test_single_ticker_panel_keeps_its_name(spark):
     panel = spark.createDataFrame([(dt.datetime(2024, 1, 2), 10.0), (dt.datetime(2024, 1, 3), float("nan"))], "Date timestamp, `BRK-B` double")
     rows = unpivot_close_panel(panel).orderBy("date").collect()
     assert [(r["symbol"], r["close"]) for r in rows] == [("BRK-B", 10.0), ("BRK-B", None)]
+
+
+def test_csv_file_tree_reads_like_landed_rows(spark, sf001, tmp_path):
+    import pyarrow.parquet as pq
+    import os
+
+    t = pq.read_table(os.path.join(sf001, "prediction_files.parquet")).to_pylist()
+    kept_paths = []
+    for r in t:
+        if any(part.startswith(("_", ".")) for part in r["path"].split("/")):
+            continue  # the file listing skips such names
+        target = tmp_path / r["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(r["body"].encode("utf-8"))
+        kept_paths.append(r["path"])
+    tree = pf.landed_files(spark, str(tmp_path))
+    assert sorted(r["path"] for r in tree.select("path").collect()) == sorted(kept_paths)
+    table = spark.read.parquet(os.path.join(sf001, "prediction_files.parquet")).where(F.col("path").isin(kept_paths))
+    a = pred_ops.kept_predictions(pf.parsed_lines(tree, RUN)).drop("run_timestamp")
+    b = pred_ops.kept_predictions(pf.parsed_lines(table, RUN)).drop("run_timestamp")
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
