@@ -41,11 +41,13 @@ def network_edges(spark: SparkSession, root: str, params: RiskParams = DECLARED)
 
 def network_edges_detoned(spark: SparkSession, root: str, params: RiskParams = DECLARED) -> DataFrame:
     """Minimum spanning tree on de-toned correlations."""
-    return nw.network_edges_detoned(nw.detone_pc1(RiskInputs(spark, root, params).cov))
+    detoned = nw.detone_pc1(RiskInputs(spark, root, params).cov).checkpoint(eager=True)
+    return nw.network_edges_detoned(detoned)
 
 
 def _centrality(ri: RiskInputs):
-    edges = nw.network_edges(ri.cov)
+    # the tree feeds both ends of the degree count and the metrics: build it once
+    edges = nw.network_edges(ri.cov).checkpoint(eager=True)
     return edges, nw.network_centrality(edges, ri.cov)
 
 
@@ -113,7 +115,8 @@ def portfolio_diagnostics(spark: SparkSession, root: str, params: RiskParams = D
     for name in ("hrp", "risk_budget"):
         weights = weights.unionByName(opt[name].select("universe", "window_id", F.lit(name).alias("portfolio"), "symbol", "weight"))
     d, t = run_stamps(ri, run_date, run_timestamp)
-    return al.portfolio_diagnostics(weights, shrunk, ri.rw.public(), d, t)
+    # the weights feed both ends of w'Vw and the holdings: materialise them once
+    return al.portfolio_diagnostics(weights.checkpoint(eager=True), shrunk, ri.rw.public(), d, t)
 
 
 def _padded(ri: RiskInputs) -> DataFrame:
@@ -124,7 +127,7 @@ def portfolio_backtest(spark: SparkSession, root: str, params: RiskParams = DECL
     """Daily returns and levels of the central and peripheral portfolios."""
     ri = RiskInputs(spark, root, params)
     ri.materialize()
-    cp = nw.central_peripheral(_centrality(ri)[1], ri.rw.public(), params.k)
+    cp = nw.central_peripheral(_centrality(ri)[1], ri.rw.public(), params.k).checkpoint(eager=True)
     return bt.backtest(cp, _padded(ri), ri.full)
 
 
@@ -136,7 +139,7 @@ def optimized_portfolio_backtest(spark: SparkSession, root: str, params: RiskPar
     for name, w in opt.items():
         part = _with_window(w, ri, name)
         weights = part if weights is None else weights.unionByName(part)
-    return bt.backtest(weights, _padded(ri), ri.full)
+    return bt.backtest(weights.checkpoint(eager=True), _padded(ri), ri.full)
 
 
 def equal_weight_benchmark(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +172,7 @@ def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: Ris
     ri.materialize()
     edges, cent = _centrality(ri)
     windows = ri.rw.public()
-    cp = nw.central_peripheral(cent, windows, params.k)
+    cp = nw.central_peripheral(cent, windows, params.k).checkpoint(eager=True)
     done_path = wh.table("network_portfolios")
     done = None
     if sinks.stored_exists(spark, done_path):
@@ -185,6 +188,7 @@ def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: Ris
     weights = cp.select("universe", "window_id", "portfolio", "symbol", "weight").unionByName(
         hrp.select("universe", "window_id", F.lit("hrp").alias("portfolio"), "symbol", "weight")
     ).unionByName(rb.select("universe", "window_id", F.lit("risk_budget").alias("portfolio"), "symbol", "weight"))
+    weights = weights.checkpoint(eager=True)
     metrics = nw.summary_metrics(ri.eligible, ri.cov, edges, cent, windows, d, t).unionByName(
         al.portfolio_diagnostics(weights, shrunk, windows, d, t)
     )
