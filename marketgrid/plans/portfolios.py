@@ -157,7 +157,8 @@ def overlap_aligned_comparison(spark: SparkSession, root: str, benchmark: str =
     b = common.bars(spark, root, full)
     bench = equal_weight_benchmark(spark, root).select(F.col("universe").alias("series"), "date", F.col("level").alias("value"))
     tick = b.where(F.col("symbol") == F.lit(benchmark)).select(F.lit(benchmark).alias("series"), "date", F.col("adj_close").alias("value"))
-    return bt.overlap_aligned(bench.unionByName(tick))
+    # the series are read by the common-date count and by the rebasing: build them once
+    return bt.overlap_aligned(bench.unionByName(tick).checkpoint(eager=True))
 
 
 def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: RiskParams = DECLARED,
