@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def local_roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Smallest linked node of each of the nodes 0 to ``n`` - 1, for links that fit in one task."""
+    parent = list(range(n))
+    for i, j in zip(a.tolist(), b.tolist(), strict=True):
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        while parent[j] != j:
+            parent[j] = j = parent[parent[j]]
+        parent[max(i, j)] = min(i, j)
+    for i in range(n):
+        parent[i] = parent[parent[i]]
+    return np.array(parent, np.int64)
+
+
 def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     """Smallest reachable node of every node in ``links`` (a, b), as rows (node, component).
 

@@ -16,6 +16,7 @@ is exact and works in three steps:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -25,13 +26,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.llm import text_blocks as tb
-from marketgrid.llm.components import connected_components
+from marketgrid.llm.components import connected_components, local_roots
 
 WORDS = 5
 PERCENT = 80
-TREE_DOCS = 250  # documents in one prefix tree
+TREE_DOCS = 1000  # documents in one prefix tree
 COMMON_DOCS = 8  # documents of a large group that all its trees hold, about
-PART_KEYS = 2_000_000  # slice keys that one task compares
+PART_GRAMS = 3_000_000  # n-grams of a level whose keys one task compares, about
+SLICE_DOCS = 2000  # documents whose keys are held at once
 _INDEX_BITS = 24  # low bits of a packed key: which document of its row it belongs to
 
 
@@ -82,10 +84,10 @@ def slice_keys(grams: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[int,
 
 
 def _spread_keys(parts: int, words: int, percent: int):
-    """For each batch of documents and each part of the key space, one row of packed keys; copies within a batch give one set of keys."""
+    """For each slice of documents, level and part of the key space, one row of packed keys; copies within a slice give one set of keys."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(at, SLICE_DOCS) for b in batches for at in range(0, len(b), SLICE_DOCS)):
             docs = batch.column(0).to_numpy(zero_copy_only=False)
             first_of: dict[bytes, int] = {}
             keys, owner, nodes, copies = [], [], [], []
@@ -103,9 +105,9 @@ def _spread_keys(parts: int, words: int, percent: int):
             if not keys:
                 continue
             key, who, node = np.concatenate(keys), np.concatenate(owner), np.array(nodes, "<i8")
-            part = (key % np.uint64(parts)).astype(np.int64)
+            part = (key % np.uint64(parts)).astype(np.int64) + node[who, 1] * parts
             order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(parts + 1))
+            ends = np.searchsorted(part[order], np.arange(part.max() + 2))
             out = []
             for p in np.flatnonzero(np.diff(ends)):
                 at = order[ends[p] : ends[p + 1]]
@@ -119,25 +121,26 @@ def _spread_keys(parts: int, words: int, percent: int):
 
 
 def _shared_keys(table: pa.Table) -> pa.Table:
-    """Links of a part: each document with the smallest one that has the same key, by level; copies have no level."""
+    """Links of a part: each document with the smallest one that its keys lead to, by level; copies have no level."""
     nodes, keys, copies = [], [], []
     for own, packed, pairs in zip(*(table.column(c).to_pylist() for c in ("nodes", "keys", "copies"))):
         packed = np.frombuffer(packed, np.uint64)
-        nodes.append(np.frombuffer(own, "<i8").reshape(-1, 2)[(packed & np.uint64((1 << _INDEX_BITS) - 1)).astype(np.int64)])
+        nodes.append(np.frombuffer(own, "<i8").reshape(-1, 2)[(packed & np.uint64((1 << _INDEX_BITS) - 1)).astype(np.int32)])
         keys.append(packed >> np.uint64(_INDEX_BITS))
         copies.append(np.frombuffer(pairs, "<i8").reshape(-1, 2))
     key, node, copies = np.concatenate(keys), np.concatenate(nodes), np.concatenate(copies)
     often, _ = tb.repeated(key)
-    key, doc, level = key[often], node[often, 0], node[often, 1]
-    order = np.lexsort((doc, level, key))
-    key, doc, level = key[order], doc[order], level[order]
-    starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (level[1:] != level[:-1]))) if len(key) else np.zeros(0, int)
-    low = np.repeat(doc[starts], np.diff(np.append(starts, len(key))))
-    links = np.unique(np.stack([doc, low, level], axis=1)[doc != low], axis=0)
+    key, node = key[often], node[often]
+    known, at = np.unique(node[:, ::-1], axis=0, return_inverse=True)  # by level, then document
+    order = np.lexsort((at, key))
+    key, at = key[order], at[order]
+    same = (key[1:] == key[:-1]) & (known[at[1:], 0] == known[at[:-1], 0])
+    root = local_roots(len(known), at[:-1][same], at[1:][same])
+    linked = np.flatnonzero(root != np.arange(len(known)))
     return pa.table({
-        "a": np.concatenate([links[:, 0], copies[:, 0]]),
-        "b": np.concatenate([links[:, 1], copies[:, 1]]),
-        "level": pa.array(np.concatenate([links[:, 2], np.full(len(copies), -1)]), pa.int64()),
+        "a": np.concatenate([known[linked, 1], copies[:, 0]]),
+        "b": np.concatenate([known[root[linked], 1], copies[:, 1]]),
+        "level": np.concatenate([known[linked, 0], np.full(len(copies), -1)]),
     })
 
 
@@ -189,14 +192,16 @@ def tree_links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int
 
 
 def _tree(words: int, percent: int):
-    def linked(table: pa.Table) -> pa.Table:
+    def joined(table: pa.Table) -> pa.Table:
         docs = table.column("doc").to_numpy()
-        _, once = np.unique(docs, return_index=True)
+        docs, once = np.unique(docs, return_index=True)
         sets = list(gram_sets(table.column("text").combine_chunks().take(pa.array(once)), words))
         links = np.array(tree_links(sets, percent), np.int64).reshape(-1, 2)
-        return pa.table({"a": docs[once][links[:, 0]], "b": docs[once][links[:, 1]]})
+        root = local_roots(len(docs), links[:, 0], links[:, 1])
+        linked = np.flatnonzero(root != np.arange(len(docs)))
+        return pa.table({"a": docs[linked], "b": docs[root[linked]]})
 
-    return linked
+    return joined
 
 
 def similar_components(docs: DataFrame, doc: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -214,8 +219,9 @@ def similar_components(docs: DataFrame, doc: str = "doc_id", text: str = "text",
             yield pa.array([len(grams) for grams in gram_sets(column, words)], pa.int64())
 
     sizes = docs.select("doc", set_size("text").alias("n_shingles")).checkpoint()
-    total = sizes.agg(F.sum("n_shingles")).first()[0] or 0
-    parts = 1 + total // PART_KEYS
+    level = F.floor(F.log(F.col("n_shingles")) / math.log(100 / percent))
+    largest = sizes.where("n_shingles > 0").groupBy(level).agg(F.sum("n_shingles").alias("n")).agg(F.max("n")).first()[0] or 0
+    parts = 1 + largest // PART_GRAMS
     keys = docs.mapInArrow(_spread_keys(parts, words, percent), "part int, nodes binary, keys binary, copies binary")
     found = keys.groupBy("part").applyInArrow(_shared_keys, "a bigint, b bigint, level bigint").distinct().checkpoint()
 
