@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 MIN_SITES = 10
 SKETCH_BITS = 10
 ERRORS = 4  # standard errors around the threshold within which lines are counted exactly
+MAX_BROADCAST_LINES = 500_000
 TO_SHARE = 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
@@ -22,6 +23,11 @@ def line_hash(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _sized(lines: DataFrame) -> DataFrame:
+    """A table of few lines is broadcast, so that the documents with a very common line stay where they are."""
+    return F.broadcast(lines) if lines.count() <= MAX_BROADCAST_LINES else lines
+
+
 def spread_lines(docs: DataFrame, site: str = "source", text: str = "text", doc: str = "doc_id", min_sites: int = MIN_SITES) -> DataFrame:
     """Lines found on at least ``min_sites`` sites: ``line``, ``n_sites`` (estimated, or exact near the threshold) and ``first_doc``.
 
@@ -37,7 +43,7 @@ def spread_lines(docs: DataFrame, site: str = "source", text: str = "text", doc:
         .checkpoint()
     )
     near = estimated.where(F.col("n_sites") < min_sites + margin)
-    exact = lines.join(near.select("line"), "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("*").alias("exact"))
+    exact = lines.join(_sized(near.select("line")), "line", "left_semi").groupBy("line", "site").agg(F.lit(1).alias("one")).groupBy("line").agg(F.count("*").alias("exact"))
     return (
         estimated.join(exact, "line", "left")
         .select("line", F.coalesce("exact", "n_sites").alias("n_sites"), "first_doc")
@@ -57,7 +63,7 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", text: str = "text"
     spread = spread_lines(docs, site, text, doc, min_sites).checkpoint()
     hashes = F.array_distinct(F.transform(F.split(text, "\n"), line_hash))
     held = docs.select(F.col(doc).alias("_doc"), F.explode(hashes).alias("line")).where("line IS NOT NULL AND _doc IS NOT NULL")
-    gone = held.join(spread, "line").where("_doc != first_doc").groupBy("_doc").agg(F.collect_set("line").alias("_gone"))
+    gone = held.join(_sized(spread), "line").where("_doc != first_doc").groupBy("_doc").agg(F.collect_set("line").alias("_gone"))
     left = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_gone", line_hash(line)), F.lit(False)))
     names = [docs[c] for c in docs.columns]
     return docs.join(gone, docs[doc] == gone["_doc"], "left").select(
