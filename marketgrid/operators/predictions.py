@@ -14,20 +14,31 @@ PREDICTION_COLS = ("date", "universe", "symbol", "pred_log_ret", "model_name", "
 
 
 class MissingColumnError(ValueError):
-    """A prediction file has no date or no symbol column."""
+    """Prediction files have no date or no symbol column; ``files`` lists all of them."""
+
+    def __init__(self, message: str, files: DataFrame):
+        super().__init__(message)
+        self.files = files
 
 
 def check_required_columns(files: DataFrame, limit: int = 10) -> None:
-    """Fail naming the files that lack a date or a symbol column.
+    """Fail if files lack a date or a symbol column.
 
-    Only the offending paths (at most ``limit``) reach the driver.
+    The error's ``files`` table holds every such file; its message names the first ``limit``.
     """
-    h = file_headers(files)
-    bad = h.where(F.col("date_pos").isNull() | F.col("symbol_pos").isNull()).select("file_id", "path")
-    rows = bad.limit(limit).collect()
+    fail_on(incomplete_files(files), limit)
+
+
+def incomplete_files(files: DataFrame) -> DataFrame:
+    """Files without a date or without a symbol column."""
+    return file_headers(files).where(F.col("date_pos").isNull() | F.col("symbol_pos").isNull()).select("file_id", "path")
+
+
+def fail_on(bad: DataFrame, limit: int = 10) -> None:
+    rows = bad.orderBy("path", "file_id").limit(limit).collect()
     if rows:
         names = ", ".join(f"{r['path']} (file_id {r['file_id']})" for r in rows)
-        raise MissingColumnError(f"prediction files without a date or symbol column: {names}")
+        raise MissingColumnError(f"{bad.count()} prediction files without a date or symbol column, first {names}", bad)
 
 
 def _has_symbol(c: Column) -> Column:

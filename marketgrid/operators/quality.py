@@ -68,9 +68,9 @@ def restatement_audit(price_bars: DataFrame, cal: Calendar) -> DataFrame:
     pair = F.when(F.col("adj_close").isNotNull(), F.struct("close", "adj_close"))
     agg = rows.groupBy("symbol", "date").agg(
         F.countDistinct(pair).alias("n_versions"),
-        F.min_by("adj_close", F.struct("fetched_at", "batch_id")).alias("first_adj_close"),
+        F.min_by("adj_close", F.struct("fetched_at", -F.col("batch_id"))).alias("first_adj_close"),
         F.max_by("adj_close", F.struct("fetched_at", "batch_id")).alias("last_adj_close"),
-        (F.countDistinct("close") > 1).alias("close_changed"),
+        (F.min("close") < F.max("close")).alias("close_changed"),
     )
     return agg.where(F.col("n_versions") > 1)
 

@@ -82,7 +82,11 @@ def refreshed_truth(bars: DataFrame, full: Calendar, intervals: DataFrame, start
     """
     members = current_members(intervals, full, as_of)
     last = stored.groupBy("universe", "symbol").agg(F.max("date").alias("last_date"))
-    restart = last.groupBy("symbol").agg(F.date_add(F.min("last_date"), 1).alias("from_date"))
+    # a pair without stored rows needs its symbol's whole history, also if another universe has it
+    pairs = members.join(last, ["universe", "symbol"], "left")
+    restart = pairs.groupBy("symbol").agg(
+        F.when(F.count("last_date") == F.count("*"), F.date_add(F.min("last_date"), 1)).alias("from_date")
+    )
     rows = truth_from(bars, full, members, start, as_of, restart)
     rows = rows.join(last, ["universe", "symbol"], "left").where(F.col("last_date").isNull() | (F.col("date") > F.col("last_date")))
     return rows.select(*TRUTH_COLS)

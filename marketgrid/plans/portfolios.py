@@ -165,22 +165,20 @@ def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: Ris
                 run_date=None, run_timestamp=None) -> None:
     """The declared end-to-end run, resumable per (universe, window).
 
-    Windows whose portfolios are already stored are skipped; edges, weights and
-    metrics of the others are appended, portfolios last, so a window counts as
-    finished only when all its outputs exist.
+    Edges, metrics and portfolios are each appended only for windows that their table
+    does not hold yet, so a run stopped between two writes resumes without repeating rows.
     """
     ri = RiskInputs(spark, root, params)
     ri.materialize()
     edges, cent = _centrality(ri)
     windows = ri.rw.public()
     cp = nw.central_peripheral(cent, windows, params.k).checkpoint(eager=True)
-    done_path = wh.table("network_portfolios")
-    done = None
-    if sinks.stored_exists(spark, done_path):
-        done = spark.read.parquet(done_path).select("universe", "window_id").distinct()
 
-    def keep(df: DataFrame) -> DataFrame:
-        return df if done is None else df.join(done, ["universe", "window_id"], "left_anti")
+    def missing(df: DataFrame, table: str, window: str = "window_id") -> DataFrame:
+        if not sinks.stored_exists(spark, wh.table(table)):
+            return df
+        stored = spark.read.parquet(wh.table(table)).select("universe", window).distinct()
+        return df.join(stored, ["universe", window], "left_anti")
 
     d, t = run_stamps(ri, run_date, run_timestamp)
     shrunk = ri.shrunk().checkpoint(eager=True)
@@ -193,13 +191,11 @@ def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: Ris
     metrics = nw.summary_metrics(ri.eligible, ri.cov, edges, cent, windows, d, t).unionByName(
         al.portfolio_diagnostics(weights, shrunk, windows, d, t)
     )
-    keep(edges).write.mode("append").partitionBy("universe").parquet(wh.table("network_edges"))
-    done_windows = cp.select("universe", "window_id").distinct()
-    keep(metrics.join(windows.select(F.date_format("window_end", "yyyy-MM-dd").alias("window"), "window_id"), "window")
-         .join(done_windows, ["universe", "window_id"], "left_semi")).drop("window_id").write.mode("append").parquet(
-        wh.table("metrics_history")
-    )
-    keep(cp).write.mode("append").partitionBy("universe").parquet(done_path)
+    missing(edges, "network_edges").write.mode("append").partitionBy("universe").parquet(wh.table("network_edges"))
+    ends = cp.select("universe", F.date_format("window_end", "yyyy-MM-dd").alias("window")).distinct()
+    new_metrics = missing(metrics.join(ends, ["universe", "window"], "left_semi"), "metrics_history", "window")
+    sinks.append(new_metrics, wh.table("metrics_history"), tables.METRICS_HISTORY, "run_date")
+    missing(cp, "network_portfolios").write.mode("append").partitionBy("universe").parquet(wh.table("network_portfolios"))
 
 
 def network_portfolio_run(spark: SparkSession, root: str, params: RiskParams = DECLARED) -> DataFrame:

@@ -23,13 +23,14 @@ def ingest(spark: SparkSession, deliveries: DataFrame, cal: Calendar, wh: sinks.
     changes nothing, and a rerun rewrites the same rows.
     """
     path = wh.table("clean_bars")
-    sinks.append(
+    sinks.insert_missing(
+        spark,
         bar_ops.off_calendar(deliveries, cal).select(
             "batch_id", "fetched_at", "date", "symbol", *bar_ops.BAR_COLS
         ),
         wh.table("quarantine_price_bars"),
         deliveries.select("batch_id", "fetched_at", "date", "symbol", *bar_ops.BAR_COLS).schema,
-        "date",
+        ["batch_id", "date", "symbol"],
     )
     new = bar_ops.clean_bars(deliveries, cal)
     if sinks.stored_exists(spark, path):

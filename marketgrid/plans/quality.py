@@ -85,7 +85,7 @@ FROM rawstats r LEFT JOIN span s USING (symbol) LEFT JOIN zeros z USING (symbol)
 RESTATEMENT_AUDIT_SQL = rs.BASE + """,
 r AS (SELECT * FROM raw WHERE close IS NOT NULL),
 v AS (SELECT symbol, date, count(DISTINCT (close, adj_close)) FILTER (WHERE adj_close IS NOT NULL) AS n_versions,
-    arg_min(adj_close, (fetched_at, batch_id)) AS first_adj_close, arg_max(adj_close, (fetched_at, batch_id)) AS last_adj_close,
+    arg_min(adj_close, (fetched_at, -batch_id)) AS first_adj_close, arg_max(adj_close, (fetched_at, batch_id)) AS last_adj_close,
     count(DISTINCT close) > 1 AS close_changed
   FROM r GROUP BY symbol, date)
 SELECT * FROM v WHERE n_versions > 1"""

@@ -30,7 +30,8 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType, partition_
     full = T.StructType(list(schema.fields) + [T.StructField(c, T.IntegerType()) for c in partition_cols])
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        _only_if_absent(e)
         df = spark.createDataFrame([], full)
     return df.select(*schema.fieldNames())
 
@@ -39,10 +40,17 @@ def stored_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as e:
+        _only_if_absent(e)
         return False
 
 
+def _only_if_absent(error: AnalysisException) -> None:
+    """Raise any error but those of a missing or an empty folder, which mean that nothing is stored yet."""
+    if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        raise error
+
+
 def insert_missing(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, keys, date_col: str = "date") -> None:
     """Append the rows of ``df`` whose key is not stored yet; returns nothing new twice.
 
@@ -104,16 +112,11 @@ class Warehouse:
         return cls(fresh_dir(spark, name))
 
 
-# Partition column of each warehouse table (a year derived from its date).
-TABLE_DATES = {"clean_bars": "date", "truth": "date", "universe_membership": "date", "predictions": "date",
-               "metrics_history": "run_date"}
-
-
 def create_tables(spark: SparkSession, wh: Warehouse, database: str | None = None) -> list[str]:
     """Register the warehouse tables in the catalog if absent, Parquet, partitioned by year.
 
     ``run_timestamp`` columns default to the insert time, so SQL inserts may omit
-    them. Returns the table names.
+    them. Calling it again after jobs have written shows their new years too. Returns the table names.
     """
     from .sources.tables import WAREHOUSE
 
@@ -131,5 +134,7 @@ def create_tables(spark: SparkSession, wh: Warehouse, database: str | None = Non
             f"CREATE TABLE IF NOT EXISTS {qualified} ({', '.join(cols)}) USING parquet PARTITIONED BY (year) "
             f"LOCATION '{wh.table(name)}'"
         )
+        if stored_exists(spark, wh.table(name)):
+            spark.sql(f"MSCK REPAIR TABLE {qualified}")
         names.append(qualified)
     return names

@@ -36,6 +36,13 @@ def delivery_stream(spark: SparkSession, folder: str, pattern: str, files_per_ba
     return reader.parquet(folder)
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
+    """Folder and file pattern of a landed table, be it one file or a folder of part files."""
+    files = spark.read.parquet(f"{root}/{name}.parquet").inputFiles()
+    alone = len(files) == 1 and files[0].endswith(f"/{name}.parquet")
+    return (root, f"{name}.parquet") if alone else (f"{root}/{name}.parquet", "*.parquet")
+
+
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     """Process everything available now, batch by batch, and stop."""
     q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -170,7 +177,7 @@ def run_truth_stream(spark: SparkSession, folder: str, pattern: str, cal: Calend
 def stream_price_deliveries(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Clean bars kept current from the delivery stream, read back at the end."""
     wh = sinks.Warehouse.fresh(spark, "stream-bars")
-    run_price_stream(spark, root, "price_bars.parquet", common.calendar(spark, root), wh, files_per_batch)
+    run_price_stream(spark, *table_files(spark, root, "price_bars"), common.calendar(spark, root), wh, files_per_batch)
     return sinks.read_stored(spark, wh.table("clean_bars"), tables.CLEAN_BARS)
 
 
@@ -178,7 +185,7 @@ def stream_truth_refresh(spark: SparkSession, root: str, files_per_batch: int |
     """Truth kept equal to the full backfill of the deliveries seen so far, read back at the end."""
     wh = sinks.Warehouse.fresh(spark, "stream-truth")
     cal = common.calendar(spark, root)
-    run_truth_stream(spark, root, "price_bars.parquet", cal, tables.membership_intervals(spark, root), wh, files_per_batch)
+    run_truth_stream(spark, *table_files(spark, root, "price_bars"), cal, tables.membership_intervals(spark, root), wh, files_per_batch)
     return sinks.read_stored(spark, wh.table("truth"), tables.TRUTH)
 
 

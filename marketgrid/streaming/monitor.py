@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import sinks
 from ..functions import nan_to_null, utc_date
-from .deliveries import delivery_stream, run_stream
+from .deliveries import delivery_stream, run_stream, table_files
 
 
 def _partials(batch: DataFrame):
@@ -64,7 +64,7 @@ def read_monitor(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
 def stream_delivery_monitor(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Feed statistics per UTC fetch day over the whole delivery stream."""
     wh = sinks.Warehouse.fresh(spark, "stream-monitor")
-    run_monitor_stream(spark, root, "price_bars.parquet", wh, files_per_batch)
+    run_monitor_stream(spark, *table_files(spark, root, "price_bars"), wh, files_per_batch)
     return read_monitor(spark, wh)
 
 

@@ -8,6 +8,9 @@ parse is a narrow, per-row expression, so it runs on the stream itself:
 * a stateful streaming aggregate keeps the count per universe; its state lives
   in the checkpoint, so a restart resumes without counting a file twice.
 
+Files without a date or symbol column are recorded in a table of their own, and the run
+fails naming them once the others are ingested.
+
 A file without run_timestamp column gets its landing time as run time.
 """
 
@@ -20,7 +23,7 @@ from .. import sinks
 from ..operators import predictions as ops
 from ..sources import prediction_files as pf
 from ..plans import reference_sql as rs
-from .deliveries import delivery_stream
+from .deliveries import delivery_stream, table_files
 
 
 def run_prediction_stream(spark: SparkSession, folder: str, pattern: str, wh: sinks.Warehouse,
@@ -36,6 +39,11 @@ def run_prediction_stream(spark: SparkSession, folder: str, pattern: str, wh: si
         .option("checkpointLocation", wh.table("_checkpoints/quarantine"))
         .trigger(availableNow=True).start(wh.table("quarantine_prediction_lines")),
     ]
+    incomplete = wh.table("incomplete_prediction_files")
+    queries.append(
+        ops.incomplete_files(files).writeStream.format("parquet").option("checkpointLocation", wh.table("_checkpoints/incomplete"))
+        .trigger(availableNow=True).start(incomplete)
+    )
     counts = kept.groupBy("universe").agg(F.count("*").alias("pred_count"))
 
     def publish(batch: DataFrame, epoch: int) -> None:
@@ -47,6 +55,7 @@ def run_prediction_stream(spark: SparkSession, folder: str, pattern: str, wh: si
     )
     for q in queries:
         q.awaitTermination()
+    ops.fail_on(spark.read.schema("file_id long, path string").parquet(incomplete))
 
 
 def read_counts(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
@@ -56,7 +65,7 @@ def read_counts(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
 def stream_prediction_counts(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
     """Running prediction counts per universe after the whole stream, read back."""
     wh = sinks.Warehouse.fresh(spark, "stream-predictions")
-    run_prediction_stream(spark, root, "prediction_files.parquet", wh, files_per_batch)
+    run_prediction_stream(spark, *table_files(spark, root, "prediction_files"), wh, files_per_batch)
     return read_counts(spark, wh)
 
 
