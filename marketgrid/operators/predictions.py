@@ -176,3 +176,21 @@ def run_stamps(files: DataFrame) -> tuple[dt.date, dt.datetime]:
     row = files.agg(F.max("landed_at").alias("t"), fx.utc_date(F.max("landed_at")).alias("d")).first()
     t = row["t"] or dt.datetime(1970, 1, 1)
     return row["d"] or t.date(), t
+
+
+def ranking_backtest(latest: DataFrame, truth: DataFrame, buckets: int = 5) -> DataFrame:
+    """Daily mean return and compounded level of groups of symbols, bucket 1 with the highest predictions.
+
+    Each model's matched symbols of a day and universe are ranked and cut into ``buckets`` groups,
+    whose sizes differ by one at most. Days with fewer symbols than groups give no rows.
+    """
+    model = ["universe", "model_name", "version"]
+    real = truth.where(F.col("arith_ret").isNotNull()).select("date", "universe", "symbol", "arith_ret")
+    matched = latest.select("date", *model, "symbol", "pred_log_ret").join(real, ["date", "universe", "symbol"])
+    day = Window.partitionBy("date", *model)
+    rank = F.row_number().over(day.orderBy(F.col("pred_log_ret").desc(), "symbol"))
+    ranked = matched.select("*", rank.alias("rank"), F.count("*").over(day).alias("n")).where(F.col("n") >= buckets)
+    bucket = (F.floor(F.lit(buckets) * (F.col("rank") - 1) / F.col("n")) + 1).cast("int")
+    daily = ranked.groupBy("date", *model, bucket.alias("bucket")).agg(F.count("*").alias("n_symbols"), F.avg("arith_ret").alias("ret"))
+    so_far = Window.partitionBy(*model, "bucket").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("level", F.product(1 + F.col("ret")).over(so_far))

@@ -151,6 +151,20 @@ def equal_weight_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return bt.equal_weight_benchmark(pit)
 
 
+def portfolio_performance_report(spark: SparkSession, root: str, params: RiskParams = DECLARED, cap: float = DEFAULT_CAP) -> DataFrame:
+    """Every network and optimised portfolio beside its universe's equal-weight benchmark."""
+    ri = RiskInputs(spark, root, params)
+    ri.materialize()
+    weights = nw.central_peripheral(_centrality(ri)[1], ri.rw.public(), params.k)
+    _, optimized = _optimized(ri, cap)
+    for name, w in optimized.items():
+        weights = weights.unionByName(_with_window(w, ri, name))
+    held = bt.backtest(weights.checkpoint(eager=True), _padded(ri), ri.full).select("universe", "portfolio", "date", "ret")
+    bench = equal_weight_benchmark(spark, root).select("universe", F.lit("benchmark").alias("portfolio"), "date", F.col("avg_ret").alias("ret"))
+    # central, peripheral, the optimised ones and the benchmark
+    return bt.performance_report(held.unionByName(bench), n_series=len(optimized) + 3)
+
+
 def overlap_aligned_comparison(spark: SparkSession, root: str, benchmark: str = BENCHMARK) -> DataFrame:
     """Universe benchmarks and the benchmark ticker rebased on their common dates."""
     full = common.calendar(spark, root)

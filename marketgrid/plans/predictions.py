@@ -117,6 +117,14 @@ def duplicate_prediction_files(spark: SparkSession, root: str) -> DataFrame:
     return ops.duplicate_files(tables.prediction_files(spark, root))
 
 
+def prediction_ranking_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Returns and levels of five groups of constituents per model, from highest to lowest prediction."""
+    full = common.calendar(spark, root)
+    b = common.bars(spark, root, full)
+    truth = tr.point_in_time_truth(spark, b, full, tables.membership_intervals(spark, root), common.HISTORY_START, default_as_of(full))
+    return ops.ranking_backtest(ops.latest_runs(predictions(spark, root)), truth)
+
+
 # Reference SQL (DuckDB) for the jobs above.
 
 INGEST_PREDICTION_FILES_SQL = rs.BASE + rs.PREDICTION_LINES + "\nSELECT * FROM preds"
@@ -160,3 +168,14 @@ FROM k WHERE NOT EXISTS (SELECT 1 FROM clean_bars b WHERE b.date = k.date AND b.
 DUPLICATE_PREDICTION_FILES_SQL = """
 SELECT file_id, min(file_id) OVER (PARTITION BY body) AS group_first, count(*) OVER (PARTITION BY body) AS n_copies
 FROM prediction_files QUALIFY count(*) OVER (PARTITION BY body) >= 2"""
+
+PREDICTION_RANKING_BACKTEST_SQL = rs.BASE + rs.TIMELINE + rs.padded("p", rs.HISTORY_START, rs.DEFAULT_AS_OF, "SELECT symbol FROM timeline") + rs.PREDICTION_LINES + """,
+matched AS (SELECT l.date, l.universe, l.model_name, l.version, l.symbol, l.pred_log_ret, w.arith_ret
+  FROM latest l JOIN timeline t ON t.date = l.date AND t.universe = l.universe AND t.symbol = l.symbol
+  JOIN p_w w ON w.date = l.date AND w.symbol = l.symbol WHERE w.arith_ret IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY date, universe, model_name, version ORDER BY pred_log_ret DESC, symbol) AS k,
+  count(*) OVER (PARTITION BY date, universe, model_name, version) AS n FROM matched),
+daily AS (SELECT date, universe, model_name, version, CAST(5 * (k - 1) // n + 1 AS INTEGER) AS bucket, count(*) AS n_symbols, avg(arith_ret) AS ret
+  FROM ranked WHERE n >= 5 GROUP BY ALL)
+SELECT *, product(1 + ret) OVER (PARTITION BY universe, model_name, version, bucket ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS level
+FROM daily"""
