@@ -196,3 +196,76 @@ def summary_metrics(eligible: DataFrame, cov: DataFrame, edges: DataFrame, centr
         F.lit(run_date).cast("date").alias("run_date"), "universe", "metric", "value",
         F.date_format("window_end", "yyyy-MM-dd").alias("window"), F.lit(run_timestamp).cast("timestamp").alias("run_timestamp"),
     )
+
+
+def cut_tree(edges: list[tuple[str, str]], clusters: int, min_size: int) -> dict[str, str]:
+    """Cluster of every symbol, named after its first one, once edges are removed in the given order.
+
+    An edge goes while there are fewer than ``clusters`` clusters and both parts keep ``min_size`` symbols.
+    """
+    near: dict[str, set[str]] = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+
+    def part(start: str) -> set[str]:
+        seen, todo = {start}, [start]
+        while todo:
+            new = near[todo.pop()] - seen
+            seen |= new
+            todo += new
+        return seen
+
+    n = 1
+    for a, b in edges:
+        if n >= clusters:
+            break
+        near[a].remove(b)
+        near[b].remove(a)
+        if min(len(part(a)), len(part(b))) >= min_size:
+            n += 1
+        else:
+            near[a].add(b)
+            near[b].add(a)
+    names: dict[str, str] = {}
+    for s in sorted(near):
+        if s not in names:
+            names |= dict.fromkeys(part(s), s)
+    return names
+
+
+def adjusted_rand(first: list, second: list) -> float | None:
+    """Agreement of two groupings of the same items beyond chance; None where it is undefined."""
+    def pairs(values) -> float:
+        n = pd.Series(values, dtype=object).value_counts().to_numpy(dtype=float)
+        return float((n * (n - 1) / 2).sum())
+
+    total = len(first) * (len(first) - 1) / 2
+    if not total:
+        return None
+    a, b, both = pairs(first), pairs(second), pairs(list(zip(first, second)))
+    room = (a + b) / 2 - a * b / total
+    return (both - a * b / total) / room if room else None
+
+
+def sector_clusters(edges: DataFrame, sectors: DataFrame, min_size: int = 3) -> DataFrame:
+    """Clusters of each spanning tree, as many as its symbols have sectors, and how well the two agree.
+
+    ``sectors`` has one row per symbol (symbol, sector). The longest edges are cut first.
+    """
+    def clustered(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["distance", "a", "b"], ascending=False)
+        sector = dict(zip(pdf["a"], pdf["sector_a"])) | dict(zip(pdf["b"], pdf["sector_b"]))
+        sector = {s: x for s, x in sector.items() if isinstance(x, str)}
+        cluster = cut_tree(list(zip(pdf["a"], pdf["b"])), len(set(sector.values())), min_size)
+        score = adjusted_rand([cluster[s] for s in sector], list(sector.values()))
+        return pd.DataFrame({
+            "universe": pdf["universe"].iloc[0], "window_id": int(pdf["window_id"].iloc[0]), "symbol": list(cluster),
+            "cluster": list(cluster.values()), "sector": [sector.get(s) for s in cluster], "adjusted_rand": pd.Series([score] * len(cluster), dtype=object),
+        })
+
+    rows = edges.select(*GROUP, "a", "b", "distance")
+    for end in ("a", "b"):
+        rows = rows.join(sectors.select(F.col("symbol").alias(end), F.col("sector").alias(f"sector_{end}")), end, "left")
+    schema = "universe string, window_id int, symbol string, cluster string, sector string, adjusted_rand double"
+    return rows.groupBy(*GROUP).applyInPandas(clustered, schema)

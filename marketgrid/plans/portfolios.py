@@ -17,6 +17,7 @@ from ..operators.calendar import default_as_of
 from ..sources import tables
 from . import common
 from . import reference_sql as rs
+from .constituents import constituent_sectors
 from .risk import BENCHMARK, DECLARED, RiskInputs, RiskParams
 
 DEFAULT_CAP = 0.05
@@ -45,6 +46,15 @@ def network_edges_detoned(spark: SparkSession, root: str, params: RiskParams = D
     return nw.network_edges_detoned(detoned)
 
 
+def sector_network_clusters(spark: SparkSession, root: str, params: RiskParams = DECLARED, min_size: int = 3) -> DataFrame:
+    """Clusters of each de-toned spanning tree, compared with the sectors of the latest listings."""
+    listed = constituent_sectors(spark, root)
+    # the latest listing in any universe; of several sectors there, the alphabetically first
+    newest = F.min(F.struct((-F.unix_date("as_of")).alias("age"), "sector"))
+    sectors = listed.groupBy("symbol").agg(newest["sector"].alias("sector"))
+    return nw.sector_clusters(network_edges_detoned(spark, root, params), sectors, min_size)
+
+
 def _centrality(ri: RiskInputs):
     # the tree feeds both ends of the degree count and the metrics: build it once
     edges = nw.network_edges(ri.cov).checkpoint(eager=True)

@@ -101,15 +101,32 @@ def parsed_lines(files: DataFrame, run_timestamp: dt.datetime | Column) -> DataF
     )
 
 
+def _skipped_names(spark, folder: str) -> list[str]:
+    """CSV files below a folder that Spark's readers pass over; files of unfinished writes don't count."""
+    sc = spark.sparkContext
+    path = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    top = fs.makeQualified(path).toUri().getPath().rstrip("/") + "/"
+    found, names = fs.listFiles(path, True), []
+    while found.hasNext():
+        name = found.next().getPath().toUri().getPath().removeprefix(top)
+        parts = name.split("/")
+        if name.endswith(".csv") and "_temporary" not in parts and any(p.startswith((".", "_")) for p in parts):
+            names.append(name)
+    return sorted(names)
+
+
 def landed_files(spark, folder: str) -> DataFrame:
     """A folder tree of prediction CSV files as rows of (file_id, path, landed_at, body).
 
     Each file is read whole with the text source; ``path`` starts at the file's
     ``predictions/`` directory (or is relative to ``folder`` when there is
     none), ``landed_at`` is its modification time and ``file_id`` a hash of the
-    full path. Spark's file listing skips names starting with ``_`` or ``.``, so
-    such files must be renamed or landed as table rows to be read.
+    full path. Spark's file listing skips names starting with ``_`` or ``.``; if there
+    are such CSV files, a ``ValueError`` names them, so that none is left out unseen.
     """
+    if skipped := _skipped_names(spark, folder):
+        raise ValueError(f"Spark can't read {len(skipped)} CSV files whose path has a name starting with _ or . below {folder}: {', '.join(skipped)}")
     raw = (
         spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
         .text(folder, wholetext=True)
