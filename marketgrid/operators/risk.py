@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 from ..functions import log_ratio
 from .windows import RollingWindows, block_of, return_sessions, roll_blocks, window_blocks, window_sums
 
-# A variance below this share of the mean square counts as zero (rounding of
-# the raw-moment formula on a constant series).
-ZERO_VARIANCE = 1e-12
-
 # Target number of symbols per side of one pair-generating task; larger blocks
 # are split into buckets so no task forms more than about this many squared pairs.
 PAIR_BUCKET_SYMBOLS = 256
@@ -48,7 +44,7 @@ def window_stats(gx: DataFrame, rw: RollingWindows) -> DataFrame:
         "sx": x0,
         "sxx": x0 * x0,
     }
-    return window_sums(rows, ["symbol"], sums, rw)
+    return window_sums(rows, ["symbol"], sums, rw, {"x": x0})
 
 
 def drop_long_gaps(stats: DataFrame) -> DataFrame:
@@ -139,14 +135,15 @@ def window_covariance(gx: DataFrame, eligible: DataFrame, stats: DataFrame, rw:
     e1 = eligible.select("universe", "window_id", F.col("symbol").alias("a"))
     e2 = eligible.select("universe", "window_id", F.col("symbol").alias("b"))
     ep = e1.join(e2, ["universe", "window_id"]).where(F.col("a") <= F.col("b"))
-    mom = stats.select("window_id", "symbol", (F.col("sx") / t).alias("m"), (F.col("sxx") / t).alias("q"))
-    ma = mom.select("window_id", F.col("symbol").alias("a"), F.col("m").alias("ma"), F.col("q").alias("qa"))
-    mb = mom.select("window_id", F.col("symbol").alias("b"), F.col("m").alias("mb"), F.col("q").alias("qb"))
+    mom = stats.select("window_id", "symbol", (F.col("sx") / t).alias("m"), (F.col("sxx") / t).alias("q"), (F.col("x_min") < F.col("x_max")).alias("moves"))
+    ma = mom.select("window_id", F.col("symbol").alias("a"), F.col("m").alias("ma"), F.col("q").alias("qa"), F.col("moves").alias("moves_a"))
+    mb = mom.select("window_id", F.col("symbol").alias("b"), F.col("m").alias("mb"), F.col("q").alias("qb"), F.col("moves").alias("moves_b"))
     j = ep.join(sxy, ["window_id", "a", "b"]).join(ma, ["window_id", "a"]).join(mb, ["window_id", "b"])
     var_a = F.col("qa") - F.col("ma") * F.col("ma")
     var_b = F.col("qb") - F.col("mb") * F.col("mb")
-    va = F.when(var_a > F.lit(ZERO_VARIANCE) * F.col("qa"), var_a).otherwise(F.lit(0.0))
-    vb = F.when(var_b > F.lit(ZERO_VARIANCE) * F.col("qb"), var_b).otherwise(F.lit(0.0))
+    # the variance of a constant series is 0, whatever rounding leaves of it
+    va = F.when(F.col("moves_a"), F.greatest(var_a, F.lit(0.0))).otherwise(F.lit(0.0))
+    vb = F.when(F.col("moves_b"), F.greatest(var_b, F.lit(0.0))).otherwise(F.lit(0.0))
     cov = F.when(F.col("a") == F.col("b"), va).otherwise(F.col("sxy") / t - F.col("ma") * F.col("mb"))
     raw_corr = F.when(F.col("a") == F.col("b"), F.lit(1.0)).otherwise(cov / F.sqrt(va * vb))
     corr = F.when((va > 0) & (vb > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), raw_corr)))

@@ -79,22 +79,26 @@ def block_of(r: Column, rw: RollingWindows) -> Column:
     return F.floor((r - 1) / F.lit(rw.block)).cast("int")
 
 
-def window_sums(df: DataFrame, keys: list[str], sums: dict[str, Column], rw: RollingWindows) -> DataFrame:
+def window_sums(df: DataFrame, keys: list[str], sums: dict[str, Column], rw: RollingWindows, ranges: dict[str, Column] | None = None) -> DataFrame:
     """Per key and window, the sum of each expression over the window's sessions.
 
+    Each expression in ``ranges`` gives its smallest and largest value, as ``<name>_min`` and ``<name>_max``.
+
     ``df`` has columns ``keys``, ``r`` and whatever ``sums`` reads. Keys without
     any row in a window get no row for it.
     """
     b = df.where(F.col("r") >= 1).withColumn("block", block_of(F.col("r"), rw))
-    per_block = b.groupBy(*keys, "block").agg(*[F.sum(e).alias(n) for n, e in sums.items()])
-    return roll_blocks(per_block, keys, list(sums), rw)
+    ends = [f(e).alias(f"{n}_{f.__name__}") for n, e in (ranges or {}).items() for f in (F.min, F.max)]
+    per_block = b.groupBy(*keys, "block").agg(*[F.sum(e).alias(n) for n, e in sums.items()], *ends)
+    return roll_blocks(per_block, keys, list(sums), rw, list(ranges or ()))
 
 
-def roll_blocks(per_block: DataFrame, keys: list[str], cols: list[str], rw: RollingWindows) -> DataFrame:
-    """Add up the m blocks ending at each window's last block."""
+def roll_blocks(per_block: DataFrame, keys: list[str], cols: list[str], rw: RollingWindows, ranges: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Add up the m blocks ending at each window's last block; take the smallest and largest value of ``ranges``."""
     m, s = rw.blocks_per_window, rw.blocks_per_step
     w = Window.partitionBy(*keys).orderBy("block").rangeBetween(-(m - 1), 0)
-    rolled = per_block.select(*keys, "block", *[F.sum(c).over(w).alias(c) for c in cols])
+    rolled = per_block.select(*keys, "block", *[F.sum(c).over(w).alias(c) for c in cols],
+                              *[f(f"{n}_{f.__name__}").over(w).alias(f"{n}_{f.__name__}") for n in ranges for f in (F.min, F.max)])
     first = F.col("block") - (m - 1)
     rolled = rolled.where((first >= 0) & (F.pmod(first, F.lit(s)) == 0))
     rolled = rolled.withColumn("window_id", (first / F.lit(s)).cast("int")).where(F.col("window_id") < rw.n_windows)

@@ -139,14 +139,14 @@ def rolling_beta(spark: SparkSession, root: str, params: RiskParams = DECLARED,
         "n_m": F.when(valid & F.col("mx").isNotNull(), 1).otherwise(0),
         "sx": x0, "sxx": x0 * x0, "sm": m0, "smm": m0 * m0, "sxm": x0 * m0,
     }
-    w = window_sums(j, ["symbol"], sums, ri.rw)
+    w = window_sums(j, ["symbol"], sums, ri.rw, {"x": x0, "m": m0})
     t = float(params.lookback)
     w = w.where((F.col("n_x") == params.lookback) & (F.col("n_m") == params.lookback))
     cov = F.col("sxm") / t - (F.col("sx") / t) * (F.col("sm") / t)
     vx = F.col("sxx") / t - (F.col("sx") / t) ** 2
     vm = F.col("smm") / t - (F.col("sm") / t) ** 2
-    vx0 = F.when(vx > F.lit(risk.ZERO_VARIANCE) * F.col("sxx") / t, vx).otherwise(0.0)
-    vm0 = F.when(vm > F.lit(risk.ZERO_VARIANCE) * F.col("smm") / t, vm).otherwise(0.0)
+    vx0 = F.when(F.col("x_min") < F.col("x_max"), vx).otherwise(0.0)
+    vm0 = F.when(F.col("m_min") < F.col("m_max"), vm).otherwise(0.0)
     beta = F.when(F.col("symbol") == F.lit(benchmark), F.lit(1.0)).when(vm0 > 0, cov / vm0)
     corr = F.when((vx0 > 0) & (vm0 > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx0 * vm0))))
     return w.select("window_id", "symbol", beta.alias("beta"), corr.alias("corr"))
