@@ -4,10 +4,10 @@ Everything here is joins, grouping and window functions over long rows:
 
 * per (symbol, window) counts and sums come from block sums (see ``windows``);
 * pair sums are dot products of per-(symbol, block) arrays of the block's
-  returns, from a self-join keyed on (block, bucket of a, bucket of b), then
-  rolled up to windows per pair;
+  returns, from a self-join keyed on (universe, block, bucket of a, bucket of b),
+  then rolled up to windows per pair;
 * shrinkage needs only group sums of the covariance rows and one per-session
-  sum of squared demeaned returns.
+  sum of squared demeaned returns, taken from the same arrays.
 
 The pair rows are the output itself (every pair of eligible symbols of each
 universe and window); no step holds a whole matrix.
@@ -85,40 +85,43 @@ def window_coverage(stats: DataFrame, members: DataFrame, rw: RollingWindows, co
 
 
 def _block_vectors(gx: DataFrame, eligible: DataFrame, rw: RollingWindows) -> DataFrame:
-    """Per (symbol, block) used by some eligible window: the block's returns as an array."""
-    cand = block_candidates(eligible, rw)
+    """Per (symbol, block) used by some eligible window: the block's returns as an array, and the universes that use it."""
     rows = return_sessions(gx, rw).where(F.col("r") >= 1).withColumn("block", block_of(F.col("r"), rw))
-    rows = rows.join(cand, ["symbol", "block"], "left_semi")
-    vec = rows.groupBy("symbol", "block").agg(
-        F.array_sort(F.collect_list(F.struct("r", F.coalesce(F.col("x"), F.lit(0.0)).alias("x")))).alias("v")
+    vec = rows.join(block_candidates(eligible, rw), ["symbol", "block"]).groupBy("symbol", "block").agg(
+        F.array_sort(F.collect_list(F.struct("r", F.coalesce(F.col("x"), F.lit(0.0)).alias("x")))).alias("v"),
+        F.first("universes").alias("universes"),
     )
-    return vec.select("symbol", "block", F.transform("v", lambda e: e["x"]).alias("v"))
+    return vec.select("symbol", "block", F.transform("v", lambda e: e["x"]).alias("v"), "universes")
 
 
 def block_candidates(eligible: DataFrame, rw: RollingWindows) -> DataFrame:
-    """Distinct (symbol, block) pairs used by some eligible (universe, window)."""
-    return eligible.select("symbol", F.explode(window_blocks(rw, F.col("window_id"))).alias("block")).distinct()
+    """(symbol, block) pairs used by some eligible window, each with the universes of these windows."""
+    used = eligible.select("universe", "symbol", F.explode(window_blocks(rw, F.col("window_id"))).alias("block"))
+    return used.groupBy("symbol", "block").agg(F.collect_set("universe").alias("universes"))
 
 
 def pair_buckets(eligible: DataFrame, rw: RollingWindows) -> int:
     """Buckets per side so that one task pairs at most ~PAIR_BUCKET_SYMBOLS symbols per side."""
-    largest = block_candidates(eligible, rw).groupBy("block").count().agg(F.max("count").alias("m")).first()["m"] or 0
+    used = block_candidates(eligible, rw).select("block", F.explode("universes").alias("universe"))
+    largest = used.groupBy("universe", "block").count().agg(F.max("count").alias("m")).first()["m"] or 0
     return max(1, -(-int(largest) // PAIR_BUCKET_SYMBOLS))
 
 
 def block_pairs(vec: DataFrame, buckets: int) -> DataFrame:
-    """(a, b, block, sxy) for a <= b, sxy the dot product of the two block vectors.
+    """(a, b, block, sxy) for a <= b that share a universe, sxy the dot product of the two block vectors.
 
     Each side is hashed into ``buckets`` and copied once per bucket of the other
-    side; the join key (block, bucket of a, bucket of b) meets every pair of a
-    block exactly once, spread over buckets^2 tasks per block.
+    side; the join key (universe, block, bucket of a, bucket of b) spreads a block's
+    pairs over buckets^2 tasks per universe. A pair of several universes counts in the
+    first of them only.
     """
-    keyed = vec.withColumn("bkt", F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int"))
+    keyed = vec.withColumn("bkt", F.pmod(F.xxhash64("symbol"), F.lit(buckets)).cast("int")).withColumn("universe", F.explode("universes"))
     all_buckets = F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
-    left = keyed.select(F.col("symbol").alias("a"), "block", F.col("v").alias("va"), F.col("bkt").alias("ba"), all_buckets.alias("bb"))
-    right = keyed.select(F.col("symbol").alias("b"), "block", F.col("v").alias("vb"), F.col("bkt").alias("bb"), all_buckets.alias("ba"))
+    left = keyed.select("universe", F.col("symbol").alias("a"), "block", F.col("v").alias("va"), F.col("universes").alias("ua"), F.col("bkt").alias("ba"), all_buckets.alias("bb"))
+    right = keyed.select("universe", F.col("symbol").alias("b"), "block", F.col("v").alias("vb"), F.col("universes").alias("ub"), F.col("bkt").alias("bb"), all_buckets.alias("ba"))
     dot = F.aggregate(F.zip_with("va", "vb", lambda p, q: p * q), F.lit(0.0), lambda acc, y: acc + y)
-    return left.join(right, ["block", "ba", "bb"]).where(F.col("a") <= F.col("b")).select("a", "b", "block", dot.alias("sxy"))
+    once = (F.col("a") <= F.col("b")) & (F.col("universe") == F.array_min(F.array_intersect("ua", "ub")))
+    return left.join(right, ["universe", "block", "ba", "bb"]).where(once).select("a", "b", "block", dot.alias("sxy"))
 
 
 def window_covariance(gx: DataFrame, eligible: DataFrame, stats: DataFrame, rw: RollingWindows,
@@ -167,14 +170,13 @@ def ledoit_wolf(cov: DataFrame, gx: DataFrame, eligible: DataFrame, stats: DataF
     )
     # Q: per session, the sum over eligible symbols of squared demeaned returns
     means = stats.select("window_id", "symbol", (F.col("sx") / t).alias("m"))
-    rng = rw.broadcast().select("window_id", "start_r", "end_r")
-    e = eligible.join(rng, "window_id").join(means, ["window_id", "symbol"])
-    e = e.select("universe", "window_id", "symbol", "m", F.explode(F.sequence("start_r", "end_r")).alias("r"))
-    xs = return_sessions(gx, rw).select("symbol", "r", F.coalesce(F.col("x"), F.lit(0.0)).alias("x"))
-    y = e.join(xs, ["symbol", "r"]).select("universe", "window_id", "r", ((F.col("x") - F.col("m")) ** 2).alias("y2"))
-    q = y.groupBy("universe", "window_id", "r").agg(F.sum("y2").alias("s")).groupBy("universe", "window_id").agg(
-        F.sum(F.col("s") * F.col("s")).alias("q")
-    )
+    e = eligible.join(means, ["window_id", "symbol"])
+    e = e.select("universe", "window_id", "symbol", "m", F.explode(window_blocks(rw, F.col("window_id"))).alias("block"))
+    y = e.join(_block_vectors(gx, eligible, rw), ["symbol", "block"])
+    # one sum per session of the block
+    sums = [F.sum((F.get("v", F.lit(i)) - F.col("m")) ** 2).alias(f"s{i}") for i in range(rw.block)]
+    squares = sum((F.coalesce(F.col(f"s{i}") ** 2, F.lit(0.0)) for i in range(rw.block)), F.lit(0.0))
+    q = y.groupBy("universe", "window_id", "block").agg(*sums).groupBy("universe", "window_id").agg(F.sum(squares).alias("q"))
     g = g.join(q, ["universe", "window_id"])
     mu = F.col("trace") / F.col("n")
     d = F.col("f") / F.col("n") - mu * mu

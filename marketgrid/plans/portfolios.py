@@ -69,12 +69,18 @@ def network_centrality(spark: SparkSession, root: str, params: RiskParams = DECL
 
 
 def network_summary_metrics(spark: SparkSession, root: str, params: RiskParams = DECLARED, run_date=None, run_timestamp=None) -> DataFrame:
-    """Network size, mean correlation, tree length and largest degree as metric rows."""
+    """Network size, mean correlation, tree length and largest degree, appended to the metrics history, read back."""
     ri = RiskInputs(spark, root, params)
     ri.materialize()
     edges, cent = _centrality(ri)
     d, t = run_stamps(ri, run_date, run_timestamp)
-    return nw.summary_metrics(ri.eligible, ri.cov, edges, cent, ri.rw.public(), d, t)
+    return _as_history(spark, nw.summary_metrics(ri.eligible, ri.cov, edges, cent, ri.rw.public(), d, t))
+
+
+def _as_history(spark: SparkSession, metrics: DataFrame) -> DataFrame:
+    path = sinks.Warehouse.fresh(spark, "network-metrics").table("metrics_history")
+    sinks.append(metrics, path, tables.METRICS_HISTORY, "run_date")
+    return sinks.read_stored(spark, path, tables.METRICS_HISTORY)
 
 
 def central_peripheral_portfolios(spark: SparkSession, root: str, params: RiskParams = DECLARED) -> DataFrame:
@@ -96,7 +102,8 @@ def risk_budget_weights(spark: SparkSession, root: str, params: RiskParams = DEC
 
 def cap_weights(spark: SparkSession, root: str, params: RiskParams = DECLARED, cap: float = DEFAULT_CAP) -> DataFrame:
     """HRP weights capped at ``cap`` with the rest rescaled."""
-    return al.cap_weights(hrp_weights(spark, root, params), cap)
+    # capping reads the weights twice: solve them once
+    return al.cap_weights(hrp_weights(spark, root, params).checkpoint(eager=True), cap)
 
 
 def _with_window(weights: DataFrame, ri: RiskInputs, name: str) -> DataFrame:
@@ -116,7 +123,7 @@ def _optimized(ri: RiskInputs, cap: float):
 
 
 def portfolio_diagnostics(spark: SparkSession, root: str, params: RiskParams = DECLARED, run_date=None, run_timestamp=None) -> DataFrame:
-    """Volatility, effective N and largest risk share of each portfolio as metric rows."""
+    """Volatility, effective N and largest risk share of each portfolio, appended to the metrics history, read back."""
     ri = RiskInputs(spark, root, params)
     ri.materialize()
     shrunk, opt = _optimized(ri, DEFAULT_CAP)
@@ -126,7 +133,7 @@ def portfolio_diagnostics(spark: SparkSession, root: str, params: RiskParams = D
         weights = weights.unionByName(opt[name].select("universe", "window_id", F.lit(name).alias("portfolio"), "symbol", "weight"))
     d, t = run_stamps(ri, run_date, run_timestamp)
     # the weights feed both ends of w'Vw and the holdings: materialise them once
-    return al.portfolio_diagnostics(weights.checkpoint(eager=True), shrunk, ri.rw.public(), d, t)
+    return _as_history(spark, al.portfolio_diagnostics(weights.checkpoint(eager=True), shrunk, ri.rw.public(), d, t))
 
 
 def _padded(ri: RiskInputs) -> DataFrame:

@@ -108,24 +108,31 @@ def export_row_counts_of(rows: DataFrame) -> DataFrame:
     return agg.select("universe", F.col("year").cast("int").alias("year"), "rows", "symbols")
 
 
-def run_export(spark: SparkSession, root: str, path: str, start=common.HISTORY_START, as_of=None) -> None:
+def run_export(spark: SparkSession, root: str, path: str, start=common.HISTORY_START, as_of=None) -> DataFrame:
+    """Write the yearly files and return their row report, counted in the files."""
     full, b, iv = _inputs(spark, root)
     end = common.as_date(as_of) or default_as_of(full)
     members = tr.current_members(iv, full, end)
     rows = tr.adjusted_export_rows(b, full.restrict(common.as_date(start), end), members)
     write_yearly_csv(rows, path)
+    return export_row_counts_of(read_yearly_csv(spark, path))
+
+
+def _exported(spark: SparkSession, root: str, start, as_of) -> sinks.Warehouse:
+    """A new warehouse with the yearly files as ``csv`` and their row report as ``export_report``."""
+    wh = sinks.Warehouse.fresh(spark, "export")
+    run_export(spark, root, wh.table("csv"), start, as_of).write.parquet(wh.table("export_report"))
+    return wh
 
 
 def export_history(spark: SparkSession, root: str, start=common.HISTORY_START, as_of=None) -> DataFrame:
-    """Adjusted bars with padded returns exported as yearly CSV files, read back."""
-    path = sinks.Warehouse.fresh(spark, "export").table("csv")
-    run_export(spark, root, path, start, as_of)
-    return read_yearly_csv(spark, path)
+    """Adjusted bars with padded returns exported as yearly CSV files with a row report; the files read back."""
+    return read_yearly_csv(spark, _exported(spark, root, start, as_of).table("csv"))
 
 
 def export_row_counts(spark: SparkSession, root: str, start=common.HISTORY_START, as_of=None) -> DataFrame:
     """The export's row and symbol counts per universe and year, per universe and overall."""
-    return export_row_counts_of(export_history(spark, root, start, as_of))
+    return spark.read.parquet(_exported(spark, root, start, as_of).table("export_report"))
 
 
 def backfill_recent(spark: SparkSession, root: str, since=dt.date(2025, 10, 1), as_of=None) -> DataFrame:

@@ -21,18 +21,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+UNIVERSE_VIEWS = ("SP500", "DOW30", "NASDAQ100")
+_registered: dict[str, str] = {}  # catalog tables that this process has created or found, by folder
+
+
 def with_year(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("year", F.year(date_col))
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType, partition_cols=("year",)) -> DataFrame:
-    """The stored table at ``path`` with ``schema``'s columns, or an empty frame."""
-    full = T.StructType(list(schema.fields) + [T.StructField(c, T.IntegerType()) for c in partition_cols])
+def read_stored(spark: SparkSession, path: str, schema: T.StructType, years: list[int] | None = None) -> DataFrame:
+    """The stored table at ``path`` with ``schema``'s columns, or an empty frame; with ``years``, only these partitions."""
+    full = T.StructType([*schema.fields, T.StructField("year", T.IntegerType())])
     try:
         df = spark.read.schema(full).parquet(path)
     except AnalysisException as e:
         _only_if_absent(e)
         df = spark.createDataFrame([], full)
+    if years is not None:
+        df = df.where(F.col("year").isin(years))
     return df.select(*schema.fieldNames())
 
 
@@ -54,13 +60,27 @@ def _only_if_absent(error: AnalysisException) -> None:
 def insert_missing(spark: SparkSession, df: DataFrame, path: str, schema: T.StructType, keys, date_col: str = "date") -> None:
     """Append the rows of ``df`` whose key is not stored yet; returns nothing new twice.
 
-    ``df`` is de-duplicated on the key first, so the result holds each key once.
+    ``df`` is de-duplicated on the key first, so the result holds each key once. Only
+    the years of the new rows are read.
     """
     new = df.select(*schema.fieldNames()).dropDuplicates(list(keys))
     if stored_exists(spark, path):
-        stored = read_stored(spark, path, schema).select(*keys)
+        years = None
+        if date_col in keys:
+            new = new.checkpoint()
+            years = [r[0] for r in new.select(F.year(date_col)).distinct().collect() if r[0] is not None]
+        stored = read_stored(spark, path, schema, years).select(*keys)
         new = new.join(stored, list(keys), "left_anti")
-    with_year(new, date_col).write.mode("append").partitionBy("year").parquet(path)
+    _write(new, path, date_col, "append")
+
+
+def _write(rows: DataFrame, path: str, date_col: str, mode: str) -> None:
+    """Write by year, a few files each; a catalog table over the folder shows the rows from then on."""
+    by_year = with_year(rows, date_col).hint("rebalance", F.col("year"))
+    by_year.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    spark = rows.sparkSession
+    if (name := _registered.get(path)) and spark.catalog.tableExists(name):
+        spark.sql(f"MSCK REPAIR TABLE {name}")
 
 
 def with_defaults(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -73,18 +93,12 @@ def with_defaults(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def append(df: DataFrame, path: str, schema: T.StructType, date_col: str) -> None:
     df = with_defaults(df, schema)
-    with_year(df.select(*schema.fieldNames()), date_col).write.mode("append").partitionBy("year").parquet(path)
+    _write(df.select(*schema.fieldNames()), path, date_col, "append")
 
 
 def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType, date_col: str = "date") -> None:
     """Replace only the year partitions that ``df`` has rows for."""
-    (
-        with_year(df.select(*schema.fieldNames()), date_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(path)
-    )
+    _write(df.select(*schema.fieldNames()), path, date_col, "overwrite")
 
 
 def write_latest_csv(df: DataFrame, path: str, columns) -> bool:
@@ -116,7 +130,8 @@ def create_tables(spark: SparkSession, wh: Warehouse, database: str | None = Non
     """Register the warehouse tables in the catalog if absent, Parquet, partitioned by year.
 
     ``run_timestamp`` columns default to the insert time, so SQL inserts may omit
-    them. Calling it again after jobs have written shows their new years too. Returns the table names.
+    them. Rows that this process writes later show at once; after other processes have written, call it
+    again. Returns the table names.
     """
     from .sources.tables import WAREHOUSE
 
@@ -136,5 +151,18 @@ def create_tables(spark: SparkSession, wh: Warehouse, database: str | None = Non
         )
         if stored_exists(spark, wh.table(name)):
             spark.sql(f"MSCK REPAIR TABLE {qualified}")
+        _registered[wh.table(name)] = f"{database or spark.catalog.currentDatabase()}.{name}"
         names.append(qualified)
     return names
+
+
+def create_views(spark: SparkSession, database: str | None = None) -> list[str]:
+    """Permanent views over the registered tables: the truth of each index on its members' dates. Returns their names."""
+    db = database or spark.catalog.currentDatabase()
+    for universe in UNIVERSE_VIEWS:
+        spark.sql(
+            f"CREATE OR REPLACE VIEW {db}.truth_{universe.lower()} AS "
+            f"SELECT date, universe, symbol, close, arith_ret, log_ret FROM {db}.truth "
+            f"JOIN {db}.universe_membership USING (date, universe, symbol) WHERE universe = '{universe}'"
+        )
+    return [f"truth_{universe.lower()}" for universe in UNIVERSE_VIEWS]

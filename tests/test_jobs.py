@@ -229,6 +229,21 @@ def test_create_tables_registers_partitioned_tables(spark, tmp_path):
     assert row["run_timestamp"] is not None and row["value"] == 2.0
 
 
+def test_written_rows_show_in_tables_and_views(spark, sf0001, tmp_path):
+    from marketgrid.plans import warehouse
+
+    wh = sinks.Warehouse(str(tmp_path / "wh"))
+    warehouse.build(spark, sf0001, wh, "analysts")
+    before = warehouse.relation_counts(spark, "analysts").checkpoint(eager=True)
+    assert before.where("relation = 'truth_sp500' AND n_rows > 0").count() == 1
+    truth.run_backfill(spark, sf0001, wh)  # repeats nothing
+    same_rows(warehouse.relation_counts(spark, "analysts"), before)
+    day = truth.read_truth(spark, wh).where("universe = 'SP500'").limit(1).withColumn("symbol", F.lit("NEW"))
+    truth.write_truth(spark, day, wh)
+    rows = "SELECT count(*) FROM analysts.truth_sp500"
+    assert spark.sql(rows).first()[0] == before.where("relation = 'truth_sp500'").first()["n_rows"] + 1
+
+
 def split_files(root, folder, parts):
     """Landed prediction files as ``parts`` Parquet files in landing order."""
     t = pq.read_table(os.path.join(root, "prediction_files.parquet")).sort_by([("landed_at", "ascending")])

@@ -20,6 +20,7 @@ JOBS = {
                 "drawdowns", "annual_returns"],
     "risk": ["rolling_windows", "drop_long_gaps", "window_coverage", "window_covariance", "ledoit_wolf_covariance", "rolling_beta"],
     "portfolios": ["equal_weight_benchmark", "overlap_aligned_comparison"],
+    "warehouse": ["sql_warehouse"],
 }
 
 # Jobs whose input rules are most exposed to repeated rows, repeated keys and nulls.
