@@ -67,6 +67,14 @@ def test_lines_on_many_sites_stay_in_their_first_document(spark):
     assert {r.text for r in line_dedup.remove_boilerplate(docs, min_sites=13).collect()} == {r[1] for r in rows}
 
 
+def test_long_lines_on_two_sites_stay_in_their_first_document(spark):
+    prepare(spark)
+    long, short, unspaced = words(21, 51), words(22, 50), "字" * 401
+    rows = [(1, f"{long}\none", "a"), (2, f"two\n {long}\t\n{short}", "b"), (3, f"{short}\n{unspaced}", "a"), (4, f"{unspaced}\nfour", "c"), (5, words(23, 60), "a"), (6, words(23, 60), "a")]
+    left = {r.doc_id: r.text for r in line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert left == {i: text for i, text, _ in rows} | {2: f"two\n{short}", 4: "four"}
+
+
 def test_shards_share_out_one_repeated_key(spark):
     prepare(spark)
     rows = spark.range(1000).selectExpr("CASE WHEN id < 700 THEN 1 ELSE id END AS k")
