@@ -3,12 +3,14 @@
 A run of base64 or hex characters proves nothing. Runs long enough are decoded, and only
 reported if what they hold is built like a key: ASN.1 values whose nested lengths fill the
 data exactly, SSH key fields with matching lengths, or a signed token whose header names its algorithm.
+
+A base64 key may go on over several lines, indented or not, or over line breaks written as ``\\n`` in
+a string. It ends where its own lengths say, whatever text follows.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
@@ -25,13 +27,21 @@ ASSIGN_HINTS = ("passw", "secret", "token", "key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 SIGNED_TOKEN = re.compile(r"ey(?<![A-Za-z0-9_-]ey)[A-Za-z0-9_-]{14,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]*")
-ENCODED = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Base64 of a sequence starts with M, of a public SSH key with A, of a private one with b. The n of a written \n is not part of it.
+KEY_START = re.compile(r"[MAb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]{39,}")
+KEY_LINE = re.compile(r"(?:[\x20\t]*(?:(?:\\+r)?\\+n|\r?\n)[\x20\t]*)?([A-Za-z0-9+/]+)")
+PADDING = re.compile("={0,2}")
+MIN_KEY_CHARS = 40
+MAX_SSH_CHARS = 1 << 16  # several times the longest key that OpenSSH makes
 HEX_KEY = re.compile(r"[0-9a-fA-F]{64,}")
 
 # ASN.1 tags that keys and certificates are made of; 0x20 marks values made of other values.
 INTEGER, SEQUENCE = 0x02, 0x30
 PLAIN_TAGS = {0x01, 0x02, 0x03, 0x04, 0x05, 0x06, 0x0C, 0x13, 0x16, 0x17, 0x18}
 
+SSH_PRIVATE = b"openssh-key-v1\0"
+SSH_NAMES = (b"ssh-", b"ecdsa-", b"sk-")
+
 
 def _value(data: bytes, at: int, end: int) -> tuple[int, int, int] | None:
     """Tag and extent of the ASN.1 value at a position, if its length fits."""
@@ -65,16 +75,28 @@ def is_asn1_key(data: bytes) -> bool:
     return len(tags) >= 2 and bool({INTEGER, 0x06} & set(tags))
 
 
+def _field_ends(data: bytes, at: int = 0) -> list[int]:
+    """Where the SSH fields from a position on end, as far as they fit."""
+    ends = []
+    while at + 4 <= len(data) and (at := at + 4 + int.from_bytes(data[at : at + 4])) <= len(data):
+        ends.append(at)
+    return ends
+
+
 def is_ssh_key(data: bytes) -> bool:
     """An OpenSSH private key, or public key fields whose lengths fill the data."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, fields = 0, []
-    while at + 4 <= len(data):
-        size = int.from_bytes(data[at : at + 4])
-        fields.append(data[at + 4 : at + 4 + size])
-        at += 4 + size
-    return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
+    return data.startswith(SSH_PRIVATE) or (data[4:].startswith(SSH_NAMES) and len(data) in _field_ends(data)[1:])
+
+
+def _private_key_size(data: bytes) -> int:
+    """Length of an OpenSSH private key: three fields, the number of keys, a field for each and one for the secret parts."""
+    head = _field_ends(data, len(SSH_PRIVATE))[:3]
+    if len(head) == 3:
+        n = int.from_bytes(data[head[2] : head[2] + 4])
+        ends = _field_ends(data, head[2] + 4)
+        if n < len(ends):
+            return ends[n]
+    return len(data)
 
 
 def is_signed_token(text: str) -> bool:
@@ -88,12 +110,57 @@ def is_signed_token(text: str) -> bool:
     return all(isinstance(p, dict) for p in parts) and isinstance(parts[0].get("alg"), str)
 
 
-def _decoded(text: str) -> bytes | None:
-    plain = text.replace("\r", "").replace("\n", "").rstrip("=")
-    try:
-        return base64.b64decode(plain + "=" * (-len(plain) % 4))
-    except binascii.Error:
+def _decoded(plain: str) -> bytes:
+    """Bytes of base64 text without padding; a last character that makes no byte is left out."""
+    plain = plain[: len(plain) - (len(plain) % 4 == 1)]
+    return base64.b64decode(plain + "=" * (-len(plain) % 4))
+
+
+def _n_chars(size: int) -> int:
+    return -(-size * 4 // 3)
+
+
+def _key_lines(text: str, at: int, n: int) -> list[tuple[int, int]]:
+    """Spans of the next ``n`` base64 characters, or of as many as there are, line by line."""
+    lines = []
+    while n > 0 and (line := KEY_LINE.match(text, at)):
+        start, at = line.span(1)
+        lines.append((start, min(at, start + n)))
+        n -= at - start
+    return lines
+
+
+def _key_end(text: str, start: int) -> int | None:
+    """Where the base64 key that starts at a position ends, without padding; None if there is none."""
+    head = _decoded(text[start : start + 16])
+    if head[0] == SEQUENCE:
+        outer = _value(head, 0, len(text))
+        if not outer or _n_chars(outer[2]) < MIN_KEY_CHARS:
+            return None
+        lines = _key_lines(text, start, _n_chars(outer[2]))
+        return lines[-1][1] if is_asn1_key(_decoded("".join(text[a:b] for a, b in lines))) else None
+    if not (SSH_PRIVATE.startswith(head) or head[4:].startswith(SSH_NAMES)):
         return None
+    lines = _key_lines(text, start, MAX_SSH_CHARS)
+    data = _decoded("".join(text[a:b] for a, b in lines))
+    if data.startswith(SSH_PRIVATE):
+        return _key_lines(text, start, _n_chars(_private_key_size(data)))[-1][1]
+    # Types of public keys differ in their number of fields, but the last field ends with a line.
+    fields, n, end = set(_field_ends(data)[1:]), 0, None
+    for a, b in lines:
+        n += b - a
+        if n * 3 // 4 in fields:
+            end = b
+    return end
+
+
+def _encoded_keys(text: str) -> Iterator[tuple[int, int]]:
+    at = 0
+    while m := KEY_START.search(text, at):
+        at = m.end()
+        if end := _key_end(text, m.start()):
+            at = PADDING.match(text, end).end()
+            yield m.start(), at
 
 
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -105,9 +172,7 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
     found += [(*m.span(), "access") for m in ACCESS.finditer(text)]
     found += [(*m.span(), "hex") for m in HEX.finditer(text)]
     found += [(*m.span(), "token") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    for m in ENCODED.finditer(text):
-        if (data := _decoded(m[0])) and (is_asn1_key(data) or is_ssh_key(data)):
-            found.append((*m.span(), "key"))
+    found += [(*span, "key") for span in _encoded_keys(text)]
     for m in HEX_KEY.finditer(text):
         if len(m[0]) % 2 == 0 and (is_asn1_key(data := bytes.fromhex(m[0])) or is_ssh_key(data)):
             found.append((*m.span(), "key"))

@@ -1,5 +1,6 @@
 """Operators and pipeline stages on small made-up tables: empty ones, nulls, repeated rows, clashing names, very long texts."""
 
+import base64
 import random
 
 import numpy as np
@@ -125,6 +126,29 @@ def test_secret_structures():
     assert not secrets.find_secrets("eyJhbGciOiJIUzI1Nixx.eyJhIjoxfQ.c2ln")
 
 
+def made_up_keys():
+    """Base64 of made-up keys for the test: the structure is real, the numbers are not."""
+    number = random.Random(4).randbytes
+    sequence = b"".join(b"\x02\x40" + number(64) for _ in range(5))
+    fields = [b"ssh-rsa", b"\1\0\1", number(257)]
+    public = b"".join(len(f).to_bytes(4) + f for f in fields)
+    private = b"openssh-key-v1\0" + b"".join(len(f).to_bytes(4) + f for f in (b"none", b"none", b"")) + b"\0\0\0\1" + b"".join(len(f).to_bytes(4) + f for f in (public, number(300)))
+    return {"sequence": b"\x30\x82" + len(sequence).to_bytes(2) + sequence, "public": public, "private": private}
+
+
+@pytest.mark.parametrize("kind", ["sequence", "public", "private"])
+@pytest.mark.parametrize("newline", ["\n", "\r\n", "\\n", "\\r\\n", "\\\\n", "\n    ", "\n\t"])
+def test_keys_in_common_layouts(kind, newline):
+    encoded = base64.b64encode(made_up_keys()[kind]).decode()
+    for line in (64, 76, 10_000):
+        key = newline.join(encoded[i : i + line] for i in range(0, len(encoded), line))
+        for before, after in [("-----BEGIN KEY-----", "-----END KEY-----"), ("key:", "Next line of text"), ("a" * 50, "ssh-rsa")]:
+            text = f"{before}{newline}{key}{newline}{after}"
+            start = len(before + newline)
+            assert [span for span in secrets.find_secrets(text) if span[2] == "key"] == [(start, start + len(key), "key")]
+    assert not [span for span in secrets.find_secrets(encoded[:60] + "...") if span[2] == "key" and kind != "private"]
+
+
 def test_no_labels_give_even_odds():
     model = quality_classifier.fit(Sample([]))
     assert not np.any(model.bucket_logits())
