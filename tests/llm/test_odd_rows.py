@@ -52,6 +52,12 @@ def test_stages(spark, table, rows):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, table).count() == len(kept)
 
 
+def test_documents_without_languages_stay(spark, table):
+    docs = spark.createDataFrame([(i, text, None, source, n) for i, text, _, source, n in ROWS], SCHEMA)
+    kept = corpus_pipeline.identify_language(spark, docs, table)
+    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 6, 7, 8}
+
+
 def test_results_replace_columns_of_the_same_name(spark):
     prepare(spark)
     docs = spark.createDataFrame([(1, "AKIA" + "Q7" * 8, "old")], "doc_id bigint, text string, secrets string")  # a made-up key
