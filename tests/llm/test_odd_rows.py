@@ -58,6 +58,15 @@ def test_documents_without_languages_stay(spark, table):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 2, 6, 7, 8}
 
 
+def test_documents_without_an_id_stay(spark, table):
+    docs = spark.createDataFrame([*ROWS[:2], (None, words(8, 70), "en", "a", 1), (None, words(9, 70), "en", "b", 1)], SCHEMA)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = spark.createDataFrame(stage(spark, docs, table).collect(), SCHEMA)
+        assert sorted(r.text for r in docs.collect() if r.doc_id is None) == sorted([words(8, 70), words(9, 70)]), name
+    assert [r.doc_id for r in docs.collect() if r.doc_id is not None] == [1]
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, table).count() == 3
+
+
 def test_results_replace_columns_of_the_same_name(spark):
     prepare(spark)
     docs = spark.createDataFrame([(1, "AKIA" + "Q7" * 8, "old")], "doc_id bigint, text string, secrets string")  # a made-up key
