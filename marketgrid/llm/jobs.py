@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketgrid.llm import byte_bpe, decontamination, hashed_features, jaccard_join, language_id, line_dedup, quality_classifier, quality_rules, secrets, sharding, token_counts
+from marketgrid.llm import byte_bpe, conversation_trie, decontamination, hashed_features, jaccard_join, language_id, line_dedup, quality_classifier, quality_rules, secrets, sharding, spelling_variants, token_counts, tree_bpe
 from marketgrid.llm.setup import prepare
 
 SHARDS = 24
@@ -114,3 +114,36 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality_classifier.fit(hashed_features.labelled_sample(docs, _table(spark, root, "labels"), "quality", ~held_out))
     scored = quality_classifier.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def tokenized_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids, special strings included, and of the text decoded from them."""
+    vocabulary = tree_bpe.read_vocabulary(tokenizer_file(TOKENIZER))
+    encoded = tree_bpe.encode(vocabulary, _table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "token_ids")
+    decoded = tree_bpe.decode(vocabulary, encoded)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return decoded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def conversation_openings(spark: SparkSession, root: str) -> DataFrame:
+    """Trie of all conversations, which share openings within each hundred of ids.
+
+    Up to five first turns, as many as a checksum of the id says, are those of the hundred's first conversation.
+    """
+    conv = F.col("conv")
+    turns = conversation_trie.order_turns(_table(spark, root, "conversations")).checkpoint()
+    shared = conversation_trie.replace_openings(turns, conv - conv % 100, _remainder("conv", 6), 5)
+    return conversation_trie.prefix_trie(shared)
+
+
+def word_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Words of all documents with their spelling variants.
+
+    One occurrence in 97 loses a character, as typing errors do: which one, a checksum of document and word says.
+    """
+    runs = _table(spark, root, "documents").select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc"), F.explode(spelling_variants.text_runs(F.col("text"))).alias("run"))
+    drawn = F.crc32(F.concat("doc", F.lit(":"), "run").cast("binary"))
+    at = (F.col("drawn") % F.char_length("run")).cast("int")
+    slipped = F.concat(F.substr("run", F.lit(1), at), F.substr("run", at + 2))
+    words = runs.withColumn("drawn", drawn).select(F.when(F.col("drawn") % 97 == 0, slipped).otherwise(F.col("run")).alias("word"))
+    return spelling_variants.group_variants(spelling_variants.count_words(words))
