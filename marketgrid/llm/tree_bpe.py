@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from marketgrid.llm.token_counts import byte_alphabet
 
 PART_BYTES = 64  # parts up to this length are encoded without further halves
 WINDOW = 2  # tokens on each side of a join that are encoded anew at first
-BLOCK_CHARS = 2_000_000
-MAX_PIECES = 400_000
+BLOCK_CHARS = 500_000
+MAX_PIECES = 300_000
 NEVER = np.int64(1 << 40)
 SLOT_BITS = 18
 
@@ -103,22 +104,22 @@ class Merges:
             other, at = other[more], at[more]
         return found
 
-    def apply(self, tokens: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-        """Encode sequences that lie one behind the other in ``tokens``, none of them empty."""
-        out: list[np.ndarray] = [tokens[:0]] * len(sizes)
-        which = np.arange(len(sizes))
-        ends = np.cumsum(sizes)
+    def apply(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Encode sequences that lie one behind the other in ``tokens``, none of them empty.
+
+        They come out as they get ready: which one each is, its number of tokens, and the tokens.
+        """
+        ready = []
+        which, ends = np.arange(len(sizes)), np.cumsum(sizes)
         rank = np.append(self.rank(tokens[:-1], tokens[1:]), NEVER)
         rank[ends - 1] = NEVER
         while len(which):
-            starts = ends - sizes
-            lowest = np.minimum.reduceat(rank, starts)
+            lowest = np.minimum.reduceat(rank, ends - sizes)
             done = lowest == NEVER
             if done.any():
-                for i in np.flatnonzero(done).tolist():
-                    out[which[i]] = tokens[starts[i] : ends[i]]
-                stay = np.repeat(~done, sizes)
-                tokens, rank, which, sizes, lowest = tokens[stay], rank[stay], which[~done], sizes[~done], lowest[~done]
+                out = np.repeat(done, sizes)
+                ready.append((which[done], sizes[done], tokens[out]))
+                tokens, rank, which, sizes, lowest = tokens[~out], rank[~out], which[~done], sizes[~done], lowest[~done]
                 ends = np.cumsum(sizes)
                 if not len(which):
                     break
@@ -129,16 +130,13 @@ class Merges:
             tokens[at] = self.union[rank[at]]
             keep = np.ones(len(tokens), bool)
             keep[at + 1] = False
-            gone = np.searchsorted(ends, at + 1, "right")
-            tokens, rank = tokens[keep], rank[keep]
-            sizes = sizes - np.bincount(gone, minlength=len(sizes))
-            ends = np.cumsum(sizes)
+            sizes = sizes - np.bincount(np.searchsorted(ends, at, "right"), minlength=len(sizes))
+            tokens, rank, ends = tokens[keep], rank[keep], np.cumsum(sizes)
             at -= np.arange(len(at))
-            near = np.unique(np.concatenate((at, at[at > 0] - 1)))
-            near = near[near < len(tokens) - 1]
+            near = np.concatenate((at[at < len(tokens) - 1], at[at > 0] - 1))
             rank[near] = self.rank(tokens[near], tokens[near + 1])
             rank[ends - 1] = NEVER
-        return out
+        return tuple(map(np.concatenate, zip(*ready))) if ready else (which, sizes, tokens)
 
 
 class Encoder(dict):
@@ -155,9 +153,15 @@ class Encoder(dict):
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.fixed, key=len, reverse=True))) + ")") if self.fixed else None
         self.update(self.fixed)
 
-    def _merge(self, parts: list[bytes]) -> list[np.ndarray]:
+    def _merge(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data = np.frombuffer(b"".join(parts), np.uint8)
-        return self.merges.apply(self.of_byte[data], np.fromiter(map(len, parts), np.int64, len(parts))) if parts else []
+        return self.merges.apply(self.of_byte[data], np.fromiter(map(len, parts), np.int64, len(parts)))
+
+    def _merged(self, parts: list[bytes]) -> list[np.ndarray]:
+        """Encodings of byte strings, in order."""
+        which, sizes, tokens = self._merge(parts)
+        found = np.split(tokens, np.cumsum(sizes)[:-1])
+        return [found[i] for i in np.argsort(which).tolist()]
 
     def _join(self, halves: list[tuple[np.ndarray, np.ndarray]]) -> list[np.ndarray]:
         """Encodings of texts whose halves are encoded."""
@@ -167,7 +171,7 @@ class Encoder(dict):
         while left:
             windows = [b"".join(self.tokens[t] for t in np.concatenate((halves[i][0][-size:], halves[i][1][:size]))) for i in left]
             wider = []
-            for i, window in zip(left, self._merge(windows)):
+            for i, window in zip(left, self._merged(windows)):
                 a, b = halves[i]
                 if (size < len(a) and window[0] != a[-size]) or (size < len(b) and window[-1] != b[size - 1]):
                     wider.append(i)
@@ -176,43 +180,44 @@ class Encoder(dict):
             left, size = wider, size * 2
         return out
 
-    def learn(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        """Encode pieces of text, all at the same time."""
-        pieces = list(pieces)
-        parts, shares = [], []
-        for piece in pieces:
-            raw = piece.encode()
-            n = 1
-            while len(raw) > n * PART_BYTES:
-                n *= 2
-            edges = [len(raw) * i // n for i in range(n + 1)]
-            parts += [raw[a:b] for a, b in zip(edges, edges[1:])]
-            shares.append(n)
-        encoded = self._merge(parts)
-        trees, at = [], 0
-        for n in shares:
-            trees.append(encoded[at : at + n])
-            at += n
+    def _long(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Encodings of texts of several parts each, joined level by level."""
+        counts = [1 << (-(-len(text) // PART_BYTES) - 1).bit_length() for text in texts]
+        parts = iter(self._merged([text[len(text) * i // n : len(text) * (i + 1) // n] for text, n in zip(texts, counts) for i in range(n)]))
+        trees = [[next(parts) for _ in range(n)] for n in counts]
         while tall := [i for i, tree in enumerate(trees) if len(tree) > 1]:
             joined = iter(self._join([pair for i in tall for pair in zip(trees[i][::2], trees[i][1::2])]))
             for i in tall:
                 trees[i] = [next(joined) for _ in range(len(trees[i]) // 2)]
-        return {piece: tree[0].astype("<i4").tobytes() for piece, tree in zip(pieces, trees)}
+        return [tree[0] for tree in trees]
+
+    def learn(self, pieces: list[str]) -> dict[str, bytes]:
+        """Encode pieces of text, all at the same time."""
+        raw = [piece.encode() for piece in pieces]
+        new = {}
+        if long := [i for i, text in enumerate(raw) if len(text) > PART_BYTES]:
+            new = {pieces[i]: ids.astype("<i4").tobytes() for i, ids in zip(long, self._long([raw[i] for i in long]))}
+            pieces = [piece for piece, text in zip(pieces, raw) if len(text) <= PART_BYTES]
+            raw = [text for text in raw if len(text) <= PART_BYTES]
+        which, sizes, tokens = self._merge(raw)
+        packed, ends = tokens.astype("<i4").tobytes(), np.cumsum(sizes) * 4
+        new.update((pieces[i], packed[a:b]) for i, a, b in zip(which.tolist(), (ends - sizes * 4).tolist(), ends.tolist()))
+        return new
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of whole texts."""
-        split = []
+        split, new = [], set()
         for text in texts:
             if self.special and self.special.search(text):
                 split.append([p for part in self.special.split(text) for p in ([part] if part in self.fixed else self.pieces(part))])
             else:
                 split.append(self.pieces(text))
-        new = self.learn(set().union(*split).difference(self))
+            new.update(filterfalse(self.__contains__, split[-1]))
         if len(self) + len(new) > MAX_PIECES:
-            known = {p: self[p] for pieces in split for p in pieces if p in self}
             self.clear()
-            self.update(self.fixed | known)
-        self.update(new)
+            self.update(self.fixed)
+            new = set().union(*split).difference(self)
+        self.update(self.learn(list(new)))
         out = [b"".join(map(self.__getitem__, pieces)) for pieces in split]
         for piece in new:
             if len(piece) >= 100:
@@ -263,8 +268,12 @@ def decode(vocabulary: Vocabulary, tokens: DataFrame, ids: str = "token_ids", in
 
     @F.arrow_udf("string")
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = shared.value.__getitem__
+        table = pa.array(shared.value, pa.binary())
         for column in columns:
-            yield pa.array([b"".join(map(token, x.values.to_pylist() if x.is_valid else ())).decode("utf-8", "replace") for x in column], pa.string())
+            found = []
+            for x in column:
+                raw = table.take(x.values).buffers()[2] if x.is_valid and len(x) else b""
+                found.append(bytes(raw).decode("utf-8", "replace"))
+            yield pa.array(found, pa.string())
 
     return tokens.withColumn(into, texts(F.col(ids)))
