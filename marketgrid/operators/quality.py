@@ -62,17 +62,22 @@ def data_quality_report(price_bars: DataFrame, clean: DataFrame, cal: Calendar)
 
 
 def restatement_audit(price_bars: DataFrame, cal: Calendar) -> DataFrame:
-    """Bars whose (close, adj_close) changed between deliveries, first and last values."""
+    """Bars whose close or adjusted close changed between deliveries, with the first and last adjusted close.
+
+    A value that is missing from some deliveries is no change. Versions are distinct pairs of both values, where
+    a missing one counts as a value, but for the pair without either.
+    """
     rows = with_nan_as_null(price_bars.join(cal.dates(), "date", "left_semi").select(*RAW_COLS))
-    rows = rows.where(F.col("close").isNotNull())
-    pair = F.when(F.col("adj_close").isNotNull(), F.struct("close", "adj_close"))
+    adjusted, delivered = F.col("adj_close").isNotNull(), F.col("close").isNotNull() | F.col("adj_close").isNotNull()
+    changed = F.coalesce(F.min("close") < F.max("close"), F.lit(False))
     agg = rows.groupBy("symbol", "date").agg(
-        F.countDistinct(pair).alias("n_versions"),
-        F.min_by("adj_close", F.struct("fetched_at", -F.col("batch_id"))).alias("first_adj_close"),
-        F.max_by("adj_close", F.struct("fetched_at", "batch_id")).alias("last_adj_close"),
-        (F.min("close") < F.max("close")).alias("close_changed"),
+        F.countDistinct(F.when(delivered, F.struct("close", "adj_close"))).alias("n_versions"),
+        F.min_by("adj_close", F.when(adjusted, F.struct("fetched_at", -F.col("batch_id")))).alias("first_adj_close"),
+        F.max_by("adj_close", F.when(adjusted, F.struct("fetched_at", "batch_id"))).alias("last_adj_close"),
+        changed.alias("close_changed"),
+        (F.min("adj_close") < F.max("adj_close")).alias("adj_changed"),
     )
-    return agg.where(F.col("n_versions") > 1)
+    return agg.where("close_changed OR adj_changed").drop("adj_changed")
 
 
 def late_arrival_report(price_bars: DataFrame, cal: Calendar) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import sinks
@@ -35,9 +37,14 @@ def ingest(spark: SparkSession, files: DataFrame, lines: DataFrame, wh: sinks.Wa
     Fails, naming the files, when a file has no date or no symbol column.
     """
     ops.check_required_columns(files)
-    sinks.append(ops.kept_predictions(lines), wh.table("predictions"), tables.PREDICTIONS, "date")
-    ops.quarantined_lines(lines).write.mode("append").parquet(wh.table("quarantine_prediction_lines"))
-    ops.skipped_files(files).write.mode("append").parquet(wh.table("skipped_prediction_files"))
+    write(files, lines, wh, uuid.uuid4().hex)
+
+
+def write(files: DataFrame, lines: DataFrame, wh: sinks.Warehouse, load: str) -> None:
+    """Write files and their parsed lines as one load; the same load again replaces itself."""
+    sinks.append_notes(ops.quarantined_lines(lines), wh.table("quarantine_prediction_lines"), load)
+    sinks.append_notes(ops.skipped_files(files), wh.table("skipped_prediction_files"), load)
+    sinks.append(ops.kept_predictions(lines), wh.table("predictions"), tables.PREDICTIONS, "date", load)
 
 
 def ingest_prediction_files(spark: SparkSession, root: str) -> DataFrame:

@@ -82,13 +82,11 @@ SELECT r.symbol, r.raw_rows, r.repeated_rows, r.off_calendar_rows, r.nan_rows, s
   coalesce(z.zero_closes, 0) AS zero_closes, coalesce(x.restated_keys, 0) AS restated_keys
 FROM rawstats r LEFT JOIN span s USING (symbol) LEFT JOIN zeros z USING (symbol) LEFT JOIN restated x USING (symbol)"""
 
-RESTATEMENT_AUDIT_SQL = rs.BASE + """,
-r AS (SELECT * FROM raw WHERE close IS NOT NULL),
-v AS (SELECT symbol, date, count(DISTINCT (close, adj_close)) FILTER (WHERE adj_close IS NOT NULL) AS n_versions,
-    arg_min(adj_close, (fetched_at, -batch_id)) AS first_adj_close, arg_max(adj_close, (fetched_at, batch_id)) AS last_adj_close,
-    count(DISTINCT close) > 1 AS close_changed
-  FROM r GROUP BY symbol, date)
-SELECT * FROM v WHERE n_versions > 1"""
+RESTATEMENT_AUDIT_SQL = rs.BASE + """
+SELECT symbol, date, count(DISTINCT (close, adj_close)) FILTER (WHERE close IS NOT NULL OR adj_close IS NOT NULL) AS n_versions,
+  arg_min(adj_close, (fetched_at, -batch_id)) FILTER (WHERE adj_close IS NOT NULL) AS first_adj_close,
+  arg_max(adj_close, (fetched_at, batch_id)) FILTER (WHERE adj_close IS NOT NULL) AS last_adj_close, count(DISTINCT close) > 1 AS close_changed
+FROM raw GROUP BY symbol, date HAVING count(DISTINCT close) > 1 OR count(DISTINCT adj_close) > 1"""
 
 LATE_ARRIVAL_REPORT_SQL = rs.BASE + """,
 f AS (SELECT symbol, date, min(fetched_at) AS first_seen FROM raw WHERE close IS NOT NULL GROUP BY symbol, date),

@@ -28,12 +28,13 @@ def _inputs(spark, root):
 def write_truth(spark: SparkSession, truth: DataFrame, wh: sinks.Warehouse, membership: bool = True) -> None:
     """Insert truth rows (and their membership rows) whose keys are not stored yet.
 
-    The truth rows are checkpointed once so the two writes share one computation.
+    The truth rows are checkpointed once so the two writes share one computation. Truth is written
+    last: where it is stored, its membership is too, even after a stop in between.
     """
     truth = truth.checkpoint(eager=True)
-    sinks.insert_missing(spark, truth, wh.table("truth"), tables.TRUTH, TRUTH_KEY)
     if membership:
         sinks.insert_missing(spark, tr.membership_of(truth), wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP, TRUTH_KEY)
+    sinks.insert_missing(spark, truth, wh.table("truth"), tables.TRUTH, TRUTH_KEY)
 
 
 def read_truth(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:

@@ -6,7 +6,8 @@ Plain Parquet has no MERGE, so the writers offer the three moves the jobs need:
   A rerun, or a restart after a stop, adds nothing twice.
 * ``overwrite_partitions`` - dynamic partition overwrite: only the partitions
   present in the new rows are replaced; used for restatements.
-* ``append`` - plain append, for logs such as the metrics history.
+* ``append`` - one load of a log: predictions and the metrics history, where equal rows
+  may repeat. A load has a name, by which a replayed one replaces itself.
 
 A day holds a few hundred rows per universe, far too few for daily partitions,
 so truth-like tables are partitioned by a derived ``year`` and readers add a
@@ -15,6 +16,8 @@ year predicate for pruning.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +28,11 @@ UNIVERSE_VIEWS = ("SP500", "DOW30", "NASDAQ100")
 _registered: dict[str, str] = {}  # catalog tables that this process has created or found, by folder
 
 
+def partitions(schema: T.StructType) -> list[str]:
+    """Columns that partition a table. Logs, which have a run time, are kept by load within each year."""
+    return ["year", "load"] if "run_timestamp" in schema.fieldNames() else ["year"]
+
+
 def with_year(df: DataFrame, date_col: str = "date") -> DataFrame:
     return df.withColumn("year", F.year(date_col))
 
@@ -71,14 +79,19 @@ def insert_missing(spark: SparkSession, df: DataFrame, path: str, schema: T.Stru
             years = [r[0] for r in new.select(F.year(date_col)).distinct().collect() if r[0] is not None]
         stored = read_stored(spark, path, schema, years).select(*keys)
         new = new.join(stored, list(keys), "left_anti")
-    _write(new, path, date_col, "append")
+    _write(new, path, schema, date_col, "append")
 
 
-def _write(rows: DataFrame, path: str, date_col: str, mode: str) -> None:
+def _write(rows: DataFrame, path: str, schema: T.StructType, date_col: str, mode: str, load: str | None = None) -> None:
     """Write by year, a few files each; a catalog table over the folder shows the rows from then on."""
     by_year = with_year(rows, date_col).hint("rebalance", F.col("year"))
-    by_year.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
-    spark = rows.sparkSession
+    if "load" in partitions(schema):
+        by_year = by_year.withColumn("load", F.lit(load or uuid.uuid4().hex))
+    by_year.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*partitions(schema)).parquet(path)
+    show_new_rows(rows.sparkSession, path)
+
+
+def show_new_rows(spark: SparkSession, path: str) -> None:
     if (name := _registered.get(path)) and spark.catalog.tableExists(name):
         spark.sql(f"MSCK REPAIR TABLE {name}")
 
@@ -91,25 +104,58 @@ def with_defaults(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df
 
 
-def append(df: DataFrame, path: str, schema: T.StructType, date_col: str) -> None:
+def append(df: DataFrame, path: str, schema: T.StructType, date_col: str, load: str | None = None) -> None:
+    """Append the rows as one load of a log.
+
+    A load written again under the same name replaces itself, so a replay adds nothing. Without a name it is a new one.
+    """
     df = with_defaults(df, schema)
-    _write(df.select(*schema.fieldNames()), path, date_col, "append")
+    _write(df.select(*schema.fieldNames()), path, schema, date_col, "overwrite", load)
+
+
+def append_notes(df: DataFrame, path: str, load: str) -> None:
+    """Append rows about a load to a table of notes, such as its quarantined lines; a repeated load replaces its own."""
+    df.withColumn("load", F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(path)
+
+
+def read_notes(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table of notes, empty if none were written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        _only_if_absent(e)
+        return spark.createDataFrame([], schema)
 
 
 def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType, date_col: str = "date") -> None:
     """Replace only the year partitions that ``df`` has rows for."""
-    _write(df.select(*schema.fieldNames()), path, date_col, "overwrite")
+    _write(df.select(*schema.fieldNames()), path, schema, date_col, "overwrite")
+
+
+def empty_years(spark: SparkSession, path: str, schema: T.StructType, years: list[int]) -> None:
+    """Replace the partitions of ``years`` by empty ones."""
+    for year in years:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/year={year}")
 
 
 def write_latest_csv(df: DataFrame, path: str, columns) -> bool:
-    """Overwrite a single CSV snapshot; an empty result leaves the previous one."""
+    """Replace the CSV snapshot at ``path``; an empty result leaves the previous one.
+
+    The new files, one or more, are staged beside the old ones, which readers see until all are written. A write that
+    stops on the way changes nothing. ``read_latest_csv`` reads the snapshot.
+    """
     out = df.select(*columns)
     if out.isEmpty():
         return False
-    out.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    staged = out.hint("rebalance").withColumn("snapshot", F.lit("latest"))
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").option("header", True).csv(path)
     return True
 
 
+def read_latest_csv(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    return spark.read.schema(schema).option("header", True).csv(f"{path}/snapshot=latest")
+
+
 class Warehouse:
     """A folder of warehouse tables, one sub-folder per table."""
 
@@ -127,7 +173,7 @@ class Warehouse:
 
 
 def create_tables(spark: SparkSession, wh: Warehouse, database: str | None = None) -> list[str]:
-    """Register the warehouse tables in the catalog if absent, Parquet, partitioned by year.
+    """Register the warehouse tables in the catalog if absent, Parquet, partitioned by year (logs by load, too).
 
     ``run_timestamp`` columns default to the insert time, so SQL inserts may omit
     them. Rows that this process writes later show at once; after other processes have written, call it
@@ -143,10 +189,10 @@ def create_tables(spark: SparkSession, wh: Warehouse, database: str | None = Non
             if f.name == "run_timestamp":
                 col += " DEFAULT current_timestamp()"
             cols.append(col)
-        cols.append("`year` int")
+        cols += [f"`{c}` {'int' if c == 'year' else 'string'}" for c in partitions(schema)]
         qualified = f"{database}.{name}" if database else name
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {qualified} ({', '.join(cols)}) USING parquet PARTITIONED BY (year) "
+            f"CREATE TABLE IF NOT EXISTS {qualified} ({', '.join(cols)}) USING parquet PARTITIONED BY ({', '.join(partitions(schema))}) "
             f"LOCATION '{wh.table(name)}'"
         )
         if stored_exists(spark, wh.table(name)):

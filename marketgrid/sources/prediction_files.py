@@ -1,7 +1,7 @@
 """Parse landed prediction CSV files whose headers vary from model to model.
 
 Each landed row holds one whole file. Parsing stays inside that row: the body is
-split into lines, the header is resolved once per file with array lookups, and
+split into records, the header is resolved once per file with array lookups, and
 the data lines are exploded with their line numbers. Everything is a built-in
 expression in one narrow stage, with no shuffle and no Python, so it scales
 with the number of files and lines.
@@ -45,13 +45,36 @@ def universe_of(path: Column) -> Column:
     return F.when(u != "", u).otherwise(F.lit("UNKNOWN"))
 
 
+# A CSV field: quoted from its first character, with doubled quotes inside, or plain up to the next comma or line end.
+# A quote that is never closed is plain text.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+_FIELD = rf"(?:{_QUOTED.replace('(', '(?:', 1)}[^,\n]*+|[^,\n]*+)"
+
+
+def csv_records(body: Column) -> Column:
+    """Records of a CSV text, without their line ends; a quoted field may hold line ends itself."""
+    quoted = F.regexp_extract_all(F.concat(F.lit("\n"), body), F.lit(rf"\n({_FIELD}(?:,{_FIELD})*+)"), F.lit(1))
+    records = F.when(F.contains(body, F.lit('"')), quoted).otherwise(F.split(body, "\n", -1))
+    return F.transform(records, lambda s: F.regexp_replace(s, "\r$", ""))
+
+
+def csv_cells(record: Column) -> Column:
+    """Values of a CSV record; quotes around a value go, and doubled ones inside it become single."""
+    def bare(cell):
+        inside = F.regexp_extract(cell, f"^{_QUOTED}", 1)
+        after = F.regexp_replace(cell, f"^{_QUOTED}", "")
+        return F.when(cell.rlike(f"^{_QUOTED}"), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(cell)
+
+    quoted = F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), F.lit(1)), bare)
+    return F.when(F.contains(record, F.lit('"')), quoted).otherwise(F.split(record, ",", -1))
+
+
 def file_headers(files: DataFrame) -> DataFrame:
     """Per file: its lines, header and the positions of the columns it provides."""
     body = F.regexp_replace(F.col("body"), r"^\x{FEFF}", "")  # leading byte-order mark
-    lines = F.transform(F.split(body, "\n", -1), lambda s: F.regexp_replace(s, "\r$", ""))
-    f = files.select("file_id", "path", "landed_at", lines.alias("lines"))
+    f = files.select("file_id", "path", "landed_at", csv_records(body).alias("lines"))
     first = F.try_element_at(F.filter("lines", lambda s: s != ""), F.lit(1))
-    header = F.transform(F.split(F.coalesce(first, F.lit("")), ",", -1), lambda s: F.trim(s))
+    header = F.transform(csv_cells(F.coalesce(first, F.lit(""))), lambda s: F.trim(s))
     f = f.withColumn("header", header)
     return f.select(
         "file_id", "path", "landed_at", "lines", "header",
@@ -69,7 +92,7 @@ def file_headers(files: DataFrame) -> DataFrame:
 def parsed_lines(files: DataFrame, run_timestamp: dt.datetime | Column) -> DataFrame:
     """Every non-empty data line of every file, parsed.
 
-    Columns: file_id, path, line_no (1-based within the body), universe,
+    Columns: file_id, path, line_no (1-based within the body; a record with line ends in quotes counts as one line), universe,
     has_prediction, date_text, date, symbol, pred_log_ret, model_name,
     version, run_timestamp.
     """
@@ -78,7 +101,7 @@ def parsed_lines(files: DataFrame, run_timestamp: dt.datetime | Column) -> DataF
     exploded = h.select("*", F.posexplode("lines").alias("pos", "line")).drop("lines")
     # the header is the first non-empty line; data lines are the non-empty ones after it
     data = exploded.where((F.col("line") != "") & (F.col("pos") > F.col("header_pos")))
-    data = data.withColumn("cells", F.split("line", ",", -1))
+    data = data.withColumn("cells", csv_cells(F.col("line")))
     sym = _cell(F.col("cells"), F.col("symbol_pos"))
     model = F.when(F.col("model_pos").isNull(), F.lit(DEFAULT_MODEL)).otherwise(F.nullif(_cell(F.col("cells"), F.col("model_pos")), F.lit("")))
     version = F.when(F.col("version_pos").isNull(), F.lit(DEFAULT_VERSION)).otherwise(

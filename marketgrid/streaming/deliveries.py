@@ -43,46 +43,12 @@ def table_files(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
     return (root, f"{name}.parquet") if alone else (f"{root}/{name}.parquet", "*.parquet")
 
 
-def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_stream(stream: DataFrame, handler, checkpoint: str, output: str = "append") -> None:
     """Process everything available now, batch by batch, and stop."""
-    q = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    q = stream.writeStream.outputMode(output).foreachBatch(handler).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
-def _null_safe_differs(cols) -> F.Column:
-    cond = F.lit(False)
-    for c in cols:
-        cond = cond | ~F.col(f"n.{c}").eqNullSafe(F.col(f"s.{c}"))
-    return cond
-
-
-def upsert_truth(spark: SparkSession, fresh: DataFrame, wh: sinks.Warehouse) -> None:
-    """Make stored truth equal ``fresh`` by replacing only the years where rows differ.
-
-    ``fresh`` is the complete truth for the deliveries seen so far. Keys are
-    compared null-safely; a year with any new, changed or vanished key is
-    rewritten from ``fresh`` (checkpointed first, since it reads the table).
-    """
-    path = wh.table("truth")
-    fresh = fresh.checkpoint(eager=True)
-    if not sinks.stored_exists(spark, path):
-        sinks.overwrite_partitions(fresh, path, tables.TRUTH)
-        sinks.overwrite_partitions(tr.membership_of(fresh), wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP)
-        return
-    stored = sinks.read_stored(spark, path, tables.TRUTH)
-    n = fresh.withColumn("_in_fresh", F.lit(True)).alias("n")
-    s = stored.withColumn("_in_stored", F.lit(True)).alias("s")
-    j = n.join(s, TRUTH_KEY, "full")
-    missing = F.col("_in_fresh").isNull() | F.col("_in_stored").isNull()
-    changed = j.where(missing | _null_safe_differs(["close", "arith_ret", "log_ret"]))
-    years = changed.select(F.year("date").alias("y")).distinct()
-    rows = fresh.join(years, F.year(fresh["date"]) == years["y"], "left_semi").checkpoint(eager=True)
-    if rows.isEmpty():
-        return
-    sinks.overwrite_partitions(rows, path, tables.TRUTH)
-    sinks.overwrite_partitions(tr.membership_of(rows), wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP)
-
-
 def _as_of_seen(clean: DataFrame, cal: Calendar):
     """The day after the latest session delivered so far (capped by the calendar)."""
     last = clean.agg(F.max("date").alias("d")).first()["d"]
@@ -138,10 +104,13 @@ def upsert_changed(spark: SparkSession, rows: DataFrame, members: DataFrame, wh:
     keep = stored.join(touched, F.year(stored["date"]) == touched["y"], "left_semi")
     keep = keep.join(rows.select(*TRUTH_KEY), TRUTH_KEY, "left_anti").join(dropped, ["universe", "symbol"], "left_anti")
     merged = keep.unionByName(rows.select(*tables.TRUTH.fieldNames())).checkpoint(eager=True)
-    if merged.isEmpty():
-        return
+    # one row per year: those whose last rows were dropped
+    gone = [r["y"] for r in touched.join(merged.select(F.year("date").alias("y")).distinct(), "y", "left_anti").collect()]
+    membership = wh.table("universe_membership")
+    sinks.overwrite_partitions(tr.membership_of(merged), membership, tables.UNIVERSE_MEMBERSHIP)
+    sinks.empty_years(spark, membership, tables.UNIVERSE_MEMBERSHIP, gone)
     sinks.overwrite_partitions(merged, path, tables.TRUTH)
-    sinks.overwrite_partitions(tr.membership_of(merged), wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP)
+    sinks.empty_years(spark, path, tables.TRUTH, gone)
 
 
 def run_truth_stream(spark: SparkSession, folder: str, pattern: str, cal: Calendar, intervals: DataFrame,
@@ -164,7 +133,7 @@ def run_truth_stream(spark: SparkSession, folder: str, pattern: str, cal: Calend
             return
         members = tr.current_members(intervals, cal, as_of)
         if not sinks.stored_exists(spark, wh.table("truth")):
-            upsert_truth(spark, tr.backfill_truth(clean, cal, intervals, common.HISTORY_START, as_of), wh)
+            truth_jobs.write_truth(spark, tr.backfill_truth(clean, cal, intervals, common.HISTORY_START, as_of), wh)
             return
         stored = sinks.read_stored(spark, wh.table("truth"), tables.TRUTH)
         restart = restart_dates(batch, cal, members, stored).checkpoint(eager=True)
