@@ -4,6 +4,10 @@ Vendor downloads arrive wide: a date index and one column per ticker, either a
 close price or a struct of Open, High, Low, Close and Volume. Tickers are data,
 so they are turned into rows at the boundary with ``DataFrame.unpivot`` and
 every later step works on long (date, symbol) rows.
+
+A table can also hold many panels whose columns differ, one per delivery. Its rows then name their
+own columns: ``tickers`` is the panel's header and ``cells`` has a value for each of them. The header
+stays data, so neither the plan nor the driver grows with the number of symbols.
 """
 
 from __future__ import annotations
@@ -46,6 +50,41 @@ def unpivot_close_panel(panel: DataFrame, id_cols=("Date",), date_col: str = "Da
     return long.select(*others, day.alias("date"), "symbol", nan_to_null(F.col("close")).alias("close"))
 
 
+def _calendar_date(panels: DataFrame, date_col: str):
+    return utc_date(F.col(date_col)) if dict(panels.dtypes)[date_col].startswith("timestamp") else F.col(date_col).cast("date")
+
+
+def _cells(panels: DataFrame, id_cols, date_col: str, pairs) -> DataFrame:
+    kept = [c for c in id_cols if c != date_col]
+    return panels.select(*kept, _calendar_date(panels, date_col).alias("date"), F.explode(pairs).alias("cell"))
+
+
+def unpivot_close_panels(panels: DataFrame, id_cols=("Date",), date_col: str = "Date") -> DataFrame:
+    """One row per (panel row, ticker of its panel): date, symbol, close.
+
+    ``panels`` has ``tickers`` (array of strings) and ``cells`` (array of numbers, equally long). Nulls are
+    kept; NaN becomes NULL.
+    """
+    long = _cells(panels, id_cols, date_col, F.arrays_zip("tickers", "cells"))
+    return long.select(*[c for c in id_cols if c != date_col], "date", F.col("cell.tickers").alias("symbol"), nan_to_null(F.col("cell.cells").cast("double")).alias("close"))
+
+
+def unpivot_ohlcv_panels(panels: DataFrame, symbols: Iterable[str] | None = None, id_cols=("Date",), date_col: str = "Date") -> DataFrame:
+    """Long daily bars from panels whose ``cells`` are structs of Open, High, Low, Close and Volume.
+
+    With ``symbols``, only these are returned, of panels that have them. A NULL struct gives a row with all values NULL.
+    """
+    pairs = F.arrays_zip("tickers", "cells")
+    if symbols is not None:
+        wanted = F.array(*map(F.lit, dict.fromkeys(symbols))).cast("array<string>")
+        pairs = F.filter(pairs, lambda p: F.array_contains(wanted, p["tickers"]))
+    long = _cells(panels, id_cols, date_col, pairs)
+    return long.select(
+        *[c for c in id_cols if c != date_col], "date", F.col("cell.tickers").alias("symbol"),
+        *[F.col(f"cell.cells.{f}").cast("bigint" if f == "Volume" else "double").alias(f.lower()) for f in OHLCV_FIELDS],
+    )
+
+
 def unpivot_ohlcv_panel(panel: DataFrame, symbols: Iterable[str] | None = None, id_cols=("Date",),
                         date_col: str = "Date") -> DataFrame:
     """Long daily bars from a panel with one OHLCV struct column per ticker.
