@@ -1,11 +1,10 @@
 """Correlation networks per (universe, window): de-toning, spanning trees, centrality.
 
-Eigen-decomposition and spanning trees need a whole matrix, so they run as one
-grouped pandas step per (universe, window) with ``applyInPandas``. A group is
-one universe's correlation matrix for one window: its size is bounded by the
-index size (N symbols, N(N+1)/2 rows), never by the history length, and all
-windows and universes run in parallel. Degrees, strengths, rankings and the
-portfolios built on them are plain Spark aggregates and windows.
+The market mode of a group comes from its returns, one row per symbol; pairs are then de-toned where
+they lie. Spanning trees are found from parts of a group's pairs: an edge that is in no tree of its
+part is in no tree of the whole, so only the parts' trees go on. No task holds more than
+``TASK_PAIRS`` pairs. Degrees, strengths, rankings and the portfolios built on them are plain
+Spark aggregates and windows.
 """
 
 from __future__ import annotations
@@ -14,143 +13,119 @@ import sys
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-# The grouped pandas steps travel to executors by value, so executors need not
-# have this package installed.
+from .window_returns import codes, market_mode, symbol_returns
+
+# The grouped steps travel to executors by value, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 GROUP = ["universe", "window_id"]
+TASK_PAIRS = 2_000_000  # pairs from which one task finds a tree
 
+MODE_SCHEMA = "universe string, window_id int, symbol string, eigenvalue double, loading double"
 PAIR_SCHEMA = "universe string, window_id int, a string, b string, corr double"
-EDGE_SCHEMA = "universe string, window_id int, a string, b string, corr double, distance double"
-
-
-def matrix(pdf: pd.DataFrame, value: str = "corr"):
-    """Symbols (sorted) and the full symmetric matrix of ``value`` from a <= b rows."""
-    syms = sorted(set(pdf["a"]).union(pdf["b"]))
-    pos = {s: i for i, s in enumerate(syms)}
-    n = len(syms)
-    m = np.full((n, n), np.nan)
-    ia = pdf["a"].map(pos).to_numpy()
-    ib = pdf["b"].map(pos).to_numpy()
-    v = pdf[value].to_numpy(dtype=float)
-    m[ia, ib] = v
-    m[ib, ia] = v
-    return syms, m
-
-
-def nonzero_variance(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows among symbols whose diagonal correlation is defined (positive variance)."""
-    keep = set(pdf.loc[(pdf["a"] == pdf["b"]) & pdf["corr"].notna(), "a"])
-    return pdf[pdf["a"].isin(keep) & pdf["b"].isin(keep)]
-
-
-def detone_matrix(c: np.ndarray) -> np.ndarray:
-    """C minus its first principal component, rescaled to a unit diagonal (NaN where undefined)."""
-    vals, vecs = np.linalg.eigh(c)
-    lam, v = vals[-1], vecs[:, -1]
-    resid = c - lam * np.outer(v, v)
-    scale = 1.0 - lam * v * v
-    pos = scale > 0
-    ok = np.outer(pos, pos)
-    out = np.full_like(c, np.nan)
-    out[ok] = resid[ok] / np.sqrt(np.outer(scale, scale)[ok])
-    return out
-
-
-def _detone_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    u, w = pdf["universe"].iloc[0], int(pdf["window_id"].iloc[0])
-    pdf = nonzero_variance(pdf)
-    if pdf.empty:
-        return pd.DataFrame(columns=["universe", "window_id", "a", "b", "corr"])
-    syms, c = matrix(pdf)
-    np.fill_diagonal(c, 1.0)
-    d = detone_matrix(c)
-    ia, ib = np.triu_indices(len(syms))
-    vals = d[ia, ib]
-    return pd.DataFrame({
-        "universe": u, "window_id": w, "a": [syms[i] for i in ia], "b": [syms[j] for j in ib],
-        "corr": np.where(np.isnan(vals), None, vals),
-    })
-
-
-def detone_pc1(cov: DataFrame) -> DataFrame:
-    """De-toned correlation per (universe, window): rows a <= b with corr."""
-    rows = cov.select(*GROUP, "a", "b", "corr")
-    return rows.groupBy(*GROUP).applyInPandas(_detone_group, PAIR_SCHEMA)
-
-
-def minimum_spanning_tree(syms: list[str], dist: np.ndarray) -> list[tuple[int, int]]:
-    """Prim's algorithm on a dense matrix under the total order (distance, a, b).
-
-    Distances are replaced by their rank in that order, so all keys differ and
-    the tree is the unique one Kruskal's algorithm would build on sorted edges.
+
+
+def _constant(value, n: int) -> pa.Array:
+    return pa.array([value.as_py()] * n, value.type)
+
+
+def market_modes(returns: DataFrame) -> DataFrame:
+    """First principal component of each group's correlations: a loading per symbol, and the eigenvalue.
+
+    ``returns`` is as ``window_returns`` gives it. Symbols with zero variance have no loading.
     """
-    n = len(syms)
-    if n < 2:
-        return []
-    iu, ju = np.triu_indices(n, 1)
-    order = np.lexsort((ju, iu, dist[iu, ju]))  # symbols are sorted, so index order is name order
-    rank = np.empty((n, n))
-    rank[iu[order], ju[order]] = np.arange(len(order))
-    rank[ju[order], iu[order]] = np.arange(len(order))
-    np.fill_diagonal(rank, np.inf)
-    in_tree = np.zeros(n, dtype=bool)
-    in_tree[0] = True
-    best = rank[0].copy()
-    parent = np.zeros(n, dtype=int)
-    edges = []
-    for _ in range(n - 1):
-        cand = np.where(in_tree, np.inf, best)
-        j = int(np.argmin(cand))
-        i = int(parent[j])
-        edges.append((min(i, j), max(i, j)))
-        in_tree[j] = True
-        closer = rank[j] < best
-        best = np.where(closer, rank[j], best)
-        parent = np.where(closer, j, parent)
-    return edges
-
-
-def corr_distance(c: np.ndarray) -> np.ndarray:
-    return np.sqrt(2.0 * (1.0 - np.clip(c, -1.0, 1.0)))
-
-
-def _mst_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    u, w = pdf["universe"].iloc[0], int(pdf["window_id"].iloc[0])
-    syms, c = matrix(pdf)
-    if len(syms) < 2:
-        return pd.DataFrame(columns=["universe", "window_id", "a", "b", "corr", "distance"])
-    c = np.clip(c, -1.0, 1.0)
-    np.fill_diagonal(c, 1.0)
-    d = corr_distance(c)
-    edges = minimum_spanning_tree(syms, d)
-    return pd.DataFrame({
-        "universe": u, "window_id": w, "a": [syms[i] for i, _ in edges], "b": [syms[j] for _, j in edges],
-        "corr": [float(c[i, j]) for i, j in edges], "distance": [float(d[i, j]) for i, j in edges],
-    })
-
-
-def network_edges(cov: DataFrame) -> DataFrame:
-    """Minimum spanning tree of d = sqrt(2(1 - corr)) over symbols with positive variance."""
-    diag = cov.where((F.col("a") == F.col("b")) & F.col("corr").isNotNull()).select(*GROUP, F.col("a").alias("s"))
-    rows = cov.join(diag.withColumnRenamed("s", "a"), [*GROUP, "a"], "left_semi").join(
-        diag.withColumnRenamed("s", "b"), [*GROUP, "b"], "left_semi"
-    )
-    return rows.select(*GROUP, "a", "b", "corr").groupBy(*GROUP).applyInPandas(_mst_group, EDGE_SCHEMA)
+    def mode(group: pa.Table) -> pa.Table:
+        names, y = symbol_returns(group)
+        moves = np.flatnonzero((y != 0).any(axis=1))
+        value, loading = market_mode(y[moves]) if len(moves) else (0.0, np.zeros(0))
+        return pa.table({
+            "universe": _constant(group["universe"][0], len(moves)), "window_id": _constant(group["window_id"][0], len(moves)),
+            "symbol": names.take(pa.array(moves)), "eigenvalue": np.full(len(moves), value), "loading": loading,
+        })
+
+    return returns.groupBy(*GROUP).applyInArrow(mode, MODE_SCHEMA)
+
+
+def detone_pc1(cov: DataFrame, modes: DataFrame) -> DataFrame:
+    """Correlations less their group's market mode, rescaled to a unit diagonal: rows a <= b with corr.
+
+    Pairs for which the rescaling is undefined have a null corr; symbols without a loading are left out.
+    """
+    ends = [modes.select(*GROUP, F.col("symbol").alias(s), F.col("loading").alias(f"v_{s}"), *(["eigenvalue"] if s == "a" else [])) for s in ("a", "b")]
+    rows = cov.select(*GROUP, "a", "b", "corr").join(ends[0], [*GROUP, "a"]).join(ends[1], [*GROUP, "b"])
+    left = [1 - F.col("eigenvalue") * F.col(v) * F.col(v) for v in ("v_a", "v_b")]
+    corr = (F.col("corr") - F.col("eigenvalue") * F.col("v_a") * F.col("v_b")) / F.sqrt(left[0] * left[1])
+    return rows.select(*GROUP, "a", "b", F.when((left[0] > 0) & (left[1] > 0), corr).alias("corr"))
+
+
+def spanning_forest(n: int, a: np.ndarray, b: np.ndarray, distance: np.ndarray) -> np.ndarray:
+    """Edges of the minimum spanning forest of nodes 0 to ``n`` - 1, in the total order (distance, a, b).
+
+    In each round every component takes its smallest outgoing edge.
+    """
+    order = np.lexsort((b, a, distance))
+    a, b = a[order], b[order]
+    part, left, chosen = np.arange(n), np.arange(len(a)), []
+    while True:
+        ends = part[a[left]], part[b[left]]
+        out = ends[0] != ends[1]
+        left, ends = left[out], (ends[0][out], ends[1][out])
+        if not len(left):
+            return order[np.concatenate(chosen)] if chosen else left
+        best = np.full(n, len(a))
+        for end in ends:
+            np.minimum.at(best, end, left)
+        parts = np.flatnonzero(best < len(a))
+        edges = best[parts]
+        chosen.append(np.unique(edges))
+        above = np.arange(n)
+        above[parts] = np.where(part[a[edges]] == parts, part[b[edges]], part[a[edges]])
+        above[above[above] == np.arange(n)] = np.minimum(above, np.arange(n))[above[above] == np.arange(n)]
+        while (above[above] != above).any():
+            above = above[above]
+        part = above[part]
+
+
+def _forest(group: pa.Table) -> pa.Table:
+    names, (a, b) = codes(group["a"], group["b"])
+    distance = np.sqrt(2.0 * (1.0 - np.clip(group["corr"].to_numpy(), -1.0, 1.0)))
+    return group.select(["universe", "window_id", "a", "b", "corr"]).take(pa.array(spanning_forest(len(names), a, b, distance)))
+
+
+def spanning_trees(pairs: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """Minimum spanning tree of each group by d = sqrt(2 (1 - corr)), ties broken by names: rows a < b with corr and distance.
+
+    Tasks get ``task_pairs`` pairs at most, about; that must be more than twice a group's symbols.
+    """
+    pairs = pairs.where("a < b").select(*GROUP, "a", "b", F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "corr")).alias("corr"))
+    while True:
+        sizes = pairs.groupBy(*GROUP).agg(F.ceil(F.count("*") / task_pairs).cast("int").alias("parts"))
+        if (sizes.agg(F.max("parts")).first()[0] or 0) <= 1:
+            break
+        dealt = pairs.join(sizes, GROUP).withColumn("part", F.pmod(F.xxhash64("a", "b"), "parts"))
+        pairs = dealt.groupBy(*GROUP, "part").applyInArrow(_forest, PAIR_SCHEMA).checkpoint()
+    trees = pairs.groupBy(*GROUP).applyInArrow(_forest, PAIR_SCHEMA)
+    return trees.withColumn("distance", F.sqrt(2.0 * (1.0 - F.col("corr"))))
+
+
+def network_edges(cov: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """Spanning trees over symbols with positive variance, whose correlations are all defined."""
+    return spanning_trees(cov.where(F.col("corr").isNotNull()), task_pairs)
 
 
-def network_edges_detoned(detoned: DataFrame) -> DataFrame:
-    """Spanning tree on de-toned correlations; symbols with an undefined pair are left out."""
+def network_edges_detoned(detoned: DataFrame, task_pairs: int = TASK_PAIRS) -> DataFrame:
+    """Spanning trees on de-toned correlations; symbols with an undefined pair are left out."""
     bad = detoned.where(F.col("corr").isNull())
     bad_syms = bad.select(*GROUP, F.col("a").alias("s")).unionByName(bad.select(*GROUP, F.col("b").alias("s"))).distinct()
     rows = detoned.join(bad_syms.withColumnRenamed("s", "a"), [*GROUP, "a"], "left_anti").join(
         bad_syms.withColumnRenamed("s", "b"), [*GROUP, "b"], "left_anti"
     )
-    return rows.groupBy(*GROUP).applyInPandas(_mst_group, EDGE_SCHEMA)
+    return spanning_trees(rows, task_pairs)
 
 
 def network_centrality(edges: DataFrame, cov: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def window_coverage(stats: DataFrame, members: DataFrame, rw: RollingWindows, co
     )
 
 
-def _block_vectors(gx: DataFrame, eligible: DataFrame, rw: RollingWindows) -> DataFrame:
+def block_vectors(gx: DataFrame, eligible: DataFrame, rw: RollingWindows) -> DataFrame:
     """Per (symbol, block) used by some eligible window: the block's returns as an array, and the universes that use it."""
     rows = return_sessions(gx, rw).where(F.col("r") >= 1).withColumn("block", block_of(F.col("r"), rw))
     vec = rows.join(block_candidates(eligible, rw), ["symbol", "block"]).groupBy("symbol", "block").agg(
@@ -131,7 +131,7 @@ def window_covariance(gx: DataFrame, eligible: DataFrame, stats: DataFrame, rw:
     Columns: universe, window_id, a, b, cov, corr.
     """
     t = float(rw.lookback)
-    vec = _block_vectors(gx, eligible, rw)
+    vec = block_vectors(gx, eligible, rw)
     pairs = block_pairs(vec, buckets or pair_buckets(eligible, rw))
     sxy = roll_blocks(pairs, ["a", "b"], ["sxy"], rw)
 
@@ -172,7 +172,7 @@ def ledoit_wolf(cov: DataFrame, gx: DataFrame, eligible: DataFrame, stats: DataF
     means = stats.select("window_id", "symbol", (F.col("sx") / t).alias("m"))
     e = eligible.join(means, ["window_id", "symbol"])
     e = e.select("universe", "window_id", "symbol", "m", F.explode(window_blocks(rw, F.col("window_id"))).alias("block"))
-    y = e.join(_block_vectors(gx, eligible, rw), ["symbol", "block"])
+    y = e.join(block_vectors(gx, eligible, rw), ["symbol", "block"])
     # one sum per session of the block
     sums = [F.sum((F.get("v", F.lit(i)) - F.col("m")) ** 2).alias(f"s{i}") for i in range(rw.block)]
     squares = sum((F.coalesce(F.col(f"s{i}") ** 2, F.lit(0.0)) for i in range(rw.block)), F.lit(0.0))

@@ -32,7 +32,8 @@ def run_stamps(ri: RiskInputs, run_date=None, run_timestamp=None) -> tuple[dt.da
 
 def detone_pc1(spark: SparkSession, root: str, params: RiskParams = DECLARED) -> DataFrame:
     """Correlation matrices with the market mode removed, per universe and window."""
-    return nw.detone_pc1(RiskInputs(spark, root, params).cov)
+    ri = RiskInputs(spark, root, params)
+    return nw.detone_pc1(ri.cov, nw.market_modes(ri.returns))
 
 
 def network_edges(spark: SparkSession, root: str, params: RiskParams = DECLARED) -> DataFrame:
@@ -42,8 +43,7 @@ def network_edges(spark: SparkSession, root: str, params: RiskParams = DECLARED)
 
 def network_edges_detoned(spark: SparkSession, root: str, params: RiskParams = DECLARED) -> DataFrame:
     """Minimum spanning tree on de-toned correlations."""
-    detoned = nw.detone_pc1(RiskInputs(spark, root, params).cov).checkpoint(eager=True)
-    return nw.network_edges_detoned(detoned)
+    return nw.network_edges_detoned(detone_pc1(spark, root, params).checkpoint(eager=True))
 
 
 def sector_network_clusters(spark: SparkSession, root: str, params: RiskParams = DECLARED, min_size: int = 3) -> DataFrame:
@@ -92,12 +92,12 @@ def central_peripheral_portfolios(spark: SparkSession, root: str, params: RiskPa
 
 def hrp_weights(spark: SparkSession, root: str, params: RiskParams = DECLARED) -> DataFrame:
     """Hierarchical risk parity weights from the shrunk covariance."""
-    return al.hrp_weights(RiskInputs(spark, root, params).shrunk())
+    return al.hrp_weights(RiskInputs(spark, root, params).returns)
 
 
 def risk_budget_weights(spark: SparkSession, root: str, params: RiskParams = DECLARED, budgets: DataFrame | None = None) -> DataFrame:
     """Equal risk-budget weights from the shrunk covariance."""
-    return al.risk_budget_weights(RiskInputs(spark, root, params).shrunk(), budgets)
+    return al.risk_budget_weights(RiskInputs(spark, root, params).returns, budgets)
 
 
 def cap_weights(spark: SparkSession, root: str, params: RiskParams = DECLARED, cap: float = DEFAULT_CAP) -> DataFrame:
@@ -112,13 +112,12 @@ def _with_window(weights: DataFrame, ri: RiskInputs, name: str) -> DataFrame:
     )
 
 
-def _optimized(ri: RiskInputs, cap: float):
-    shrunk = ri.shrunk().checkpoint(eager=True)
-    hrp = al.hrp_weights(shrunk).checkpoint(eager=True)
-    return shrunk, {
+def _optimized(ri: RiskInputs, cap: float) -> dict[str, DataFrame]:
+    hrp = al.hrp_weights(ri.returns).checkpoint(eager=True)
+    return {
         "hrp": hrp,
         "hrp_capped": al.cap_weights(hrp, cap).select("universe", "window_id", "symbol", "weight"),
-        "risk_budget": al.risk_budget_weights(shrunk).select("universe", "window_id", "symbol", "weight"),
+        "risk_budget": al.risk_budget_weights(ri.returns).select("universe", "window_id", "symbol", "weight"),
     }
 
 
@@ -126,14 +125,14 @@ def portfolio_diagnostics(spark: SparkSession, root: str, params: RiskParams = D
     """Volatility, effective N and largest risk share of each portfolio, appended to the metrics history, read back."""
     ri = RiskInputs(spark, root, params)
     ri.materialize()
-    shrunk, opt = _optimized(ri, DEFAULT_CAP)
+    opt = _optimized(ri, DEFAULT_CAP)
     cp = nw.central_peripheral(_centrality(ri)[1], ri.rw.public(), params.k)
     weights = cp.select("universe", "window_id", "portfolio", "symbol", "weight")
     for name in ("hrp", "risk_budget"):
         weights = weights.unionByName(opt[name].select("universe", "window_id", F.lit(name).alias("portfolio"), "symbol", "weight"))
     d, t = run_stamps(ri, run_date, run_timestamp)
     # the weights feed both ends of w'Vw and the holdings: materialise them once
-    return _as_history(spark, al.portfolio_diagnostics(weights.checkpoint(eager=True), shrunk, ri.rw.public(), d, t))
+    return _as_history(spark, al.portfolio_diagnostics(weights.checkpoint(eager=True), ri.shrunk(), ri.rw.public(), d, t))
 
 
 def _padded(ri: RiskInputs) -> DataFrame:
@@ -151,7 +150,7 @@ def portfolio_backtest(spark: SparkSession, root: str, params: RiskParams = DECL
 def optimized_portfolio_backtest(spark: SparkSession, root: str, params: RiskParams = DECLARED, cap: float = DEFAULT_CAP) -> DataFrame:
     """Daily returns and levels of the HRP, capped HRP and risk-budget portfolios."""
     ri = RiskInputs(spark, root, params)
-    _, opt = _optimized(ri, cap)
+    opt = _optimized(ri, cap)
     weights = None
     for name, w in opt.items():
         part = _with_window(w, ri, name)
@@ -173,7 +172,7 @@ def portfolio_performance_report(spark: SparkSession, root: str, params: RiskPar
     ri = RiskInputs(spark, root, params)
     ri.materialize()
     weights = nw.central_peripheral(_centrality(ri)[1], ri.rw.public(), params.k)
-    _, optimized = _optimized(ri, cap)
+    optimized = _optimized(ri, cap)
     for name, w in optimized.items():
         weights = weights.unionByName(_with_window(w, ri, name))
     held = bt.backtest(weights.checkpoint(eager=True), _padded(ri), ri.full).select("universe", "portfolio", "date", "ret")
@@ -212,15 +211,14 @@ def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: Ris
         return df.join(stored, ["universe", window], "left_anti")
 
     d, t = run_stamps(ri, run_date, run_timestamp)
-    shrunk = ri.shrunk().checkpoint(eager=True)
-    hrp = al.hrp_weights(shrunk)
-    rb = al.risk_budget_weights(shrunk)
+    hrp = al.hrp_weights(ri.returns)
+    rb = al.risk_budget_weights(ri.returns)
     weights = cp.select("universe", "window_id", "portfolio", "symbol", "weight").unionByName(
         hrp.select("universe", "window_id", F.lit("hrp").alias("portfolio"), "symbol", "weight")
     ).unionByName(rb.select("universe", "window_id", F.lit("risk_budget").alias("portfolio"), "symbol", "weight"))
     weights = weights.checkpoint(eager=True)
     metrics = nw.summary_metrics(ri.eligible, ri.cov, edges, cent, windows, d, t).unionByName(
-        al.portfolio_diagnostics(weights, shrunk, windows, d, t)
+        al.portfolio_diagnostics(weights, ri.shrunk(), windows, d, t)
     )
     missing(edges, "network_edges").write.mode("append").partitionBy("universe").parquet(wh.table("network_edges"))
     ends = cp.select("universe", F.date_format("window_end", "yyyy-MM-dd").alias("window")).distinct()

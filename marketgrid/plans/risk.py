@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import returns as ret
 from ..operators import risk
 from ..operators import universes as uni
+from ..operators.window_returns import window_returns
 from ..operators.windows import RollingWindows, return_sessions, rolling_windows as build_windows, window_sums
 from ..sources import tables
 from . import common
@@ -87,6 +88,11 @@ class RiskInputs:
             self._cov = risk.window_covariance(self.gx, self.eligible, self.stats, self.rw).checkpoint(eager=True)
         return self._cov
 
+    @property
+    def returns(self) -> DataFrame:
+        """Returns of every eligible symbol, for the steps that need a whole (universe, window)."""
+        return window_returns(self.gx, self.eligible, self.rw)
+
     def shrunk(self) -> DataFrame:
         return risk.ledoit_wolf(self.cov, self.gx, self.eligible, self.stats, self.rw)
 

@@ -32,7 +32,7 @@ def test_trees_span_their_groups(chain):
 
 
 def test_detoned_diagonal_is_one(chain):
-    d = nw.detone_pc1(chain.cov).where(F.col("a") == F.col("b")).select("corr").collect()
+    d = nw.detone_pc1(chain.cov, nw.market_modes(chain.returns)).where(F.col("a") == F.col("b")).select("corr").collect()
     assert d and all(r["corr"] is None or math.isclose(r["corr"], 1.0, rel_tol=1e-9) for r in d)
 
 
@@ -51,12 +51,12 @@ def test_shrinkage_keeps_trace_and_scales_off_diagonal(chain):
 
 def test_weights_sum_to_one_and_respect_budgets_and_caps(chain):
     shrunk = chain.shrunk().checkpoint(eager=True)
-    hrp = al.hrp_weights(shrunk).checkpoint(eager=True)
-    for df in (hrp, al.cap_weights(hrp, 0.05), al.risk_budget_weights(shrunk)):
+    hrp = al.hrp_weights(chain.returns).checkpoint(eager=True)
+    for df in (hrp, al.cap_weights(hrp, 0.05), al.risk_budget_weights(chain.returns)):
         sums = df.groupBy("universe", "window_id").agg(F.sum("weight").alias("s"), F.min("weight").alias("m")).collect()
         assert sums and all(math.isclose(r["s"], 1.0, rel_tol=1e-9) and r["m"] > 0 for r in sums)
     assert al.cap_weights(hrp, 0.05).agg(F.max("weight")).first()[0] <= 0.05 + 1e-12
-    rb = al.risk_budget_weights(shrunk).withColumn("n", F.count("*").over(Window.partitionBy("universe", "window_id")))
+    rb = al.risk_budget_weights(chain.returns).withColumn("n", F.count("*").over(Window.partitionBy("universe", "window_id")))
     assert rb.where(F.abs(F.col("risk_share") - 1 / F.col("n")) > 1e-6).count() == 0
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from marketgrid.operators import allocation as al
 from marketgrid.operators import network as nw
+from marketgrid.operators.window_returns import Covariance
 
 
 def factor_returns(n=24, t=300, seed=7):
@@ -31,6 +32,12 @@ def pair_frame(spark, mat, name, universe="U", window_id=0):
     return spark.createDataFrame(rows, f"universe string, window_id int, a string, b string, {name} double")
 
 
+def returns_frame(spark, x, block=30):
+    """Returns (sessions by symbols) in blocks, as the grouped steps read them."""
+    rows = [("U", 0, s, k // block + 5, x[k:k + block, i].tolist()) for i, s in enumerate(symbols(x.shape[1])) for k in range(0, len(x), block)]
+    return spark.createDataFrame(rows, "universe string, window_id int, symbol string, block int, v array<double>")
+
+
 @pytest.fixture(scope="module")
 def model():
     x = factor_returns()
@@ -69,6 +76,16 @@ def test_spanning_tree_is_the_unique_minimum(spark, model):
         assert math.isclose(r["distance"], dist[i, j], rel_tol=1e-12)
 
 
+def test_trees_from_parts_are_the_same(spark, model, monkeypatch):
+    _, _, corr = model
+    rounded = np.round(corr, 1)  # full of ties
+    for c in (corr, rounded):
+        df = pair_frame(spark, c, "corr")
+        parts = nw.network_edges(df, task_pairs=50).collect()
+        assert sorted(parts) == sorted(nw.network_edges(df).collect())
+        assert {(r["a"], r["b"]) for r in parts} == kruskal(symbols(len(c)), np.sqrt(2 * (1 - np.clip(c, -1, 1))))
+
+
 def test_tree_mostly_links_symbols_of_one_sector(spark, model):
     _, _, corr = model
     edges = nw.network_edges(pair_frame(spark, corr, "corr")).collect()
@@ -77,8 +94,8 @@ def test_tree_mostly_links_symbols_of_one_sector(spark, model):
 
 
 def test_detone_matches_direct_formula(spark, model):
-    _, _, corr = model
-    out = {(r["a"], r["b"]): r["corr"] for r in nw.detone_pc1(pair_frame(spark, corr, "corr")).collect()}
+    x, _, corr = model
+    out = {(r["a"], r["b"]): r["corr"] for r in nw.detone_pc1(pair_frame(spark, corr, "corr"), nw.market_modes(returns_frame(spark, x))).collect()}
     vals, vecs = np.linalg.eigh(corr)
     lam, v = vals[-1], vecs[:, -1]
     syms = symbols(corr.shape[0])
@@ -88,6 +105,32 @@ def test_detone_matches_direct_formula(spark, model):
     assert all(math.isclose(out[(s, s)], 1.0, rel_tol=1e-9) for s in syms)
 
 
+def test_more_symbols_than_sessions(spark):
+    """The market mode and the covariance then come from the shorter side of the returns."""
+    x = factor_returns(n=40, t=30, seed=3)
+    x[:, 7] = 0.01  # a constant series has no mode
+    modes = {r["symbol"]: (r["eigenvalue"], r["loading"]) for r in nw.market_modes(returns_frame(spark, x, 10)).collect()}
+    kept = [i for i in range(40) if i != 7]
+    vals, vecs = np.linalg.eigh(np.corrcoef(x[:, kept], rowvar=False))
+    sign = np.sign(vecs[0, -1] * modes["S00"][1])
+    assert len(modes) == 39 and all(math.isclose(v, vals[-1], rel_tol=1e-9) for v, _ in modes.values())
+    assert np.allclose([modes[f"S{i:02d}"][1] * sign for i in kept], vecs[:, -1], atol=1e-9)
+    cov = Covariance(np.ascontiguousarray((x - x.mean(axis=0)).T))
+    assert np.allclose([cov.times(e) for e in np.eye(40)], ledoit_wolf(x)[0], atol=1e-12) and 0 < cov.shrinkage < 1
+
+
+def ledoit_wolf(x):
+    """Shrunk covariance and shrinkage, written out per pair and session."""
+    t, n = x.shape
+    y = x - x.mean(axis=0)
+    s = y.T @ y / t
+    mu = np.trace(s) / n
+    d = (s**2).sum() / n - mu**2
+    b = sum(((np.outer(row, row) - s) ** 2).sum() for row in y) / (t**2 * n)
+    delta = min(b, d) / d
+    return (1 - delta) * s + delta * mu * np.eye(n), delta
+
+
 def hrp_brute(cov):
     """Single linkage by repeated minimum search, then bisection along the leaf order."""
     n = cov.shape[0]
@@ -130,9 +173,11 @@ def hrp_brute(cov):
     return np.array([w[i] for i in range(n)])
 
 
-def test_hrp_matches_brute_force(spark, model):
-    _, cov, _ = model
-    got = {r["symbol"]: r["weight"] for r in al.hrp_weights(pair_frame(spark, cov, "cov")).collect()}
+@pytest.mark.parametrize("shrink", [True, False])
+def test_hrp_matches_brute_force(spark, model, shrink):
+    x, cov, _ = model
+    cov = ledoit_wolf(x)[0] if shrink else cov
+    got = {r["symbol"]: r["weight"] for r in al.hrp_weights(returns_frame(spark, x), shrink).collect()}
     want = hrp_brute(cov)
     syms = symbols(cov.shape[0])
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-12)
@@ -140,9 +185,11 @@ def test_hrp_matches_brute_force(spark, model):
         assert got[s] > 0 and math.isclose(got[s], w, rel_tol=1e-9)
 
 
-def test_risk_budget_shares_equal_budgets(spark, model):
-    _, cov, _ = model
-    rows = al.risk_budget_weights(pair_frame(spark, cov, "cov")).collect()
+@pytest.mark.parametrize("shrink", [True, False])
+def test_risk_budget_shares_equal_budgets(spark, model, shrink):
+    x, cov, _ = model
+    cov = ledoit_wolf(x)[0] if shrink else cov
+    rows = al.risk_budget_weights(returns_frame(spark, x), shrink=shrink).collect()
     n = cov.shape[0]
     assert math.isclose(sum(r["weight"] for r in rows), 1.0, rel_tol=1e-12)
     assert all(abs(r["risk_share"] - 1 / n) < 1e-6 and r["weight"] > 0 for r in rows)
@@ -153,18 +200,20 @@ def test_risk_budget_shares_equal_budgets(spark, model):
 
 
 def test_risk_budget_with_given_budgets(spark, model):
-    _, cov, _ = model
+    x, cov, _ = model
     syms = symbols(cov.shape[0])
     b = np.arange(1, len(syms) + 1, dtype=float)
     b /= b.sum()
-    budgets = spark.createDataFrame([("U", 0, s, float(x)) for s, x in zip(syms, b)], "universe string, window_id int, symbol string, budget double")
-    rows = {r["symbol"]: r["risk_share"] for r in al.risk_budget_weights(pair_frame(spark, cov, "cov"), budgets).collect()}
-    assert all(abs(rows[s] - x) < 1e-6 for s, x in zip(syms, b))
+    budgets = spark.createDataFrame([("U", 0, s, float(v)) for s, v in zip(syms, b)], "universe string, window_id int, symbol string, budget double")
+    rows = {r["symbol"]: r["risk_share"] for r in al.risk_budget_weights(returns_frame(spark, x), budgets).collect()}
+    assert all(abs(rows[s] - v) < 1e-6 for s, v in zip(syms, b))
 
 
 def test_not_positive_definite_gives_no_rows(spark):
-    cov = np.array([[1.0, 2.0], [2.0, 1.0]])
-    assert al.risk_budget_weights(pair_frame(spark, cov, "cov")).count() == 0
+    x = factor_returns(n=3, t=60)
+    few = factor_returns(n=12, t=10)
+    for singular in (np.column_stack([x, np.zeros(60)]), few):
+        assert al.risk_budget_weights(returns_frame(spark, singular, 10), shrink=False).count() == 0
 
 
 def water_fill(w, cap):
