@@ -135,13 +135,15 @@ def window_covariance(gx: DataFrame, eligible: DataFrame, stats: DataFrame, rw:
     pairs = block_pairs(vec, buckets or pair_buckets(eligible, rw))
     sxy = roll_blocks(pairs, ["a", "b"], ["sxy"], rw)
 
-    e1 = eligible.select("universe", "window_id", F.col("symbol").alias("a"))
-    e2 = eligible.select("universe", "window_id", F.col("symbol").alias("b"))
-    ep = e1.join(e2, ["universe", "window_id"]).where(F.col("a") <= F.col("b"))
-    mom = stats.select("window_id", "symbol", (F.col("sx") / t).alias("m"), (F.col("sxx") / t).alias("q"), (F.col("x_min") < F.col("x_max")).alias("moves"))
-    ma = mom.select("window_id", F.col("symbol").alias("a"), F.col("m").alias("ma"), F.col("q").alias("qa"), F.col("moves").alias("moves_a"))
-    mb = mom.select("window_id", F.col("symbol").alias("b"), F.col("m").alias("mb"), F.col("q").alias("qb"), F.col("moves").alias("moves_b"))
-    j = ep.join(sxy, ["window_id", "a", "b"]).join(ma, ["window_id", "a"]).join(mb, ["window_id", "b"])
+    moments = eligible.join(stats, ["window_id", "symbol"]).select(
+        "universe", "window_id", "symbol", (F.col("sx") / t).alias("m"), (F.col("sxx") / t).alias("q"), (F.col("x_min") < F.col("x_max")).alias("moves")
+    )
+
+    def end(s):
+        return moments.select("universe", "window_id", F.col("symbol").alias(s), *(F.col(c).alias(f"{c}{sep}{s}") for c, sep in (("m", ""), ("q", ""), ("moves", "_"))))
+
+    # each sum finds its symbols' rows by name, so no task sees all pairs of a group
+    j = sxy.join(end("a"), ["window_id", "a"]).join(end("b"), ["universe", "window_id", "b"])
     var_a = F.col("qa") - F.col("ma") * F.col("ma")
     var_b = F.col("qb") - F.col("mb") * F.col("mb")
     # the variance of a constant series is 0, whatever rounding leaves of it
