@@ -108,6 +108,13 @@ def default_as_of(cal: Calendar) -> dt.date | None:
     return cal.last + dt.timedelta(days=1) if cal.last else None
 
 
+def next_session(cal: Calendar) -> dt.date | None:
+    """The coming session: the first weekday after the last one. The calendar lists no holidays ahead."""
+    if cal.last is None:
+        return None
+    return cal.last + dt.timedelta(days=max(1, 7 - cal.last.weekday()) if cal.last.weekday() >= 4 else 1)
+
+
 def last_session_before(cal: Calendar, day: dt.date) -> dt.date | None:
     """The latest session strictly before ``day``, read from the calendar."""
     row = cal.sessions.where(F.col("date") < F.lit(day)).agg(F.max("date").alias("d")).first()

@@ -4,10 +4,13 @@ import datetime as dt
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from marketgrid.operators import model as mdl
 from marketgrid.operators import predictions as pred_ops
+from marketgrid.operators.calendar import Calendar, next_session
+from marketgrid.plans import common
 from marketgrid.plans import model as model_job
 from marketgrid.sources import prediction_files as pf
 
@@ -51,8 +54,31 @@ def test_files_round_trip_exactly(spark, sf001):
     assert back.where((F.col("model_name") != "baseline") | (F.col("version") != "v1")).count() == 0
 
 
-def test_job_predicts_the_held_out_sessions(spark, sf001):
-    out = model_job.baseline_return_model(spark, sf001, holdout=20)
-    dates = [r["date"] for r in out.select("date").distinct().collect()]
-    assert 0 < len(dates) <= 20
+def test_job_predicts_the_last_sessions_and_the_coming_one(spark, sf001):
+    out = model_job.baseline_return_model(spark, sf001, past=20).checkpoint()
+    dates = sorted(r["date"] for r in out.select("date").distinct().collect())
+    full = common.calendar(spark, sf001)
+    assert dates == sorted(r["date"] for r in full.sessions.where(F.col("idx") >= full.n - 20).collect()) + [next_session(full)]
+    assert dates[-1].weekday() < 5 and out.where(F.col("date") == dates[-1]).count() > 0
     assert out.groupBy("date", "universe", "symbol").count().where("count > 1").count() == 0
+
+
+def test_forecasts_know_only_the_past(spark):
+    rows = synthetic_rows(spark, n_days=120, n_sym=8)
+    day = dt.date(2020, 3, 1)
+    dates = spark.createDataFrame([(day,), (dt.date(2020, 4, 1),)], "date date")
+    later = F.col("target_date") > F.lit(day)
+    changed = rows.withColumn("target", F.when(later, F.col("target") * 9).otherwise(F.col("target")))
+
+    def on_day(table):
+        return sorted(map(tuple, mdl.fit_each(table, dates).where(F.col("date") == F.lit(day)).collect()))
+
+    assert on_day(rows) == on_day(changed)
+    alone = mdl.fit(rows.where(~later)).first()
+    both = mdl.fit_each(rows, dates).where(F.col("date") == F.lit(day)).first()
+    assert both["n"] == alone["n"] and all(math.isclose(both[f"b_{t}"], alone[f"b_{t}"], rel_tol=1e-9) for t in mdl.TERMS)
+
+
+@pytest.mark.parametrize("last,coming", [("2024-01-04", "2024-01-05"), ("2024-01-05", "2024-01-08"), ("2024-01-06", "2024-01-08"), ("2024-01-07", "2024-01-08")])
+def test_the_coming_session_is_a_weekday(last, coming):
+    assert next_session(Calendar(None, 1, None, dt.date.fromisoformat(last))) == dt.date.fromisoformat(coming)
