@@ -92,6 +92,26 @@ def refreshed_truth(bars: DataFrame, full: Calendar, intervals: DataFrame, start
     return rows.select(*TRUTH_COLS)
 
 
+def truth_changes(stored: DataFrame, padded: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows in which stored truth differs from the prices as now known.
+
+    ``padded`` has the padded returns of all symbols concerned. A stored row is ``updated`` if its close or a return
+    differs, also for symbols that have left their universe; a session of a current member that is not stored is
+    ``inserted``. Returns ``TRUTH_COLS`` with ``change`` and ``old_close``.
+    """
+    pairs = members.select("universe", "symbol", F.lit(True).alias("current"))
+    pairs = pairs.unionByName(stored.select("universe", "symbol", F.lit(False).alias("current")).distinct())
+    pairs = pairs.groupBy("universe", "symbol").agg(F.max("current").alias("current"))
+    values = ("close", "arith_ret", "log_ret")
+    old = stored.select("date", "universe", "symbol", *[F.col(c).alias(f"old_{c}") for c in values], F.lit(True).alias("known"))
+    rows = padded.join(pairs, "symbol").join(old, ["date", "universe", "symbol"], "left")
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"old_{c}"))
+    change = F.when(F.col("known") & ~same, "updated").when(F.col("known").isNull() & F.col("current"), "inserted")
+    return rows.select("date", "universe", "symbol", change.alias("change"), "old_close", *values).where(F.col("change").isNotNull())
+
+
 def membership_of(truth: DataFrame) -> DataFrame:
     return truth.select("date", "universe", "symbol").distinct()
 

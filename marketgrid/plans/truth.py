@@ -10,8 +10,9 @@ from pyspark.sql import types as T
 
 from .. import sinks
 from ..operators import predictions as pred_ops
+from ..operators import returns as ret
 from ..operators import truth as tr
-from ..operators.calendar import default_as_of, nth_last_session
+from ..operators.calendar import Calendar, default_as_of, nth_last_session
 from ..sources import prediction_files as pf
 from ..sources import tables
 from . import common
@@ -170,6 +171,28 @@ def refresh_incremental(spark: SparkSession, root: str, cut=None, as_of=None) ->
     return read_truth(spark, wh)
 
 
+def repair(spark: SparkSession, bars: DataFrame, full: Calendar, intervals: DataFrame, wh: sinks.Warehouse,
+           start=common.HISTORY_START, as_of=None) -> DataFrame:
+    """Bring stored truth in line with late and restated prices; return every changed row with its old and new close.
+
+    Only years with changes are rewritten. Membership goes first and truth last, and changes are told from stored
+    truth, so a rerun after a stop completes the repair, and one more finds nothing to do.
+    """
+    end = common.as_date(as_of) or default_as_of(full)
+    stored, members = read_truth(spark, wh), tr.current_members(intervals, full, end)
+    symbols = members.select("symbol").unionByName(stored.select("symbol")).distinct()
+    padded = ret.returns_padded(bars, full.restrict(common.as_date(start), end), adjusted=True, symbols=symbols)
+    changes = tr.truth_changes(stored, padded, members).checkpoint(eager=True)
+    years = [r["y"] for r in changes.select(F.year("date").alias("y")).distinct().collect()]
+    if years:
+        kept = sinks.read_stored(spark, wh.table("truth"), tables.TRUTH, years).join(changes, TRUTH_KEY, "left_anti")
+        repaired = kept.unionByName(changes.select(*tables.TRUTH.fieldNames())).checkpoint(eager=True)
+        added = tr.membership_of(changes.where("change = 'inserted'"))
+        sinks.insert_missing(spark, added, wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP, TRUTH_KEY)
+        sinks.overwrite_partitions(repaired, wh.table("truth"), tables.TRUTH)
+    return changes
+
+
 def truth_view(truth: DataFrame, membership: DataFrame, universe: str) -> DataFrame:
     """Truth inner-joined to dated membership for one universe, as the warehouse views define it."""
     m = membership.where(F.col("universe") == F.lit(universe)).select(*TRUTH_KEY)
