@@ -194,3 +194,27 @@ def ranking_backtest(latest: DataFrame, truth: DataFrame, buckets: int = 5) -> D
     daily = ranked.groupBy("date", *model, bucket.alias("bucket")).agg(F.count("*").alias("n_symbols"), F.avg("arith_ret").alias("ret"))
     so_far = Window.partitionBy(*model, "bucket").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.withColumn("level", F.product(1 + F.col("ret")).over(so_far))
+
+
+def ensemble(kept: DataFrame, truth: DataFrame, name: str = "ensemble") -> DataFrame:
+    """One forecast per (date, universe, symbol) from all models: date, universe, symbol, pred_log_ret, n_models.
+
+    Of each model, whatever its version, the latest run counts. Models weigh by the inverse of their mean squared
+    error in the universe on earlier dates; those without any such date count only where all are without.
+    """
+    rows = kept.where(~F.col("model_name").eqNullSafe(name)).groupBy("date", "universe", "symbol", "model_name")
+    rows = rows.agg(F.max(F.struct("run_timestamp", "pred_log_ret"))["pred_log_ret"].alias("pred"))
+    real = truth.select("date", "universe", "symbol", "log_ret")
+    missed = (F.col("pred") - F.col("log_ret")) ** 2
+    daily = rows.join(real, ["date", "universe", "symbol"], "left").groupBy("universe", "model_name", "date").agg(F.sum(missed).alias("missed"), F.count(missed).alias("n"))
+    before = Window.partitionBy("universe", "model_name").orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    errors = daily.select(F.col("universe").alias("in"), F.col("model_name").alias("model"), F.col("date").alias("on"), (F.sum("missed").over(before) / F.nullif(F.sum("n").over(before), F.lit(0))).alias("error"))
+    same = (F.col("date") == F.col("on")) & (F.col("universe") == F.col("in")) & F.col("model_name").eqNullSafe(F.col("model"))
+    weight = 1 / (F.col("error") + 1e-12)
+    out = rows.join(errors, same).groupBy("date", "universe", "symbol").agg(
+        F.sum(F.col("pred") * weight).alias("weighted"), F.sum(weight).alias("weights"), F.count(weight).alias("known"), F.avg("pred").alias("plain"), F.count("*").alias("n")
+    )
+    judged = F.col("known") > 0
+    return out.select(
+        "date", "universe", "symbol", F.when(judged, F.col("weighted") / F.col("weights")).otherwise(F.col("plain")).alias("pred_log_ret"), F.when(judged, F.col("known")).otherwise(F.col("n")).alias("n_models")
+    )

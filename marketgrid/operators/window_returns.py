@@ -70,6 +70,12 @@ class Covariance:
         self.scale = (1 - self.shrinkage) / t
         self.variances = (1 - self.shrinkage) * variances + self.ridge
 
+    def among(self, kept: np.ndarray) -> Covariance:
+        """The same covariance for some of the symbols."""
+        part = Covariance.__new__(Covariance)
+        part.__dict__ = self.__dict__ | {"y": self.y[kept], "variances": self.variances[kept]}
+        return part
+
     def times(self, w: np.ndarray) -> np.ndarray:
         return self.scale * (self.y @ (w @ self.y)) + self.ridge * w
 

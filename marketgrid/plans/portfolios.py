@@ -13,11 +13,12 @@ from ..operators import backtest as bt
 from ..operators import network as nw
 from ..operators import returns as ret
 from ..operators import truth as tr
-from ..operators.calendar import default_as_of
+from ..operators.calendar import Calendar, default_as_of
 from ..sources import tables
 from . import common
 from . import reference_sql as rs
 from .constituents import constituent_sectors
+from .model import forecasts, training_rows
 from .risk import BENCHMARK, DECLARED, RiskInputs, RiskParams
 
 DEFAULT_CAP = 0.05
@@ -48,11 +49,13 @@ def network_edges_detoned(spark: SparkSession, root: str, params: RiskParams = D
 
 def sector_network_clusters(spark: SparkSession, root: str, params: RiskParams = DECLARED, min_size: int = 3) -> DataFrame:
     """Clusters of each de-toned spanning tree, compared with the sectors of the latest listings."""
-    listed = constituent_sectors(spark, root)
-    # the latest listing in any universe; of several sectors there, the alphabetically first
+    return nw.sector_clusters(network_edges_detoned(spark, root, params), latest_sectors(spark, root), min_size)
+
+
+def latest_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """Sector of each symbol in its latest listing in any universe; of several there, the alphabetically first."""
     newest = F.min(F.struct((-F.unix_date("as_of")).alias("age"), "sector"))
-    sectors = listed.groupBy("symbol").agg(newest["sector"].alias("sector"))
-    return nw.sector_clusters(network_edges_detoned(spark, root, params), sectors, min_size)
+    return constituent_sectors(spark, root).groupBy("symbol").agg(newest["sector"].alias("sector"))
 
 
 def _centrality(ri: RiskInputs):
@@ -158,27 +161,72 @@ def optimized_portfolio_backtest(spark: SparkSession, root: str, params: RiskPar
     return bt.backtest(weights.checkpoint(eager=True), _padded(ri), ri.full)
 
 
+def _members(spark: SparkSession, root: str, full: Calendar, b: DataFrame) -> DataFrame:
+    """Returns of point-in-time members, which make the equal-weight benchmark."""
+    intervals = tables.membership_intervals(spark, root)
+    return tr.point_in_time_truth(spark, b, full, intervals, common.HISTORY_START, default_as_of(full))
+
+
 def equal_weight_benchmark(spark: SparkSession, root: str) -> DataFrame:
     """Equal-weight benchmark level of each universe over point-in-time members."""
     full = common.calendar(spark, root)
-    b = common.bars(spark, root, full)
-    iv = tables.membership_intervals(spark, root)
-    pit = tr.point_in_time_truth(spark, b, full, iv, common.HISTORY_START, default_as_of(full))
-    return bt.equal_weight_benchmark(pit)
+    return bt.equal_weight_benchmark(_members(spark, root, full, common.bars(spark, root, full)))
+
+
+def _all_weights(ri: RiskInputs, cap: float) -> DataFrame:
+    """Weights of the network portfolios and the optimised ones, solved once."""
+    ri.materialize()
+    weights = nw.central_peripheral(_centrality(ri)[1], ri.rw.public(), ri.params.k)
+    for name, w in _optimized(ri, cap).items():
+        weights = weights.unionByName(_with_window(w, ri, name))
+    return weights.checkpoint(eager=True)
 
 
 def portfolio_performance_report(spark: SparkSession, root: str, params: RiskParams = DECLARED, cap: float = DEFAULT_CAP) -> DataFrame:
     """Every network and optimised portfolio beside its universe's equal-weight benchmark."""
     ri = RiskInputs(spark, root, params)
-    ri.materialize()
-    weights = nw.central_peripheral(_centrality(ri)[1], ri.rw.public(), params.k)
-    optimized = _optimized(ri, cap)
-    for name, w in optimized.items():
-        weights = weights.unionByName(_with_window(w, ri, name))
-    held = bt.backtest(weights.checkpoint(eager=True), _padded(ri), ri.full).select("universe", "portfolio", "date", "ret")
-    bench = equal_weight_benchmark(spark, root).select("universe", F.lit("benchmark").alias("portfolio"), "date", F.col("avg_ret").alias("ret"))
-    # central, peripheral, the optimised ones and the benchmark
-    return bt.performance_report(held.unionByName(bench), n_series=len(optimized) + 3)
+    held = bt.backtest(_all_weights(ri, cap), _padded(ri), ri.full).select("universe", "portfolio", "date", "ret")
+    bench = bt.equal_weight_benchmark(_members(spark, root, ri.full, ri.bars)).select("universe", F.lit("benchmark").alias("portfolio"), "date", F.col("avg_ret").alias("ret"))
+    # central, peripheral, HRP, capped HRP, risk budgets and the benchmark
+    return bt.performance_report(held.unionByName(bench), n_series=6)
+
+
+def portfolio_attribution(spark: SparkSession, root: str, params: RiskParams = DECLARED, cap: float = DEFAULT_CAP) -> DataFrame:
+    """Each portfolio's return over its benchmark, by sector: from sector weights and from the choice of stocks."""
+    ri = RiskInputs(spark, root, params)
+    held = bt.held_returns(_all_weights(ri, cap), _padded(ri), ri.full).join(ri.full.broadcast().select("idx", "date"), "idx")
+    members = _members(spark, root, ri.full, ri.bars).where(F.col("arith_ret").isNotNull()).select("universe", "date", "symbol", "arith_ret")
+    # both feed the days that count and the sums
+    return bt.attribution(held.drop("idx", "window_id").checkpoint(eager=True), members.checkpoint(eager=True), latest_sectors(spark, root))
+
+
+def _forecast_weights(ri: RiskInputs, aversion: float, cap: float) -> DataFrame:
+    rows, _ = training_rows(ri.spark, ri.root)
+    ends = ri.rw.public().select("window_id", "window_end")
+    ahead = forecasts(rows.checkpoint(eager=True), ends.select(F.col("window_end").alias("date")))
+    ahead = ahead.join(ends.withColumnRenamed("window_end", "date"), "date").select("universe", "window_id", "symbol", "pred_log_ret")
+    return al.forecast_weights(ri.returns, ahead, aversion, cap).join(ends, "window_id").checkpoint(eager=True)
+
+
+def forecast_portfolio(spark: SparkSession, root: str, params: RiskParams = DECLARED, aversion: float = 10.0, cap: float = 0.1) -> DataFrame:
+    """Long-only portfolios from return forecasts and the risk model, one per universe and window, stored and read back.
+
+    Forecasts are for the session after each window and come from models fitted on returns up to its end.
+    """
+    weights = _forecast_weights(RiskInputs(spark, root, params), aversion, cap)
+    path = sinks.Warehouse.fresh(spark, "forecast-portfolio").table("forecast_portfolios")
+    columns = ["window_id", "window_end", "symbol", "pred_log_ret", "weight"]
+    weights.select("universe", *columns).write.partitionBy("universe").parquet(path)
+    return sinks.read_notes(spark, path, "window_id int, window_end date, symbol string, pred_log_ret double, weight double, universe string").select("universe", *columns)
+
+
+def rebalance_trades(spark: SparkSession, root: str, params: RiskParams = DECLARED, cap: float = DEFAULT_CAP, aversion: float = 10.0, forecast_cap: float = 0.1) -> DataFrame:
+    """What every portfolio buys and sells at the end of each window, and its turnover."""
+    ri = RiskInputs(spark, root, params)
+    forecast = _forecast_weights(ri, aversion, forecast_cap).where("weight > 0")
+    weights = _all_weights(ri, cap).unionByName(forecast.select("universe", "window_id", "window_end", F.lit("forecast").alias("portfolio"), "symbol", "weight"))
+    trades = bt.rebalance_trades(weights, _padded(ri), ri.full).join(ri.rw.public().select("window_id", "window_end"), "window_id")
+    return trades.select("universe", "portfolio", "window_id", "window_end", "symbol", "weight_before", "weight_after", "trade", "turnover")
 
 
 def overlap_aligned_comparison(spark: SparkSession, root: str, benchmark: str = BENCHMARK) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import sinks
 from ..operators import predictions as ops
@@ -124,6 +125,19 @@ def duplicate_prediction_files(spark: SparkSession, root: str) -> DataFrame:
     return ops.duplicate_files(tables.prediction_files(spark, root))
 
 
+def prediction_ensemble(spark: SparkSession, root: str) -> DataFrame:
+    """All models' predictions combined into one per constituent, appended to the predictions table as model 'ensemble'."""
+    full = common.calendar(spark, root)
+    files, lines = parsed(spark, root)
+    lines = lines.checkpoint(eager=True)  # the keys, their truth and the predictions all read them
+    truth = tr.truth_at_keys(ops.key_index(lines), common.bars(spark, root, full), full)
+    rows = ops.ensemble(ops.kept_predictions(lines), truth).checkpoint(eager=True)
+    wh = sinks.Warehouse.fresh(spark, "ensemble")
+    stored = rows.withColumns({"model_name": F.lit("ensemble"), "version": F.lit("v1"), "run_timestamp": F.lit(ops.run_stamps(files)[1]).cast("timestamp")})
+    sinks.append(stored, wh.table("predictions"), tables.PREDICTIONS, "date")
+    return rows
+
+
 def prediction_ranking_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Returns and levels of five groups of constituents per model, from highest to lowest prediction."""
     full = common.calendar(spark, root)
@@ -176,6 +190,17 @@ DUPLICATE_PREDICTION_FILES_SQL = """
 SELECT file_id, min(file_id) OVER (PARTITION BY body) AS group_first, count(*) OVER (PARTITION BY body) AS n_copies
 FROM prediction_files QUALIFY count(*) OVER (PARTITION BY body) >= 2"""
 
+PREDICTION_ENSEMBLE_SQL = rs.BASE + rs.PREDICTION_LINES + rs.TRUTH_AT_KEYS + """,
+counting AS (SELECT date, universe, symbol, model_name, pred_log_ret AS pred FROM preds WHERE model_name IS DISTINCT FROM 'ensemble'
+  QUALIFY row_number() OVER (PARTITION BY date, universe, symbol, model_name ORDER BY run_timestamp DESC NULLS LAST, pred_log_ret DESC) = 1),
+missed AS (SELECT l.universe, l.model_name, l.date, (l.pred - t.log_ret) ^ 2 AS e FROM counting l JOIN key_truth t USING (date, universe, symbol)),
+errors AS (SELECT d.universe, d.model_name, d.date, avg(m.e) AS error FROM (SELECT DISTINCT universe, model_name, date FROM counting) d
+  JOIN missed m ON m.universe = d.universe AND m.model_name IS NOT DISTINCT FROM d.model_name AND m.date < d.date GROUP BY ALL)
+SELECT l.date, l.universe, l.symbol,
+  CASE WHEN count(error) > 0 THEN sum(pred / (error + 1e-12)) / sum(1 / (error + 1e-12)) ELSE avg(pred) END AS pred_log_ret,
+  CASE WHEN count(error) > 0 THEN count(error) ELSE count(*) END AS n_models
+FROM counting l LEFT JOIN errors e ON e.universe = l.universe AND e.date = l.date AND e.model_name IS NOT DISTINCT FROM l.model_name GROUP BY ALL"""
+
 PREDICTION_RANKING_BACKTEST_SQL = rs.BASE + rs.TIMELINE + rs.padded("p", rs.HISTORY_START, rs.DEFAULT_AS_OF, "SELECT symbol FROM timeline") + rs.PREDICTION_LINES + """,
 matched AS (SELECT l.date, l.universe, l.model_name, l.version, l.symbol, l.pred_log_ret, w.arith_ret
   FROM latest l JOIN timeline t ON t.date = l.date AND t.universe = l.universe AND t.symbol = l.symbol

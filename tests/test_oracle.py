@@ -14,7 +14,7 @@ JOBS = {
               "truth_universe_view", "truth_point_in_time", "truth_for_predictions"],
     "predictions": ["ingest_prediction_files", "prediction_key_index", "track_predictions", "prediction_overlay",
                     "prediction_error_metrics", "prediction_coverage", "unmatched_predictions", "duplicate_prediction_files",
-                    "prediction_ranking_backtest"],
+                    "prediction_ranking_backtest", "prediction_ensemble"],
     "constituents": ["extract_constituents_html", "refresh_constituents", "constituent_discrepancies", "constituent_sectors"],
     "quality": ["data_quality_report", "restatement_audit", "late_arrival_report", "split_events", "rolling_volatility",
                 "drawdowns", "annual_returns"],
@@ -26,7 +26,7 @@ JOBS = {
 # Jobs whose input rules are most exposed to repeated rows, repeated keys and nulls.
 ODD = ["ingest_price_deliveries", "returns_padded", "universe_timeline", "membership_changes", "backfill_full",
        "ingest_prediction_files", "prediction_key_index", "data_quality_report", "restatement_audit", "extract_constituents_html",
-       "constituent_sectors", "prediction_ranking_backtest"]
+       "constituent_sectors", "prediction_ranking_backtest", "prediction_ensemble"]
 
 CASES = [(m, j) for m, js in JOBS.items() for j in js]
 
