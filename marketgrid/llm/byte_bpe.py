@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgrid.llm.text_blocks import plain_texts
+
 # How texts are cut into pieces before encoding: English contractions, words, numbers,
 # other signs, white space. \s is written out, since libraries differ on control characters.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
@@ -159,25 +161,41 @@ class Encoder(dict):
         return b"".join(map(self.__getitem__, self.pieces(text)))
 
 
-# Bytes that a character has, by its first byte; continuation bytes and invalid ones count as one.
-CHAR_BYTES = np.ones(256, np.int8)
-CHAR_BYTES[0xC2:0xE0], CHAR_BYTES[0xE0:0xF0], CHAR_BYTES[0xF0:0xF5] = 2, 3, 4
+def _utf8_states() -> np.ndarray:
+    """Next state by state and byte. In state 0 no character is open.
+
+    In states 1 to 3 so many bytes of one are to come. After some first bytes not every second one is allowed; these have
+    states of their own. A byte that doesn't fit starts anew.
+    """
+    table = np.zeros((8, 256), np.int8)
+    table[:, 0xC2:0xE0], table[:, 0xE0:0xF0], table[:, 0xF0:0xF5] = 1, 2, 3
+    for first, state, start, end, then in ((0xE0, 4, 0xA0, 0xC0, 1), (0xED, 5, 0x80, 0xA0, 1), (0xF0, 6, 0x90, 0xC0, 2), (0xF4, 7, 0x80, 0x90, 2)):
+        table[:, first] = state
+        table[state, start:end] = then
+    table[2, 0x80:0xC0], table[3, 0x80:0xC0] = 1, 2
+    return table
+
+
+UTF8_STATES = _utf8_states().tolist()
 
 
 class StreamDecoder:
     """Turns ids into text as they come; the bytes of an unfinished character wait for the next ids."""
 
     def __init__(self, tokens: list[bytes]):
-        self.tokens, self.waiting = tokens, b""
+        self.tokens, self.state, self.waiting = tokens, 0, b""
 
     def feed(self, ids: Iterable[int], last: bool = False) -> str:
-        data = self.waiting + b"".join(map(self.tokens.__getitem__, ids))
+        new = b"".join(map(self.tokens.__getitem__, ids))
+        data = self.waiting + new
+        # An unfinished character has three bytes at most, so only these can still matter to the state.
+        if len(new) > 3:
+            self.state = 0
+        for byte in new[-3:]:
+            self.state = UTF8_STATES[self.state][byte]
         done = len(data)
-        for back in range(1, min(3, done) + 1) if not last else ():
-            lead = data[-back]
-            if lead & 0xC0 != 0x80:
-                done -= back if CHAR_BYTES[lead] > back else 0
-                break
+        if self.state and not last:
+            done = max(i for i in range(max(0, done - 3), done) if data[i] >= 0xC0)
         self.waiting = data[done:]
         return data[:done].decode("utf-8", "replace")
 
@@ -217,11 +235,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, _ = _ready(name, shared.value)
         for column in texts:
-            packed = [encoder.encode(x.as_py() or "") for x in column]
+            packed = [encoder.encode(x) for x in plain_texts(column)]
             ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
-    return docs.withColumn(into, ids(F.col(text)))
+    return docs.withColumn(into, ids(F.col(text).cast("binary")))
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", into: str = "text") -> DataFrame:
@@ -250,8 +268,8 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", int
         encoder, table = _ready(name, shared.value)
         for column in texts:
             counts, of_ids, of_text = [], [], []
-            for x in column:
-                packed = encoder.encode(x.as_py() or "")
+            for x in plain_texts(column):
+                packed = encoder.encode(x)
                 ids = np.frombuffer(packed, "<u4")
                 decoder, decoded = StreamDecoder(table), hashlib.sha256()
                 for at in range(0, len(ids), chunk):
@@ -261,4 +279,4 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", int
                 of_text.append(decoded.hexdigest())
             yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(of_ids, pa.string()), pa.array(of_text, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.withColumn(into, digests(F.col(text)))
+    return docs.withColumn(into, digests(F.col(text).cast("binary")))

@@ -52,7 +52,7 @@ def _are_stars(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.sum("under").alias("under"), F.max("over").alias("over")).where("under + over > 1 AND under > 0").isEmpty()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Smallest reachable node of every node in ``links`` (a, b), as rows (node, component).
 
     Nodes are integers, or structs of integers without nulls. Tasks of about ``LINKS_PER_TASK``
@@ -67,15 +67,11 @@ def connected_components(links: DataFrame, max_rounds: int = 50) -> DataFrame:
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     links = links.where("a > b")
     links = links.repartition(1 + links.count() // LINKS_PER_TASK).mapInArrow(_stars, links.schema).checkpoint()
-    for _ in range(max_rounds):
-        if _are_stars(links):
-            break
+    while not _are_stars(links):
         both = links.select("a", "b").union(links.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("p"))
         links = small.select("p.*").where("a > b").distinct().checkpoint()
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     return nodes.join(links.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("b", "node").alias("component"))

@@ -33,6 +33,7 @@ PERCENT = 80
 TREE_DOCS = 1000  # documents in one prefix tree
 COMMON_DOCS = 8  # documents of a large group that all its trees hold, about
 PART_GRAMS = 3_000_000  # n-grams of a level whose keys one task compares, about
+MAX_BROADCAST_GROUPS = 500_000
 SLICE_DOCS = 2000  # documents whose keys are held at once
 _INDEX_BITS = 24  # low bits of a packed key: which document of its row it belongs to
 
@@ -114,7 +115,8 @@ def _spread_keys(parts: int, words: int, percent: int):
                 used, index = np.unique(who[at], return_inverse=True)
                 packed = tb.mix(key[at]) >> np.uint64(_INDEX_BITS) << np.uint64(_INDEX_BITS) | index.astype(np.uint64)
                 out.append((int(p), node[used].tobytes(), packed.tobytes(), b""))
-            out[0] = (*out[0][:3], np.array(copies, "<i8").tobytes())
+            pairs = np.array(copies, "<i8").reshape(-1, 2)  # dealt to all parts
+            out = [(*row[:3], pairs[i :: len(out)].tobytes()) for i, row in enumerate(out)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))], ["part", "nodes", "keys", "copies"])
 
     return rows
@@ -235,7 +237,9 @@ def similar_components(docs: DataFrame, doc: str = "doc_id", text: str = "text",
 
 def _group_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
     """Links that connect all similar documents of each group."""
-    members = groups.join(groups.groupBy("group").agg(F.count("*").alias("size")), "group")
+    # Only large groups need their sizes. There are few of them, so their members stay where they are.
+    sizes = groups.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > TREE_DOCS).checkpoint()
+    members = groups.join(F.broadcast(sizes) if sizes.count() <= MAX_BROADCAST_GROUPS else sizes, "group", "left").fillna(1, ["size"])
     trees = F.ceil(F.col("size") / TREE_DOCS).cast("int")
     dealt = F.pmod(F.xxhash64("doc"), trees)
     in_all = F.pmod(F.xxhash64("doc", F.lit(1)), F.col("size")) < COMMON_DOCS

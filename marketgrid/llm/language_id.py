@@ -83,7 +83,7 @@ def _has_letter(texts: pa.Array, block: tb.Block, at: int) -> np.ndarray:
     ascii_letter[128:] = False
     found = block.count(ascii_letter[block.data]) > 0
     for i in np.flatnonzero(~found & (block.count(block.data >= 128) > 0)):
-        found[i] = any(map(str.isalpha, texts[at + int(i)].as_py()))
+        found[i] = any(map(str.isalpha, texts[at + int(i)].cast(pa.binary()).as_py().decode("utf-8", "replace")))
     return found
 
 

@@ -84,11 +84,11 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", text: str = "text"
     document go together. All columns and rows stay.
     """
     spread = spread_lines(docs, site, text, doc, min_sites, long_min_sites).checkpoint()
-    hashes = F.array_distinct(F.transform(F.split(text, "\n"), line_hash))
+    hashes = F.array_distinct(F.transform(F.split(docs[text], "\n"), line_hash))
     held = docs.select(F.col(doc).alias("_doc"), F.explode(hashes).alias("line")).where("line IS NOT NULL AND _doc IS NOT NULL")
     gone = held.join(_sized(spread), "line").where("_doc != first_doc").groupBy("_doc").agg(F.collect_set("line").alias("_gone"))
-    left = F.filter(F.split(text, "\n"), lambda line: ~F.coalesce(F.array_contains("_gone", line_hash(line)), F.lit(False)))
+    left = F.filter(F.split(docs[text], "\n"), lambda line: ~F.coalesce(F.array_contains(gone["_gone"], line_hash(line)), F.lit(False)))
     names = [docs[c] for c in docs.columns]
     return docs.join(gone, docs[doc] == gone["_doc"], "left").select(
-        *(F.when(F.col("_gone").isNull(), c).otherwise(F.array_join(left, "\n")).alias(text) if name == text else c for name, c in zip(docs.columns, names))
+        *(F.when(gone["_gone"].isNull(), c).otherwise(F.array_join(left, "\n")).alias(text) if name == text else c for name, c in zip(docs.columns, names))
     )

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketgrid.llm.text_blocks import plain_texts
+
 # Kinds in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "token", "key")
 
@@ -32,7 +34,6 @@ KEY_START = re.compile(r"[MAb](?:(?<![A-Za-z0-9+/].)|(?<=\\[nrt].))[A-Za-z0-9+/]
 KEY_LINE = re.compile(r"(?:[\x20\t]*(?:(?:\\+r)?\\+n|\r?\n)[\x20\t]*)?([A-Za-z0-9+/]+)")
 PADDING = re.compile("={0,2}")
 MIN_KEY_CHARS = 40
-MAX_SSH_CHARS = 1 << 16  # several times the longest key that OpenSSH makes
 HEX_KEY = re.compile(r"[0-9a-fA-F]{64,}")
 
 # ASN.1 tags that keys and certificates are made of; 0x20 marks values made of other values.
@@ -141,7 +142,7 @@ def _key_end(text: str, start: int) -> int | None:
         return lines[-1][1] if is_asn1_key(_decoded("".join(text[a:b] for a, b in lines))) else None
     if not (SSH_PRIVATE.startswith(head) or head[4:].startswith(SSH_NAMES)):
         return None
-    lines = _key_lines(text, start, MAX_SSH_CHARS)
+    lines = _key_lines(text, start, len(text))
     data = _decoded("".join(text[a:b] for a, b in lines))
     if data.startswith(SSH_PRIVATE):
         return _key_lines(text, start, _n_chars(_private_key_size(data)))[-1][1]
@@ -182,13 +183,13 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
 def scan(docs: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
     """Add the secrets of every whole text as an array of (start, end, kind), in characters, end exclusive.
 
-    A null or empty text has none. Every row stays; a column already called ``into`` is replaced.
+    A null or empty text has none; bytes that are no UTF-8 count as replacement characters. Every row stays; a column already called ``into`` is replaced.
     """
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
 
     @F.arrow_udf("array<struct<start:int,end:int,kind:string>>")
     def found(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in texts:
-            yield pa.array([[dict(zip(("start", "end", "kind"), span)) for span in find_secrets(x.as_py() or "")] for x in column], kind)
+            yield pa.array([[dict(zip(("start", "end", "kind"), span)) for span in find_secrets(x)] for x in plain_texts(column)], kind)
 
-    return docs.withColumn(into, found(F.col(text)))
+    return docs.withColumn(into, found(F.col(text).cast("binary")))

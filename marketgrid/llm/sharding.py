@@ -21,11 +21,11 @@ def ring(spark: SparkSession, shards: int, virtual_nodes: int = VIRTUAL_NODES, c
     """Shard of every cell: that of the next virtual node clockwise. The table has ``cells`` rows."""
     nodes = spark.range(shards * virtual_nodes).select((F.col("id") % shards).cast("int").alias("shard"), F.pmod(F.xxhash64(F.lit("node"), "id"), F.lit(cells)).alias("cell"))
     at = nodes.groupBy("cell").agg(F.min("shard").alias("node"))
-    clockwise = Window.orderBy("cell").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    backwards = Window.orderBy(F.desc("cell")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return spark.range(cells).withColumnRenamed("id", "cell").join(at, "cell", "left").select(
         F.col("cell").cast("int").alias("cell"),
-        F.coalesce(F.first("node", ignorenulls=True).over(clockwise), F.first("node", ignorenulls=True).over(whole)).alias("home"),
+        F.coalesce(F.last("node", ignorenulls=True).over(backwards), F.first("node", ignorenulls=True).over(whole)).alias("home"),
     )
 
 
@@ -58,7 +58,7 @@ def assign_shards(rows: DataFrame, key: list[str], shards: int, virtual_nodes: i
     An empty table gives an empty result.
     """
     spark = rows.sparkSession
-    homes = F.broadcast(ring(spark, shards, virtual_nodes, cells))  # of fixed size
+    homes = F.broadcast(ring(spark, shards, virtual_nodes, cells).checkpoint())  # of fixed size
     cell = F.pmod(F.xxhash64(F.lit("row"), *key), F.lit(cells)).cast("int")
     groups = rows.select(*key).groupBy(*key).agg(F.count("*").alias("_n")).withColumn("_cell", cell)
     loads = groups.groupBy(F.col("_cell").alias("cell")).agg(F.sum("_n").alias("n")).join(homes, "cell")

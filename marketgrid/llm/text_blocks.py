@@ -62,6 +62,12 @@ class SpanHash:
         return (self._sums[ends] - self._sums[starts]) * self._down[starts]
 
 
+def plain_texts(column: pa.Array) -> Iterator[str]:
+    """The texts of a column of bytes; a null one is empty, and bytes that are no UTF-8 become replacement characters."""
+    for text in column:
+        yield (text.as_py() or b"").decode("utf-8", "replace")
+
+
 def byte_set(*, outside: bytes) -> np.ndarray:
     """Table of 256 flags that are true for every byte but those given."""
     table = np.ones(256, bool)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.llm.byte_bpe import splitter
+from marketgrid.llm.text_blocks import plain_texts
 
 MAX_PIECES = 400_000
 NEVER = 1 << 40
@@ -145,6 +146,6 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
             _counters.clear()
             _counters[name] = Counter(shared.value)
         for column in texts:
-            yield pa.array([_counters[name].count(x.as_py() or "") for x in column], pa.int64())
+            yield pa.array([_counters[name].count(x) for x in plain_texts(column)], pa.int64())
 
-    return docs.withColumn(into, counted(F.col(text)))
+    return docs.withColumn(into, counted(F.col(text).cast("binary")))
