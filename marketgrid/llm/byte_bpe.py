@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgrid.llm.text_blocks import plain_texts
+from marketgrid.llm.text_blocks import plain_texts, worker_model
 
 # How texts are cut into pieces before encoding: English contractions, words, numbers,
 # other signs, white space. \s is written out, since libraries differ on control characters.
@@ -34,7 +34,7 @@ LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_TEXT = re.compile(r"[\t\n\r -~" + LATIN[6:] + "]*").fullmatch
 LATIN_SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+"
 MAX_STATES = 200_000
-MAX_PIECES = 400_000
+MAX_PIECES = 250_000
 LOOKAHEAD = 512  # bytes of one piece after which settled tokens leave
 NEVER = 1 << 40
 
@@ -77,6 +77,7 @@ class Transducer:
     def _forget(self) -> None:
         self.start = State(((None, b""),))
         self.states = {self.start.places: self.start}
+        self.shared: dict[tuple, tuple] = {}  # equal places of all states are one object
 
     def _edges(self, token: bytes, right: bool) -> list[tuple[bytes, int, int]]:
         """Tokens that stand at one edge of ``token`` while merges build it, each with the ranks at which it comes and goes.
@@ -109,7 +110,7 @@ class Transducer:
     def _step(self, state: State, byte: int) -> State:
         read = [(token, part + bytes([byte])) for token, part in state.places]
         ending = next(part for token, part in read if part in self.ranks and self._apart(token, part))
-        places = (*(place for place in read if place[1] in self.open), (ending, b""))
+        places = tuple(self.shared.setdefault(place, place) for place in (*(place for place in read if place[1] in self.open), (ending, b"")))
         if places not in self.states:
             self.states[places] = State(places)
         state.next[byte] = self.states[places]
@@ -207,15 +208,9 @@ def token_table(ranks: dict[bytes, int]) -> list[bytes]:
     return table
 
 
-_encoders: dict[str, tuple[Encoder, list[bytes]]] = {}
-
-
 def _ready(name: str, ranks: dict[bytes, int]) -> tuple[Encoder, list[bytes]]:
     """The encoder of a vocabulary, kept for the later tasks of a worker process."""
-    if name not in _encoders:
-        _encoders.clear()
-        _encoders[name] = Encoder(ranks), token_table(ranks)
-    return _encoders[name]
+    return worker_model(f"transducer {name}", lambda: (Encoder(ranks), token_table(ranks)))
 
 
 def _shared(docs: DataFrame, ranks: dict[bytes, int]):

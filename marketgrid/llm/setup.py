@@ -13,9 +13,15 @@ from marketgrid.session import shared_dir
 _shipped: set[str] = set()
 
 
+BATCH_ROWS = 2000  # texts that a Python worker holds at once; several copies of them are in memory
+ROWS_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def prepare(spark: SparkSession) -> None:
-    """Register the shared checkpoint folder, and send this package to the executors once per application."""
+    """Register the shared checkpoint folder, keep Arrow batches small, and send this package to the executors once per application."""
     shared_dir(spark)
+    if not 0 < int(spark.conf.get(ROWS_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(ROWS_SETTING, BATCH_ROWS)
     sc = spark.sparkContext
     if sc.applicationId not in _shipped:
         package = Path(__file__).parents[1]

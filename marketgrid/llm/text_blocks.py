@@ -7,7 +7,8 @@ block, a line end follows each text; it separates words in every word definition
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import gc
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,6 +63,24 @@ class SpanHash:
         return (self._sums[ends] - self._sums[starts]) * self._down[starts]
 
 
+_model: dict[str, object] = {}
+
+
+def worker_model(name: str, make: Callable[[], object]):
+    """The model called ``name``, made once and kept for the later tasks of a worker process; the one used before it goes."""
+    if name not in _model:
+        release_model()
+        _model[name] = make()
+    return _model[name]
+
+
+def release_model() -> None:
+    """Free the memory of the model kept, whose step is over once the worker turns to another one."""
+    if _model:
+        _model.clear()
+        gc.collect()
+
+
 def plain_texts(column: pa.Array) -> Iterator[str]:
     """The texts of a column of bytes; a null one is empty, and bytes that are no UTF-8 become replacement characters."""
     for text in column:
@@ -128,6 +147,7 @@ class Block:
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Blocks over a column of texts, in order; a null text is empty."""
+    release_model()
     held: list[bytes] = []
     size = 0
     for text in texts.cast(pa.large_binary()):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.llm.byte_bpe import splitter
-from marketgrid.llm.text_blocks import plain_texts
+from marketgrid.llm.text_blocks import plain_texts, worker_model
 
 MAX_PIECES = 400_000
 NEVER = 1 << 40
@@ -129,9 +129,6 @@ class Counter:
         return sum(map(self.size_of, self.pieces(text)))
 
 
-_counters: dict[str, Counter] = {}
-
-
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """Add the number of tokens of every whole text; a null or empty text has none.
 
@@ -142,10 +139,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", in
 
     @F.arrow_udf("bigint")
     def counted(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if name not in _counters:
-            _counters.clear()
-            _counters[name] = Counter(shared.value)
+        counter = worker_model(f"counter {name}", lambda: Counter(shared.value))
         for column in texts:
-            yield pa.array([_counters[name].count(x) for x in plain_texts(column)], pa.int64())
+            yield pa.array([counter.count(x) for x in plain_texts(column)], pa.int64())
 
     return docs.withColumn(into, counted(F.col(text).cast("binary")))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.llm.byte_bpe import splitter
+from marketgrid.llm.text_blocks import worker_model
 from marketgrid.llm.token_counts import byte_alphabet
 
 PART_BYTES = 64  # parts up to this length are encoded without further halves
@@ -225,9 +226,6 @@ class Encoder(dict):
         return out
 
 
-_encoders: dict[str, Encoder] = {}
-
-
 def _blocks(column: pa.Array) -> Iterator[list[str]]:
     """Texts in blocks of about ``BLOCK_CHARS``; bytes that are no UTF-8 become replacement characters."""
     held, size = [], 0
@@ -251,11 +249,9 @@ def encode(vocabulary: Vocabulary, docs: DataFrame, text: str = "text", into: st
 
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        if name not in _encoders:
-            _encoders.clear()
-            _encoders[name] = Encoder(shared.value)
+        encoder = worker_model(f"tree {name}", lambda: Encoder(shared.value))
         for column in texts:
-            packed = [ids for block in _blocks(column) for ids in _encoders[name].encode(block)]
+            packed = [ids for block in _blocks(column) for ids in encoder.encode(block)]
             ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
