@@ -15,7 +15,7 @@ import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
-from itertools import takewhile
+from itertools import filterfalse, takewhile
 from struct import pack
 
 import numpy as np
@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketgrid.llm.text_blocks import plain_texts, worker_model
+from marketgrid.llm.text_blocks import text_groups, worker_model
 
 # How texts are cut into pieces before encoding: English contractions, words, numbers,
 # other signs, white space. \s is written out, since libraries differ on control characters.
@@ -33,7 +33,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N
 LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 LATIN_TEXT = re.compile(r"[\t\n\r -~" + LATIN[6:] + "]*").fullmatch
 LATIN_SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]+|\s+(?!\S)|\s+"
-MAX_STATES = 200_000
+MAX_STEPS = 600_000  # transitions kept
+SLOT_BITS = 20
+SHORT = 64  # bytes of pieces that are read together
 MAX_PIECES = 250_000
 LOOKAHEAD = 512  # bytes of one piece after which settled tokens leave
 NEVER = 1 << 40
@@ -51,33 +53,74 @@ def splitter() -> Callable[[str], list[str]]:
     return lambda text: latin(text) if LATIN_TEXT(text) else any_text(text)
 
 
-class State:
-    """The token that ends here, and the open places, oldest first.
-
-    Each place is (token that ends at it, bytes read since); more bytes can make these a token.
-    """
-
-    __slots__ = ("next", "places", "token")
-
-    def __init__(self, places: tuple[tuple[bytes | None, bytes], ...]):
-        self.places, self.token = places, places[-1][0]
-        self.next: dict[int, State] = {}
+class Steps:
+    """Transitions as arrays: the next state by state and byte, -1 where none is known yet."""
+
+    def __init__(self):
+        self.keys, self.states, self.filled = np.full(1 << SLOT_BITS, -1), np.full(1 << SLOT_BITS, -1, np.int32), 0
+
+    @staticmethod
+    def _slots(keys: np.ndarray) -> np.ndarray:
+        return (keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        at = self._slots(keys)
+        found, held = self.states[at], self.keys[at]
+        other = np.flatnonzero(held != keys)
+        at, held = at[other], held[other]
+        while len(other):
+            found[other[held < 0]] = -1
+            on = held >= 0
+            other, at = other[on], (at[on] + 1) & (len(self.keys) - 1)
+            held = self.keys[at]
+            same = held == keys[other]
+            found[other[same]] = self.states[at[same]]
+            other, at, held = other[~same], at[~same], held[~same]
+        return found
+
+    def add(self, keys: np.ndarray, states: np.ndarray) -> None:
+        """Add transitions with distinct keys that are not known yet."""
+        self.filled += len(keys)
+        at = self._slots(keys)
+        while len(keys):
+            free = self.keys[at] < 0
+            self.keys[at[free]] = keys[free]
+            placed = self.keys[at] == keys
+            self.states[at[placed]] = states[placed]
+            keys, states, at = keys[~placed], states[~placed], (at[~placed] + 1) & (len(self.keys) - 1)
 
 
 class Transducer:
-    """Encodes pieces of text; tokens come out as packed 32-bit little-endian ids."""
+    """Encodes pieces of text; tokens come out as packed 32-bit little-endian ids.
+
+    A state is the token that ends here and the open places, oldest first. Each place is (token that ends at it,
+    bytes read since); more bytes can make these a token.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.ids = {token: pack("<I", rank) for token, rank in ranks.items()}
         self.open = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges = cache(self._edges)
         self._forget()
 
     def _forget(self) -> None:
-        self.start = State(((None, b""),))
-        self.states = {self.start.places: self.start}
+        self.places: list[tuple] = []
+        self.numbers: dict[tuple, int] = {}
         self.shared: dict[tuple, tuple] = {}  # equal places of all states are one object
+        self.steps, self.slow_steps = Steps(), {}
+        self.ids, self.sizes = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
+        self._number(((None, b""),))
+
+    def _number(self, places: tuple[tuple[bytes | None, bytes], ...]) -> int:
+        """Number of a state, and with it the token that ends there."""
+        if (state := self.numbers.get(places)) is None:
+            state = self.numbers[places] = len(self.places)
+            if state == len(self.ids):
+                self.ids, self.sizes = np.append(self.ids, np.zeros_like(self.ids)), np.append(self.sizes, np.zeros_like(self.sizes))
+            self.places.append(places)
+            if token := places[-1][0]:
+                self.ids[state], self.sizes[state] = self.ranks[token], len(token)
+        return state
 
     def _edges(self, token: bytes, right: bool) -> list[tuple[bytes, int, int]]:
         """Tokens that stand at one edge of ``token`` while merges build it, each with the ranks at which it comes and goes.
@@ -107,39 +150,74 @@ class Transducer:
                     return False
         return True
 
-    def _step(self, state: State, byte: int) -> State:
-        read = [(token, part + bytes([byte])) for token, part in state.places]
+    def _step(self, state: int, byte: int) -> int:
+        read = [(token, part + bytes([byte])) for token, part in self.places[state]]
         ending = next(part for token, part in read if part in self.ranks and self._apart(token, part))
-        places = tuple(self.shared.setdefault(place, place) for place in (*(place for place in read if place[1] in self.open), (ending, b"")))
-        if places not in self.states:
-            self.states[places] = State(places)
-        state.next[byte] = self.states[places]
-        return self.states[places]
-
-    def _tokens(self, ends: list[bytes], at: int) -> list[bytes]:
-        """Tokens up to a place, read back from it."""
+        places = (*(place for place in read if place[1] in self.open), (ending, b""))
+        return self._number(tuple(self.shared.setdefault(place, place) for place in places))
+
+    def _tokens(self, ends: list[int], at: int) -> list[int]:
+        """States in which the tokens up to a place end, read back from it."""
         out = []
         while at:
             out.append(ends[at - 1])
-            at -= len(ends[at - 1])
+            at -= int(self.sizes[ends[at - 1]])
         return out[::-1]
 
-    def encode(self, piece: bytes) -> bytes:
-        if piece in self.ids:  # also those few tokens that their own merges can't build
-            return self.ids[piece]
-        if len(self.states) > MAX_STATES:
-            self._forget()
-        state, ends, out = self.start, [], []
+    def encode_long(self, piece: bytes) -> bytes:
+        """Ids of one long piece, read byte by byte; settled tokens leave every ``LOOKAHEAD`` bytes."""
+        state, ends, out = 0, [], []
         for at in range(0, len(piece), LOOKAHEAD):
             if at:
-                open_now = [self._tokens(ends, len(ends) - len(part)) for _, part in state.places]
+                open_now = [self._tokens(ends, len(ends) - len(part)) for _, part in self.places[state]]
                 agreed = [same[0] for same in takewhile(lambda same: len(set(same)) == 1, zip(*open_now))]
                 out += agreed
-                del ends[: sum(map(len, agreed))]
+                del ends[: int(self.sizes[agreed].sum()) if agreed else 0]
             for byte in piece[at : at + LOOKAHEAD]:
-                state = state.next.get(byte) or self._step(state, byte)
-                ends.append(state.token)
-        return b"".join(map(self.ids.__getitem__, out + self._tokens(ends, len(ends))))
+                key = state << 8 | byte
+                if (state := self.slow_steps.get(key, -1)) < 0:
+                    state = self.slow_steps[key] = self._step(key >> 8, byte)
+                ends.append(state)
+        return self.ids[out + self._tokens(ends, len(ends))].astype("<i4").tobytes()
+
+    def encode(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of many short pieces. All are read at the same time, a byte of each in every round."""
+        if max(self.steps.filled, len(self.slow_steps)) > MAX_STEPS:
+            self._forget()
+        order = sorted(range(len(pieces)), key=lambda i: -len(pieces[i]))
+        data = np.frombuffer(b"".join(pieces[i] for i in order), np.uint8)
+        size = np.fromiter((len(pieces[i]) for i in order), np.int64, len(order))
+        start = np.cumsum(size) - size
+        ends, state = np.zeros(len(data), np.int64), np.zeros(len(order), np.int64)
+        for k in range(int(size[0]) if len(size) else 0):
+            n = int(np.searchsorted(-size, -k, "left"))  # pieces that have more than k bytes
+            keys = state[:n] << 8 | data[start[:n] + k]
+            after = self.steps.find(keys).astype(np.int64)
+            if len(unknown := np.flatnonzero(after < 0)):
+                new, which = np.unique(keys[unknown], return_inverse=True)
+                built = np.array([self._step(key >> 8, key & 255) for key in new.tolist()])
+                self.steps.add(new, built)
+                after[unknown] = built[which]
+            state[:n] = ends[start[:n] + k] = after
+        # Tokens are read back from the ends of the pieces.
+        at, rounds = start + size, []
+        left = np.flatnonzero(size)
+        while len(left):
+            last = ends[at[left] - 1]
+            rounds.append((left, self.ids[last]))
+            at[left] -= self.sizes[last]
+            left = left[at[left] > start[left]]
+        count = np.zeros(len(order), np.int64)
+        for left, _ in rounds:
+            count[left] += 1
+        until = np.cumsum(count)
+        ids = np.zeros(int(count.sum()), "<i4")
+        for k, (left, own) in enumerate(rounds):
+            ids[until[left] - 1 - k] = own
+        packed, out = ids.tobytes(), [b""] * len(order)
+        for i, a, b in zip(order, (4 * (until - count)).tolist(), (4 * until).tolist()):
+            out[i] = packed[a:b]
+        return out
 
 
 class Encoder(dict):
@@ -149,17 +227,30 @@ class Encoder(dict):
         self.transducer = Transducer(ranks)
         self.pieces = splitter()
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= MAX_PIECES:
+    def _learn(self, pieces: list[str]) -> None:
+        raw, ranks = [piece.encode() for piece in pieces], self.transducer.ranks
+        short = [i for i, text in enumerate(raw) if text not in ranks and len(text) <= SHORT]
+        self.update(zip((pieces[i] for i in short), self.transducer.encode([raw[i] for i in short])))
+        for piece, text in zip(pieces, raw):
+            if text in ranks:  # also those few tokens that their own merges can't build
+                self[piece] = pack("<I", ranks[text])
+            elif len(text) > SHORT:
+                self[piece] = self.transducer.encode_long(text)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Packed 32-bit little-endian ids of each text."""
+        split, new = [self.pieces(text) for text in texts], set()
+        for pieces in split:
+            new.update(filterfalse(self.__contains__, pieces))
+        if len(self) + len(new) > MAX_PIECES:
             self.clear()
-        ids = self.transducer.encode(piece.encode())
-        if len(piece) < 100:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Packed 32-bit little-endian ids of the text."""
-        return b"".join(map(self.__getitem__, self.pieces(text)))
+            new = set().union(*split)
+        self._learn(list(new))
+        out = [b"".join(map(self.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > SHORT:
+                del self[piece]
+        return out
 
 
 def _utf8_states() -> np.ndarray:
@@ -230,7 +321,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, _ = _ready(name, shared.value)
         for column in texts:
-            packed = [encoder.encode(x) for x in plain_texts(column)]
+            packed = [ids for texts in text_groups(column) for ids in encoder.encode(texts)]
             ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
@@ -263,8 +354,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", int
         encoder, table = _ready(name, shared.value)
         for column in texts:
             counts, of_ids, of_text = [], [], []
-            for x in plain_texts(column):
-                packed = encoder.encode(x)
+            for packed in (ids for texts in text_groups(column) for ids in encoder.encode(texts)):
                 ids = np.frombuffer(packed, "<u4")
                 decoder, decoded = StreamDecoder(table), hashlib.sha256()
                 for at in range(0, len(ids), chunk):

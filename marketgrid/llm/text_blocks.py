@@ -87,6 +87,19 @@ def plain_texts(column: pa.Array) -> Iterator[str]:
         yield (text.as_py() or b"").decode("utf-8", "replace")
 
 
+def text_groups(column: pa.Array, chars: int = 500_000) -> Iterator[list[str]]:
+    """The same texts in lists of about ``chars`` characters."""
+    held, size = [], 0
+    for text in plain_texts(column):
+        held.append(text)
+        size += len(text)
+        if size > chars:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def byte_set(*, outside: bytes) -> np.ndarray:
     """Table of 256 flags that are true for every byte but those given."""
     table = np.ones(256, bool)

@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketgrid.llm.byte_bpe import splitter
-from marketgrid.llm.text_blocks import worker_model
+from marketgrid.llm.text_blocks import text_groups, worker_model
 from marketgrid.llm.token_counts import byte_alphabet
 
 PART_BYTES = 64  # parts up to this length are encoded without further halves
 WINDOW = 2  # tokens on each side of a join that are encoded anew at first
-BLOCK_CHARS = 500_000
 MAX_PIECES = 300_000
 NEVER = np.int64(1 << 40)
 SLOT_BITS = 18
@@ -226,19 +225,6 @@ class Encoder(dict):
         return out
 
 
-def _blocks(column: pa.Array) -> Iterator[list[str]]:
-    """Texts in blocks of about ``BLOCK_CHARS``; bytes that are no UTF-8 become replacement characters."""
-    held, size = [], 0
-    for text in column:
-        held.append((text.as_py() or b"").decode("utf-8", "replace"))
-        size += len(held[-1])
-        if size > BLOCK_CHARS:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def encode(vocabulary: Vocabulary, docs: DataFrame, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the token ids of every whole text as an array; a null or empty text has none.
 
@@ -251,7 +237,7 @@ def encode(vocabulary: Vocabulary, docs: DataFrame, text: str = "text", into: st
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = worker_model(f"tree {name}", lambda: Encoder(shared.value))
         for column in texts:
-            packed = [ids for block in _blocks(column) for ids in encoder.encode(block)]
+            packed = [ids for block in text_groups(column) for ids in encoder.encode(block)]
             ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
 
