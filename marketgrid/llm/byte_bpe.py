@@ -36,7 +36,7 @@ LATIN_SPLIT = rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{LATIN}]+| ?[0-9]+| ?[^\s0-9{LATIN}]
 MAX_STEPS = 600_000  # transitions kept
 SLOT_BITS = 20
 SHORT = 64  # bytes of pieces that are read together
-MAX_PIECES = 250_000
+MAX_PIECES = 150_000
 LOOKAHEAD = 512  # bytes of one piece after which settled tokens leave
 NEVER = 1 << 40
 

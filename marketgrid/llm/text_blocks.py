@@ -7,6 +7,7 @@ block, a line end follows each text; it separates words in every word definition
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 # Odd multiplier of the span hash and its inverse modulo 2**64.
 _STEP = 0x9E3779B97F4A7C15
@@ -63,9 +64,17 @@ class SpanHash:
         return (self._sums[ends] - self._sums[starts]) * self._down[starts]
 
 
+_libc = ctypes.CDLL(None)
 _model: dict[str, object] = {}
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system. Worker processes wait beside the next step, which needs it."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_libc, "malloc_trim"):
+        _libc.malloc_trim(0)
+
+
 def worker_model(name: str, make: Callable[[], object]):
     """The model called ``name``, made once and kept for the later tasks of a worker process; the one used before it goes."""
     if name not in _model:
@@ -79,6 +88,7 @@ def release_model() -> None:
     if _model:
         _model.clear()
         gc.collect()
+        return_memory()
 
 
 def plain_texts(column: pa.Array) -> Iterator[str]:
@@ -98,6 +108,7 @@ def text_groups(column: pa.Array, chars: int = 500_000) -> Iterator[list[str]]:
             held, size = [], 0
     if held:
         yield held
+    return_memory()
 
 
 def byte_set(*, outside: bytes) -> np.ndarray:
@@ -172,6 +183,8 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
         size += len(raw) + 1
     if held:
         yield _block(held)
+    del held
+    return_memory()
 
 
 def _block(texts: list[bytes]) -> Block:
