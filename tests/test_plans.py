@@ -54,7 +54,7 @@ def test_prediction_parsing_shuffles_once(spark, sf001, static_plans):
 
 def test_pair_sums_join_on_block_and_buckets(spark, sf001):
     ri = risk.RiskInputs(spark, sf001)
-    vec = risk_ops._block_vectors(ri.gx, ri.eligible, ri.rw)
+    vec = risk_ops.block_vectors(ri.gx, ri.eligible, ri.rw)
     p = plan(spark, risk_ops.block_pairs(vec, 2))
     assert re.search(r"(SortMergeJoin|BroadcastHashJoin) \[universe#\d+, block#\d+, ba#\d+, bb#\d+\]", p)
 
