@@ -27,10 +27,13 @@ PAIR_BUCKET_SYMBOLS = 256
 
 
 def session_log_returns(ffilled: DataFrame) -> DataFrame:
-    """x = ln(close_filled_t / close_filled_t-1) on the grid, NULL where undefined."""
-    w = Window.partitionBy("symbol").orderBy("idx")
-    x = log_ratio(F.col("close_filled"), F.lag("close_filled").over(w))
-    return ffilled.select("date", "symbol", "idx", "close", "close_filled", x.alias("x"))
+    """x = ln(close_filled_t / close_filled_t-1) on the grid, NULL where undefined.
+
+    ``priced`` tells whether both closes exist; x is then undefined only if one of them isn't positive.
+    """
+    before = F.lag("close_filled").over(Window.partitionBy("symbol").orderBy("idx"))
+    priced = F.col("close_filled").isNotNull() & before.isNotNull()
+    return ffilled.select("date", "symbol", "idx", "close", "close_filled", log_ratio(F.col("close_filled"), before).alias("x"), priced.alias("priced"))
 
 
 def window_stats(gx: DataFrame, rw: RollingWindows) -> DataFrame:

@@ -140,6 +140,20 @@ def point_in_time_truth(spark: SparkSession, bars: DataFrame, full: Calendar, in
     return padded.join(tl, ["date", "symbol"]).select(*TRUTH_COLS)
 
 
+def point_in_time_truth_between(spark: SparkSession, bars: DataFrame, full: Calendar, intervals: DataFrame,
+                                start: dt.date, first: dt.date, last: dt.date) -> DataFrame:
+    """The rows of ``point_in_time_truth`` since ``start`` that are dated ``first`` to ``last`` and have a return.
+
+    Reads each symbol's prices from its last one before ``first`` on, not its whole history.
+    """
+    end = last + dt.timedelta(days=1)
+    timeline = universe_timeline(spark, intervals, full.restrict(max(start, first), end))
+    members = timeline.select("universe", "symbol").distinct()
+    restart = members.select("symbol").distinct().withColumn("from_date", F.lit(max(start, first)))
+    rows = truth_from(bars, full, members, start, end, restart).where(F.col("arith_ret").isNotNull())
+    return rows.join(timeline, ["date", "universe", "symbol"], "left_semi").select(*TRUTH_COLS)
+
+
 def truth_at_keys(keys: DataFrame, bars: DataFrame, full: Calendar, lookback_days: int = 10) -> DataFrame:
     """Adjusted returns at exactly the (date, universe, symbol) keys.
 
@@ -191,5 +205,5 @@ def adjusted_export_rows(bars: DataFrame, cal: Calendar, members: DataFrame) ->
 
 __all__ = [
     "TRUTH_COLS", "backfill_truth", "current_members", "membership_of", "normalized_intervals", "padded_truth",
-    "point_in_time_truth", "recent_truth", "truth_at_keys", "adjusted_export_rows",
+    "point_in_time_truth", "point_in_time_truth_between", "recent_truth", "truth_at_keys", "adjusted_export_rows",
 ]

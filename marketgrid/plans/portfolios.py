@@ -243,10 +243,15 @@ def run_network(spark: SparkSession, root: str, wh: sinks.Warehouse, params: Ris
                 run_date=None, run_timestamp=None) -> None:
     """The declared end-to-end run, resumable per (universe, window).
 
+    Portfolios are written last: windows that have them are finished and not computed again.
     Edges, metrics and portfolios are each appended only for windows that their table
     does not hold yet, so a run stopped between two writes resumes without repeating rows.
     """
     ri = RiskInputs(spark, root, params)
+    if sinks.stored_exists(spark, wh.table("network_portfolios")):
+        ri.leave_out(spark.read.parquet(wh.table("network_portfolios")).select("universe", "window_id").distinct())
+        if ri.eligible.isEmpty():
+            return
     ri.materialize()
     edges, cent = _centrality(ri)
     windows = ri.rw.public()

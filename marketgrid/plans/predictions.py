@@ -141,9 +141,13 @@ def prediction_ensemble(spark: SparkSession, root: str) -> DataFrame:
 def prediction_ranking_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Returns and levels of five groups of constituents per model, from highest to lowest prediction."""
     full = common.calendar(spark, root)
-    b = common.bars(spark, root, full)
-    truth = tr.point_in_time_truth(spark, b, full, tables.membership_intervals(spark, root), common.HISTORY_START, default_as_of(full))
-    return ops.ranking_backtest(ops.latest_runs(predictions(spark, root)), truth)
+    latest = ops.latest_runs(predictions(spark, root)).checkpoint(eager=True)  # read for its dates and for its rows
+    dates = latest.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    if dates["first"] is None:
+        return ops.ranking_backtest(latest, spark.createDataFrame([], tr.TRUTH_DDL))
+    intervals = tables.membership_intervals(spark, root)
+    truth = tr.point_in_time_truth_between(spark, common.bars(spark, root, full), full, intervals, common.HISTORY_START, dates["first"], dates["last"])
+    return ops.ranking_backtest(latest, truth)
 
 
 # Reference SQL (DuckDB) for the jobs above.

@@ -147,7 +147,7 @@ ggrid AS (SELECT c.date, c.gi, s.symbol, b.adj_close AS close FROM gsyms s CROSS
 gff AS (SELECT *, last_value(close IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY gi ROWS BETWEEN {limit} PRECEDING AND CURRENT ROW) AS cf FROM ggrid),
 gpx AS (SELECT *, lag(cf) OVER (PARTITION BY symbol ORDER BY gi) AS pcf FROM gff),
 gx AS (SELECT *, CASE WHEN pcf > 0 AND cf > 0 THEN ln(cf / pcf) END AS x FROM gpx),
-wx AS (SELECT w.window_id, w.window_end, rc.r, g.symbol, g.close, g.cf, g.x
+wx AS (SELECT w.window_id, w.window_end, rc.r, g.symbol, g.close, g.cf, g.pcf, g.x
   FROM gx g JOIN rcal rc USING (date) JOIN windows w ON rc.r BETWEEN w.sr AND w.er),
 stats AS (SELECT window_id, symbol, count(close) AS n_obs, count(*) FILTER (WHERE cf IS NULL) AS n_null_filled FROM wx GROUP BY window_id, symbol),
 dropped AS (SELECT window_id, symbol, CAST(n_null_filled AS INTEGER) AS null_sessions FROM stats WHERE n_obs >= 1 AND n_null_filled > 0),

@@ -82,6 +82,10 @@ class RiskInputs:
             ).checkpoint(eager=True)
         return self._eligible
 
+    def leave_out(self, finished: DataFrame) -> None:
+        """Leave these (universe, window_id) out of every later step."""
+        self._eligible = self.eligible.join(finished, ["universe", "window_id"], "left_anti").checkpoint(eager=True)
+
     @property
     def cov(self) -> DataFrame:
         if self._cov is None:
@@ -130,7 +134,8 @@ def rolling_beta(spark: SparkSession, root: str, params: RiskParams = DECLARED,
     """Beta and correlation of each symbol's log returns to the benchmark per window.
 
     A symbol takes part in a window when its filled close exists on all T
-    sessions and the one before, i.e. all T returns are defined. The benchmark's
+    sessions and the one before. Beta and correlation are NULL where one of its
+    returns or the benchmark's is undefined, as after a price of zero. The benchmark's
     returns (one per session, a fixed-size series) are joined by session number.
     """
     ri = RiskInputs(spark, root, params)
@@ -141,20 +146,22 @@ def rolling_beta(spark: SparkSession, root: str, params: RiskParams = DECLARED,
     x0 = F.when(valid, F.col("x")).otherwise(0.0)
     m0 = F.when(valid & F.col("mx").isNotNull(), F.col("mx")).otherwise(0.0)
     sums = {
+        "n_priced": F.when(F.col("priced"), 1).otherwise(0),
         "n_x": F.when(valid, 1).otherwise(0),
         "n_m": F.when(valid & F.col("mx").isNotNull(), 1).otherwise(0),
         "sx": x0, "sxx": x0 * x0, "sm": m0, "smm": m0 * m0, "sxm": x0 * m0,
     }
     w = window_sums(j, ["symbol"], sums, ri.rw, {"x": x0, "m": m0})
     t = float(params.lookback)
-    w = w.where((F.col("n_x") == params.lookback) & (F.col("n_m") == params.lookback))
+    w = w.where(F.col("n_priced") == params.lookback)
+    defined = (F.col("n_x") == params.lookback) & (F.col("n_m") == params.lookback)
     cov = F.col("sxm") / t - (F.col("sx") / t) * (F.col("sm") / t)
     vx = F.col("sxx") / t - (F.col("sx") / t) ** 2
     vm = F.col("smm") / t - (F.col("sm") / t) ** 2
     vx0 = F.when(F.col("x_min") < F.col("x_max"), vx).otherwise(0.0)
     vm0 = F.when(F.col("m_min") < F.col("m_max"), vm).otherwise(0.0)
-    beta = F.when(F.col("symbol") == F.lit(benchmark), F.lit(1.0)).when(vm0 > 0, cov / vm0)
-    corr = F.when((vx0 > 0) & (vm0 > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx0 * vm0))))
+    beta = F.when(F.col("symbol") == F.lit(benchmark), F.lit(1.0)).when(defined & (vm0 > 0), cov / vm0)
+    corr = F.when(defined & (vx0 > 0) & (vm0 > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(vx0 * vm0))))
     return w.select("window_id", "symbol", beta.alias("beta"), corr.alias("corr"))
 
 
@@ -165,9 +172,10 @@ WINDOW_COVERAGE_SQL = rs.BASE + rs.risk() + "\nSELECT * FROM eligible"
 WINDOW_COVARIANCE_SQL = rs.BASE + rs.risk() + "\nSELECT * FROM cov"
 LEDOIT_WOLF_COVARIANCE_SQL = rs.BASE + rs.risk() + rs.LEDOIT_WOLF.replace("{lookback}", "252") + "\nSELECT * FROM shrunk"
 ROLLING_BETA_SQL = rs.BASE + rs.risk() + """,
-bx AS (SELECT a.window_id, a.symbol, a.x, m.x AS mx FROM wx a JOIN wx m ON m.window_id = a.window_id AND m.r = a.r AND m.symbol = 'QMKT'),
-bs AS (SELECT window_id, symbol, count(x) AS nx, count(mx) AS nm, covar_pop(x, mx) AS c, var_pop(x) AS vx, var_pop(mx) AS vm
-  FROM bx GROUP BY window_id, symbol)
-SELECT window_id, symbol, CASE WHEN symbol = 'QMKT' THEN 1.0 WHEN vm > 1e-18 THEN c / vm END AS beta,
-  CASE WHEN vx > 1e-18 AND vm > 1e-18 THEN greatest(-1.0, least(1.0, c / sqrt(vx * vm))) END AS corr
-FROM bs WHERE nx = 252 AND nm = 252"""
+bx AS (SELECT a.window_id, a.symbol, a.x, m.x AS mx, a.cf IS NOT NULL AND a.pcf IS NOT NULL AS priced
+  FROM wx a LEFT JOIN wx m ON m.window_id = a.window_id AND m.r = a.r AND m.symbol = 'QMKT'),
+bs AS (SELECT window_id, symbol, count(*) FILTER (WHERE priced) AS n, count(x) = 252 AND count(mx) = 252 AS defined,
+  covar_pop(x, mx) AS c, var_pop(x) AS vx, var_pop(mx) AS vm FROM bx GROUP BY window_id, symbol)
+SELECT window_id, symbol, CASE WHEN symbol = 'QMKT' THEN 1.0 WHEN defined AND vm > 1e-18 THEN c / vm END AS beta,
+  CASE WHEN defined AND vx > 1e-18 AND vm > 1e-18 THEN greatest(-1.0, least(1.0, c / sqrt(vx * vm))) END AS corr
+FROM bs WHERE n = 252"""

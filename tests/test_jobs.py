@@ -3,6 +3,7 @@
 import gzip
 import math
 import os
+import shutil
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -173,9 +174,16 @@ def test_network_run_resumes_without_duplicates(spark, sf001, tmp_path):
     portfolios.run_network(spark, sf001, wh)
     once = spark.read.parquet(wh.table("network_portfolios")).checkpoint(eager=True)
     metrics = spark.read.parquet(wh.table("metrics_history")).count()
-    portfolios.run_network(spark, sf001, wh)
-    same_rows(spark.read.parquet(wh.table("network_portfolios")), once)
-    assert spark.read.parquet(wh.table("metrics_history")).count() == metrics
+    # a run stopped before it wrote the newest window's portfolios leaves its edges and metrics behind
+    newest = once.agg(F.max("window_id")).first()[0]
+    stopped = sinks.Warehouse(str(tmp_path / "stopped"))
+    for name in ("network_edges", "metrics_history"):
+        shutil.copytree(wh.table(name), stopped.table(name))
+    once.where(F.col("window_id") < newest).write.partitionBy("universe").parquet(stopped.table("network_portfolios"))
+    for again in (wh, stopped):
+        portfolios.run_network(spark, sf001, again)
+        same_rows(spark.read.parquet(again.table("network_portfolios")), once)
+        assert spark.read.parquet(again.table("metrics_history")).count() == metrics
     w = once.groupBy("universe", "window_id", "portfolio").agg(F.sum("weight").alias("s")).collect()
     assert w and all(math.isclose(r["s"], 1.0, rel_tol=1e-9) for r in w)
     both = once.groupBy("universe", "window_id", "symbol").agg(F.countDistinct("portfolio").alias("k"))
