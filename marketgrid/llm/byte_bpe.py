@@ -16,11 +16,12 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from itertools import filterfalse, takewhile
-from struct import pack
+from struct import pack, unpack_from
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,30 +95,39 @@ class Transducer:
     """Encodes pieces of text; tokens come out as packed 32-bit little-endian ids.
 
     A state is the token that ends here and the open places, oldest first. Each place is (token that ends at it,
-    bytes read since); more bytes can make these a token.
+    bytes read since); more bytes can make these a token. There are many states, so each is kept as one bytes object: for
+    every place the token's number and the count of bytes read since, then the bytes read since the oldest place.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
+        self.ranks, self.tokens = ranks, [None, *token_table(ranks)]
         self.open = {token[:n] for token in ranks for n in range(1, len(token))}
         self.edges = cache(self._edges)
         self._forget()
 
     def _forget(self) -> None:
-        self.places: list[tuple] = []
-        self.numbers: dict[tuple, int] = {}
-        self.shared: dict[tuple, tuple] = {}  # equal places of all states are one object
+        self.states: list[bytes] = []
+        self.numbers: dict[bytes, int] = {}
         self.steps, self.slow_steps = Steps(), {}
         self.ids, self.sizes = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int32)
-        self._number(((None, b""),))
+        self._number([(None, b"")])
 
-    def _number(self, places: tuple[tuple[bytes | None, bytes], ...]) -> int:
+    def _places(self, state: int) -> list[tuple[bytes | None, bytes]]:
+        kept = self.states[state]
+        longest = unpack_from("<i", kept, 4)[0]
+        end = len(kept) - longest
+        flat = unpack_from(f"<{end // 4}i", kept)
+        return [(self.tokens[token], kept[len(kept) - size :]) for token, size in zip(flat[::2], flat[1::2])]
+
+    def _number(self, places: list[tuple[bytes | None, bytes]]) -> int:
         """Number of a state, and with it the token that ends there."""
-        if (state := self.numbers.get(places)) is None:
-            state = self.numbers[places] = len(self.places)
+        flat = [n for token, part in places for n in (self.ranks[token] + 1 if token else 0, len(part))]
+        kept = pack(f"<{len(flat)}i", *flat) + places[0][1]
+        if (state := self.numbers.get(kept)) is None:
+            state = self.numbers[kept] = len(self.states)
             if state == len(self.ids):
                 self.ids, self.sizes = np.append(self.ids, np.zeros_like(self.ids)), np.append(self.sizes, np.zeros_like(self.sizes))
-            self.places.append(places)
+            self.states.append(kept)
             if token := places[-1][0]:
                 self.ids[state], self.sizes[state] = self.ranks[token], len(token)
         return state
@@ -151,10 +161,9 @@ class Transducer:
         return True
 
     def _step(self, state: int, byte: int) -> int:
-        read = [(token, part + bytes([byte])) for token, part in self.places[state]]
+        read = [(token, part + bytes([byte])) for token, part in self._places(state)]
         ending = next(part for token, part in read if part in self.ranks and self._apart(token, part))
-        places = (*(place for place in read if place[1] in self.open), (ending, b""))
-        return self._number(tuple(self.shared.setdefault(place, place) for place in places))
+        return self._number([*(place for place in read if place[1] in self.open), (ending, b"")])
 
     def _tokens(self, ends: list[int], at: int) -> list[int]:
         """States in which the tokens up to a place end, read back from it."""
@@ -169,7 +178,7 @@ class Transducer:
         state, ends, out = 0, [], []
         for at in range(0, len(piece), LOOKAHEAD):
             if at:
-                open_now = [self._tokens(ends, len(ends) - len(part)) for _, part in self.places[state]]
+                open_now = [self._tokens(ends, len(ends) - len(part)) for _, part in self._places(state)]
                 agreed = [same[0] for same in takewhile(lambda same: len(set(same)) == 1, zip(*open_now))]
                 out += agreed
                 del ends[: int(self.sizes[agreed].sum()) if agreed else 0]
@@ -299,9 +308,9 @@ def token_table(ranks: dict[bytes, int]) -> list[bytes]:
     return table
 
 
-def _ready(name: str, ranks: dict[bytes, int]) -> tuple[Encoder, list[bytes]]:
-    """The encoder of a vocabulary, kept for the later tasks of a worker process."""
-    return worker_model(f"transducer {name}", lambda: (Encoder(ranks), token_table(ranks)))
+def _ready(name: str, shared: Broadcast) -> tuple[Encoder, list[bytes]]:
+    """The encoder of a broadcast vocabulary, kept for the later tasks of a worker process, which then don't read it again."""
+    return worker_model(f"transducer {name}", lambda: (Encoder(shared.value), token_table(shared.value)))
 
 
 def _shared(docs: DataFrame, ranks: dict[bytes, int]):
@@ -319,7 +328,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", into: s
 
     @F.arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, _ = _ready(name, shared.value)
+        encoder, _ = _ready(name, shared)
         for column in texts:
             packed = [ids for texts in text_groups(column) for ids in encoder.encode(texts)]
             ends = np.cumsum([0, *(len(x) // 4 for x in packed)])
@@ -334,7 +343,7 @@ def decode(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", i
 
     @F.arrow_udf("string")
     def texts(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, table = _ready(name, shared.value)
+        _, table = _ready(name, shared)
         for column in columns:
             yield pa.array([StreamDecoder(table).feed(x.as_py() or (), last=True) for x in column], pa.string())
 
@@ -351,7 +360,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", int
 
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def digests(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, table = _ready(name, shared.value)
+        encoder, table = _ready(name, shared)
         for column in texts:
             counts, of_ids, of_text = [], [], []
             for packed in (ids for texts in text_groups(column) for ids in encoder.encode(texts)):
