@@ -167,3 +167,18 @@ def test_keys_in_common_layouts(kind, newline):
 def test_no_labels_give_even_odds():
     model = quality_classifier.fit(Sample([]))
     assert not np.any(model.bucket_logits())
+
+
+def test_texts_of_similar_documents_are_not_stored(spark, tmp_path):
+    """Neither copies nor near copies leave their texts in the checkpoint folder."""
+    words = [f"quaggaword{i}" for i in range(60)]  # made up for this test
+    texts = [" ".join(words)] * 30 + [" ".join([*words[:-1], f"end{i}"]) for i in range(5)]
+    before = spark.sparkContext.getCheckpointDir()
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    try:
+        found = {r.component_id for r in jaccard_join.similar_components(spark.createDataFrame(list(enumerate(texts, 1)), "doc_id bigint, text string")).collect()}
+        assert found == {1}
+        assert not [f for f in tmp_path.rglob("part-*") if b"quaggaword" in f.read_bytes()]
+    finally:
+        if before:
+            spark.sparkContext.setCheckpointDir(before)
