@@ -27,7 +27,7 @@ def universe_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time membership, written as the universe_membership table and read back."""
     wh = sinks.Warehouse.fresh(spark, "universe-membership")
     path = wh.table("universe_membership")
-    sinks.insert_missing(spark, timeline(spark, root), path, tables.UNIVERSE_MEMBERSHIP, ["date", "universe", "symbol"])
+    sinks.insert_missing(spark, timeline(spark, root), path, tables.UNIVERSE_MEMBERSHIP, ["date", "universe", "symbol"], once=True)
     return sinks.read_stored(spark, path, tables.UNIVERSE_MEMBERSHIP)
 
 
