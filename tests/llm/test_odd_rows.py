@@ -4,6 +4,7 @@ import base64
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from plain import components
 
@@ -182,3 +183,21 @@ def test_texts_of_similar_documents_are_not_stored(spark, tmp_path):
     finally:
         if before:
             spark.sparkContext.setCheckpointDir(before)
+
+
+def test_keys_take_little_more_room_in_many_parts():
+    """Larger tables compare their keys in more parts, but shuffle no more for each document."""
+    docs = pa.record_batch({"doc": pa.array(range(1000, 1400)), "text": [words(i, 300) for i in range(400)]})
+
+    def room(parts: int) -> int:
+        rows = pa.Table.from_batches(jaccard_join._spread_keys(parts, 5, 80)(iter([docs])))
+        packed = [c for c in rows.columns if c.type == pa.binary()]
+        return sum(len(pa.compress(value, "lz4", asbytes=True)) for c in packed for value in c.to_pylist())
+
+    assert room(60) < 1.5 * room(1)
+
+
+def test_only_ids_are_shuffled_to_drop_similar_documents(spark, table):
+    docs = spark.createDataFrame(ROWS[:2], SCHEMA)
+    plan = corpus_pipeline.keep_one_of_similar(spark, docs, table)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
