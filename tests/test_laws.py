@@ -72,3 +72,28 @@ def test_backtest_never_uses_weights_from_a_later_window(chain):
     first = daily.groupBy("universe", "portfolio").agg(F.min("date").alias("d")).collect()
     ends = {(r["universe"], r["portfolio"]): r["e"] for r in cp.groupBy("universe", "portfolio").agg(F.min("window_end").alias("e")).collect()}
     assert first and all(r["d"] > ends[(r["universe"], r["portfolio"])] for r in first)
+
+
+def by_pair(edges):
+    return {(e.universe, e.window_id, e.a, e.b): e.corr for e in edges.collect()}
+
+
+def test_trees_need_few_of_the_pairs(chain):
+    """Tasks that form pairs give only what trees can use, with the same trees."""
+    modes = nw.market_modes(chain.returns).checkpoint(eager=True)
+    for step, given, tree, every in (
+        (nw.TREE_PAIRS, None, nw.network_edges, chain.cov),
+        (nw.DETONED_TREE_PAIRS, modes, nw.network_edges_detoned, nw.detone_pc1(chain.cov, modes)),
+    ):
+        few = chain.cov_with(given, step).checkpoint(eager=True)
+        assert 0 < few.count() < chain.eligible.count()
+        found, want = by_pair(tree(few)), by_pair(tree(every))
+        assert found.keys() == want.keys() and all(abs(found[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_centrality_comes_from_one_row_per_symbol(chain):
+    edges = nw.network_edges(chain.cov).checkpoint(eager=True)
+    sums = chain.cov_with(then=nw.SYMBOL_SUMS).checkpoint(eager=True)
+    assert sums.count() == chain.eligible.count()
+    found, want = ({(r.universe, r.window_id, r.symbol): (r.degree, round(r.strength, 9)) for r in nw.network_centrality(edges, c).collect()} for c in (sums, chain.cov))
+    assert found == want

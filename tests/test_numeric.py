@@ -246,3 +246,18 @@ def test_cap_too_small_fails(spark):
     df = spark.createDataFrame([("U", 0, f"S{i}", 0.1) for i in range(10)], "universe string, window_id int, symbol string, weight double")
     with pytest.raises(al.CapInfeasible):
         al.cap_weights(df, 0.05)
+
+
+def test_spanning_forest_of_dense_parts_with_ties():
+    rng = np.random.default_rng(8)
+    for n, apart in ((90, False), (90, True)):
+        a, b = np.triu_indices(n, 1)
+        if apart:  # two components
+            a, b = a[(a < 40) == (b < 40)], b[(a < 40) == (b < 40)]
+        distance = rng.integers(1, 30, len(a)) / 7
+        part, want = list(range(n)), set()
+        for i in np.lexsort((b, a, distance)):
+            if part[a[i]] != part[b[i]]:
+                want.add(int(i))
+                part = [part[a[i]] if p == part[b[i]] else p for p in part]
+        assert set(nw.spanning_forest(n, a, b, distance).tolist()) == want and len(want) == n - 1 - apart
