@@ -97,3 +97,10 @@ def test_centrality_comes_from_one_row_per_symbol(chain):
     assert sums.count() == chain.eligible.count()
     found, want = ({(r.universe, r.window_id, r.symbol): (r.degree, round(r.strength, 9)) for r in nw.network_centrality(edges, c).collect()} for c in (sums, chain.cov))
     assert found == want
+
+
+def test_pairs_formed_once_give_trees_and_sums(chain):
+    both = chain.cov_with(then=nw.TREE_PAIRS_AND_SUMS).checkpoint(eager=True)
+    trees, sums = chain.cov_with(then=nw.TREE_PAIRS), chain.cov_with(then=nw.SYMBOL_SUMS)
+    assert by_pair(nw.network_edges(both)) == by_pair(nw.network_edges(trees))
+    assert nw.correlation_sums(both).exceptAll(nw.correlation_sums(sums)).isEmpty()

@@ -12,6 +12,7 @@ from marketgrid.operators import network as nw
 from marketgrid.operators import pairs
 from marketgrid.operators import universes as uni
 from marketgrid.operators.calendar import Calendar
+from marketgrid.operators.window_returns import shrinkages, window_returns
 
 
 def test_pairs_of_overlapping_windows_need_no_shuffle(spark, monkeypatch):
@@ -69,3 +70,17 @@ def test_a_timeline_is_made_by_many_tasks(spark, monkeypatch):
     dealt = uni.universe_timeline(spark, rows, cal)
     assert sorted(dealt.collect()) == whole and len(whole) == sum(50 - i for i in range(40))
     assert sum(n > 0 for n in dealt.rdd.glom().map(len).collect()) > 3
+
+
+def test_overlapping_windows_share_their_returns(spark):
+    """A span of windows gets each block once, and every window still sees all of its own."""
+    x, block = factor_returns(5, 150), 10
+    rw = SimpleNamespace(lookback=40, blocks_per_window=4, blocks_per_step=1)
+    blocks = spark.createDataFrame([(s, k, x[k * block:(k + 1) * block, i].tolist()) for i, s in enumerate(symbols(5)) for k in range(15)], "symbol string, block int, v array<double>")
+    eligible = spark.createDataFrame([("U", w, s) for w in range(12) for s in symbols(5)], "universe string, window_id int, symbol string")
+    returns = window_returns(blocks, eligible, rw)
+    assert returns.where("v IS NOT NULL").count() == 5 * 15
+    got = {r.window_id: r for r in shrinkages(returns).collect()}
+    assert got.keys() == set(range(12))
+    for w, r in got.items():
+        assert np.isclose(r.shrinkage, ledoit_wolf(x[w * block:w * block + 40])[1]) and np.isclose(r.mu, x[w * block:w * block + 40].var(axis=0).mean())
