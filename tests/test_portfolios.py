@@ -110,3 +110,9 @@ def test_network_figures_by_hand(spark):
     held = spark.createDataFrame([("U", 0, "p", "A", 0.5), ("U", 0, "p", "B", 0.5)], "universe string, window_id int, portfolio string, symbol string, weight double")
     rows = al.portfolio_diagnostics(held, cov, windows, DAYS[4], None).collect()
     assert {r["metric"]: round(r["value"], 12) for r in rows} == {"p_volatility": round(math.sqrt(0.75), 12), "p_effective_n": 2.0, "p_max_risk_share": 0.5}
+
+
+def test_holdings_meet_returns_before_their_sessions_are_listed(spark, cal):
+    held = spark.createDataFrame([("U", 0, DAYS[0], "p", "A", 1.0)], "universe string, window_id int, window_end date, portfolio string, symbol string, weight double")
+    plan = bt.held_returns(held, padded(spark, {"A": [9, 0.1, 0.2, 0.3, None]}), cal)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence(greatest(") < plan.index("Join LeftOuter")
