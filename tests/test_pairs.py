@@ -5,11 +5,12 @@ import re
 from types import SimpleNamespace
 
 import numpy as np
+from pyspark.sql import functions as F
 from test_numeric import factor_returns, ledoit_wolf, returns_frame, symbols
 
 from marketgrid.operators import allocation as al
 from marketgrid.operators import network as nw
-from marketgrid.operators import pairs
+from marketgrid.operators import pairs, risk
 from marketgrid.operators import universes as uni
 from marketgrid.operators.calendar import Calendar
 from marketgrid.operators.window_returns import shrinkages, window_returns
@@ -84,3 +85,9 @@ def test_overlapping_windows_share_their_returns(spark):
     assert got.keys() == set(range(9))
     for w, r in got.items():
         assert np.isclose(r.shrinkage, ledoit_wolf(x[w * block:w * block + 40])[1]) and np.isclose(r.mu, x[w * block:w * block + 40].var(axis=0).mean())
+
+
+def test_returns_are_shuffled_once_for_thousands_of_symbols(spark):
+    eligible = spark.range(5000).selectExpr("'U' AS universe", "0 AS window_id", "string(id) AS symbol")
+    assert risk.pair_buckets(eligible) == 1
+    assert risk.pair_buckets(eligible.unionByName(eligible.withColumn("symbol", F.concat("symbol", F.lit("B"))))) == 2
