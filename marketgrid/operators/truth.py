@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions import arith_ratio, letters_only, log_ratio, strip_space
 from . import returns as ret
 from .calendar import Calendar, last_session_before
-from .universes import normalized_intervals, open_on, universe_current, universe_timeline
+from .universes import membership_islands, normalized_intervals, on_member_sessions, open_on, universe_current, universe_timeline
 
 TRUTH_COLS = ("date", "universe", "symbol", "close", "arith_ret", "log_ret")
 TRUTH_DDL = "date date, universe string, symbol string, close double, arith_ret double, log_ret double"
@@ -132,12 +132,15 @@ def recent_truth(bars: DataFrame, full: Calendar, intervals: DataFrame, since: d
 
 
 def point_in_time_truth(spark: SparkSession, bars: DataFrame, full: Calendar, intervals: DataFrame,
-                        start: dt.date, as_of: dt.date) -> DataFrame:
-    """Padded adjusted returns only on sessions where the symbol is a member."""
+                        start: dt.date, as_of: dt.date, padded: DataFrame | None = None) -> DataFrame:
+    """Padded adjusted returns only on sessions where the symbol is a member.
+
+    ``padded`` may have the padded returns of all symbols over ``full``; they are used if the dates leave out no session.
+    """
     cal = full.restrict(start, as_of)
-    tl = universe_timeline(spark, intervals, cal)
-    padded = ret.returns_padded(bars, cal, adjusted=True, symbols=tl.select("symbol").distinct())
-    return padded.join(tl, ["date", "symbol"]).select(*TRUTH_COLS)
+    if padded is None or cal.n < full.n:
+        padded = ret.returns_padded(bars, cal, adjusted=True, symbols=membership_islands(spark, intervals, cal).select("symbol"))
+    return on_member_sessions(spark, padded, intervals, cal).select(*TRUTH_COLS)
 
 
 def point_in_time_truth_between(spark: SparkSession, bars: DataFrame, full: Calendar, intervals: DataFrame,

@@ -12,8 +12,9 @@ from marketgrid.operators import allocation as al
 from marketgrid.operators import network as nw
 from marketgrid.operators import pairs, risk
 from marketgrid.operators import universes as uni
-from marketgrid.operators.calendar import Calendar
+from marketgrid.operators.calendar import Calendar, build_calendar
 from marketgrid.operators.window_returns import shrinkages, window_returns
+from marketgrid.plans.risk import RiskInputs
 
 
 def test_pairs_of_overlapping_windows_need_no_shuffle(spark, monkeypatch):
@@ -91,3 +92,25 @@ def test_returns_are_shuffled_once_for_thousands_of_symbols(spark):
     eligible = spark.range(5000).selectExpr("'U' AS universe", "0 AS window_id", "string(id) AS symbol")
     assert risk.pair_buckets(eligible) == 1
     assert risk.pair_buckets(eligible.unionByName(eligible.withColumn("symbol", F.concat("symbol", F.lit("B"))))) == 2
+
+
+def test_hrp_and_risk_budgets_share_a_shuffle(spark, sf001):
+    """The returns of all windows are shuffled for both solvers at once."""
+    ri = RiskInputs(spark, sf001)
+    both = al.hrp_weights(ri.returns).unionByName(al.risk_budget_weights(ri.returns).drop("risk_share"))
+    both.collect()
+    plan = both._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan[: plan.index("Initial Plan")]
+
+
+def test_members_are_found_without_moving_returns(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(10)]
+    cal = build_calendar(spark.createDataFrame([(d,) for d in days], "session_date date"))
+    spans = [("U", "A", days[2], days[5]), ("U", "A", days[4], days[6]), ("U", "A", days[8], None), ("V", "A", days[0], days[1]), ("V", "B", days[3], None), ("V", "C", days[0], None)]
+    intervals = spark.createDataFrame(spans, "universe string, symbol string, start_date date, end_date date")
+    rows = cal.sessions.select("date", "idx").join(spark.createDataFrame([("A",), ("B",)], "symbol string"))
+    found = uni.on_member_sessions(spark, rows, intervals, cal)
+    want = rows.join(uni.universe_timeline(spark, intervals, cal), ["date", "symbol"])
+    columns = ["universe", "symbol", "date"]
+    assert sorted(found.select(*columns).collect()) == sorted(want.select(*columns).collect()) and found.count() == 6 + 1 + 7
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
