@@ -26,16 +26,17 @@ def _inputs(spark, root):
     return full, common.bars(spark, root, full), tables.membership_intervals(spark, root)
 
 
-def write_truth(spark: SparkSession, truth: DataFrame, wh: sinks.Warehouse, membership: bool = True) -> None:
+def write_truth(spark: SparkSession, truth: DataFrame, wh: sinks.Warehouse, membership: bool = True, once: bool = False) -> None:
     """Insert truth rows (and their membership rows) whose keys are not stored yet.
 
     The truth rows are checkpointed once so the two writes share one computation. Truth is written
-    last: where it is stored, its membership is too, even after a stop in between.
+    last: where it is stored, its membership is too, even after a stop in between. ``once`` tells that ``truth`` has each
+    key once, as backfills do: rows are then not compared with each other.
     """
     truth = truth.checkpoint(eager=True)
     if membership:
-        sinks.insert_missing(spark, tr.membership_of(truth), wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP, TRUTH_KEY)
-    sinks.insert_missing(spark, truth, wh.table("truth"), tables.TRUTH, TRUTH_KEY)
+        sinks.insert_missing(spark, tr.membership_of(truth), wh.table("universe_membership"), tables.UNIVERSE_MEMBERSHIP, TRUTH_KEY, once=True)
+    sinks.insert_missing(spark, truth, wh.table("truth"), tables.TRUTH, TRUTH_KEY, once=once)
 
 
 def read_truth(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
@@ -49,7 +50,7 @@ def read_membership(spark: SparkSession, wh: sinks.Warehouse) -> DataFrame:
 def run_backfill(spark: SparkSession, root: str, wh: sinks.Warehouse, start=common.HISTORY_START, as_of=None) -> None:
     full, b, iv = _inputs(spark, root)
     end = common.as_date(as_of) or default_as_of(full)
-    write_truth(spark, tr.backfill_truth(b, full, iv, common.as_date(start), end), wh)
+    write_truth(spark, tr.backfill_truth(b, full, iv, common.as_date(start), end), wh, once=True)
 
 
 def backfill_full(spark: SparkSession, root: str, start=common.HISTORY_START, as_of=None) -> DataFrame:
